@@ -1,0 +1,33 @@
+"""Course and teacher of a visit, from a line such as ``http://<course>.<site>/<teacher>``.
+
+Fields are counted from the end of the line, so a trailing slash changes nothing and on a deeper
+path the course is a path segment. Nothing is trimmed, decoded or case-folded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyloom.functions.columns import ColumnOrName
+from tallyloom.functions.text import consists_of, trim_trailing
+
+
+def teacher_of(line: ColumnOrName) -> Column:
+    """The last field of the line; null for a line of only slashes, which has no fields."""
+    return F.when(~consists_of(line, "/"), F.substring_index(trim_trailing(line, "/"), "/", -1))
+
+
+def course_of(line: ColumnOrName) -> Column:
+    """The second-last field up to its first dot, which may be empty; null with under two fields."""
+    return F.substring_index(_second_last_field(line), ".", 1)
+
+
+def is_malformed(line: ColumnOrName) -> Column:
+    """Whether the line has under two fields, or nothing but dots in the second-last."""
+    return F.coalesce(consists_of(_second_last_field(line), "."), F.lit(True))
+
+
+def _second_last_field(line: ColumnOrName) -> Column:
+    path = trim_trailing(line, "/")
+    return F.when(path.contains("/"), F.substring_index(F.substring_index(path, "/", -2), "/", 1))

@@ -1,0 +1,117 @@
+"""Folders on any file system that Spark can reach: local disk, HDFS or an object store."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """Return this application's folder inside the shared ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder. A cluster must name one,
+    because a folder on one machine is invisible to the others and is lost with that machine.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyloom-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """Return an unused path in the shared checkpoint folder. Nothing is created yet."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Fail before any work is done if an output path exists or is named twice."""
+    named = [qualified(spark, path) for path in paths if path is not None]
+    if len(set(named)) < len(named):
+        raise ValueError(f"output paths must differ: {named}")
+    for path in named:
+        if exists(spark, path):
+            raise FileExistsError(f"output path already exists: {path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` in full, with its scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its missing parents."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names in a folder, without the hidden ones that Spark's readers skip."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """Return the text of a small bookkeeping file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a bookkeeping file that appears whole or not at all. Fail if it exists."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(f"another writer has created {path}")
+
+
+class OwnedPaths:
+    """Hands out fresh paths in a folder, and can remove those paths but no others."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._parent = parent
+        self._names: set[str] = set()
+
+    def new_name(self, label: str) -> str:
+        """Return a name that is unused in the parent folder."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._names.add(name)
+        return name
+
+    def remove_all_but(self, kept: set[str]) -> None:
+        """Remove everything that was written under the names handed out, except ``kept``."""
+        for name in self._names - kept:
+            file_system, location = _locate(self._spark, f"{self._parent}/{name}")
+            file_system.delete(location, True)
+        self._names &= kept
+
+
+def _locate(spark: SparkSession, path: str):
+    """Return Hadoop's file system and path objects; PySpark has no file API of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

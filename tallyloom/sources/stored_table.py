@@ -1,0 +1,141 @@
+"""A Parquet table that takes each batch exactly once, for places with no transactional format.
+
+The rows are divided into sections. A change writes the sections it touches to a new folder under
+``data/``. It then publishes one small file under ``commits/`` that says where every section lies
+and which batches the table holds. Rows and batch id thus appear together or not at all, and
+nothing is overwritten. One writer at a time may change a table.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import deque
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyloom.functions.days import week_start
+from tallyloom.operators.reuse import kept
+from tallyloom.sources import folders
+
+HASH_SECTIONS = 16
+
+# Frames from the last few versions stay readable while the writer moves on.
+_READABLE_VERSIONS = 3
+
+
+def by_hash(*keys: str, sections: int = HASH_SECTIONS) -> Column:
+    """Divide a table by the hash of its key. Keep ``sections`` fixed for the table's life."""
+    return F.pmod(F.xxhash64(*keys), F.lit(sections))
+
+
+def by_week(day: str) -> Column:
+    """Divide a table by the week of a date, so that a batch leaves other weeks untouched."""
+    return F.unix_date(week_start(day))
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    batches: list[str] = field(default_factory=list)
+    sections: dict[str, str] = field(default_factory=dict)
+
+
+class StoredTable:
+    """The table at ``path``. It is empty until something is written.
+
+    ``section`` is an integer expression over the key with a bounded number of values.
+    ``remember`` limits how many of the latest batch ids are kept; by default all are.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        section: Column | None = None,
+        remember: int | None = None,
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._section = F.lit(0) if section is None else section
+        self._remember = remember
+        self._own_folders = folders.OwnedPaths(spark, f"{path}/data")
+        self._own_commits: deque[_Commit] = deque(maxlen=_READABLE_VERSIONS)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of the sections in which the rows of ``near`` belong."""
+        sections = self._latest().sections
+        names = sections.keys() if near is None else sections.keys() & self._sections_of(near)
+        return self._read(sections[name] for name in names)
+
+    def merge(
+        self, batch_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> bool:
+        """Update known keys and insert new ones. Return False if the batch is already in.
+
+        ``changes`` has one row per key. ``combine`` gets the stored rows of the touched sections
+        together with the changes, and returns one row per key again.
+        """
+        latest = self._latest()
+        if batch_id in latest.batches:
+            return False
+        if not latest.sections:
+            self._commit(latest, [batch_id], self._write_sections(changes))
+            return True
+        with kept(changes):
+            touched = self._sections_of(changes)
+            stored = self._read(latest.sections[name] for name in touched & latest.sections.keys())
+            written = self._write_sections(combine(stored.unionByName(changes)))
+        others = {name: at for name, at in latest.sections.items() if name not in touched}
+        self._commit(latest, [batch_id], others | written)
+        return True
+
+    def append(self, batch_id: str, rows: DataFrame) -> bool:
+        """Add rows to a table without keys. Return False if the batch is already in."""
+        latest = self._latest()
+        if batch_id in latest.batches:
+            return False
+        folder = self._own_folders.new_name("rows")
+        rows.write.parquet(f"{self._path}/data/{folder}")
+        self._commit(latest, [batch_id], latest.sections | {folder: folder})
+        return True
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._commit(_Commit(self._latest().version), [], self._write_sections(rows))
+
+    def _latest(self) -> _Commit:
+        names = folders.list_names(self._spark, f"{self._path}/commits")
+        if not names:
+            return _Commit()
+        text = folders.read_small_file(self._spark, f"{self._path}/commits/{names[-1]}")
+        return _Commit(**json.loads(text))
+
+    def _read(self, places: Iterable[str]) -> DataFrame:
+        paths = sorted(f"{self._path}/data/{place}" for place in places)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _sections_of(self, rows: DataFrame) -> set[str]:
+        return {f"section={value}" for (value,) in rows.select(self._section).distinct().collect()}
+
+    def _write_sections(self, rows: DataFrame) -> dict[str, str]:
+        folder = self._own_folders.new_name("rows")
+        path = f"{self._path}/data/{folder}"
+        # Rebalancing gives a small section one file and splits a large one over many tasks.
+        divided = rows.withColumn("section", self._section).hint("rebalance", "section")
+        divided.write.partitionBy("section").parquet(path)
+        return {name: f"{folder}/{name}" for name in folders.list_names(self._spark, path)}
+
+    def _commit(self, previous: _Commit, batch_ids: list[str], sections: dict[str, str]) -> None:
+        batches = list(deque(previous.batches + batch_ids, maxlen=self._remember))
+        commit = _Commit(previous.version + 1, batches, sections)
+        path = f"{self._path}/commits/{commit.version:012d}.json"
+        folders.publish_small_file(self._spark, path, json.dumps(asdict(commit)))
+
+        self._own_commits.append(commit)
+        places = (place for recent in self._own_commits for place in recent.sections.values())
+        self._own_folders.remove_all_but({place.partition("/")[0] for place in places})
