@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnOrName
+from tallyloom.functions.columns import ColumnOrName, as_column
 
 
 def element(array: ColumnOrName, place: int) -> Column:
@@ -20,8 +20,6 @@ def array_sum(array: ColumnOrName) -> Column:
 
 
 def neighbours(array: ColumnOrName, first: str, second: str) -> Column:
-    """Each element with the one after it, as structs whose fields have the given names."""
-    pairs = F.greatest(F.size(array) - 1, F.lit(0))
-    return F.arrays_zip(
-        F.slice(array, 1, pairs).alias(first), F.slice(array, 2, pairs).alias(second)
-    )
+    """Each element with the one after it, or with null for the last, as structs of two fields."""
+    following = F.slice(array, 2, F.size(array))
+    return F.arrays_zip(as_column(array).alias(first), following.alias(second))

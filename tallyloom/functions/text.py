@@ -23,7 +23,7 @@ def trim_trailing(text: ColumnOrName, character: str) -> Column:
 def consists_of(text: ColumnOrName, character: str) -> Column:
     """Whether ``text`` is ``character`` one or more times, and nothing else."""
     text = as_column(text)
-    return text.startswith(character) & (trim_trailing(text, character) == "")
+    return text.startswith(character) & (F.rtrim(text, F.lit(character)) == "")
 
 
 def split_fields(text: ColumnOrName, delimiter: str) -> Column:

@@ -1,0 +1,62 @@
+"""The streaming jobs, from a path of arriving files to a job folder.
+
+``source`` is a folder or wildcard. With ``every``, such as ``"1 minute"``, a job runs until it is
+stopped. Without, it works off what has arrived and returns its stored result. Either way the next
+run with the same ``folder`` goes on where this one ended.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyloom.sources.tables import read_as
+from tallyloom.streaming.activity import keep_daily_users, keep_user_streaks
+from tallyloom.streaming.counts import keep_daily_visits, keep_teacher_visits, keep_word_counts
+from tallyloom.streaming.rows import keep_long_lines, keep_looked_up
+from tallyloom.streaming.runs import arriving_lines, arriving_rows
+
+
+def words(spark: SparkSession, source: str, folder: str, every: str | None = None) -> DataFrame:
+    """Keep the word counts of arriving text files current."""
+    return keep_word_counts(arriving_lines(spark, source), folder, every).finish()
+
+
+def visits(spark: SparkSession, source: str, folder: str, every: str | None = None) -> DataFrame:
+    """Keep the visits per course and teacher of an arriving text URL log current."""
+    return keep_teacher_visits(arriving_lines(spark, source), folder, every).finish()
+
+
+def daily_visits(
+    spark: SparkSession, source: str, folder: str, every: str | None = None
+) -> DataFrame:
+    """Keep each course's visits per day current, from arriving Parquet ``visit_lines``."""
+    return keep_daily_visits(arriving_rows(spark, source, "visit_lines"), folder, every).finish()
+
+
+def long_lines(
+    spark: SparkSession, source: str, folder: str, every: str | None = None
+) -> DataFrame:
+    """Append the long lines of arriving text files to a text folder, each exactly once."""
+    return keep_long_lines(arriving_lines(spark, source), folder, every).finish()
+
+
+def daily_users(
+    spark: SparkSession, source: str, folder: str, every: str | None = None
+) -> DataFrame:
+    """Keep the distinct users per day of an arriving text user log current."""
+    return keep_daily_users(arriving_lines(spark, source), folder, every).finish()
+
+
+def streaks(spark: SparkSession, source: str, folder: str, every: str | None = None) -> DataFrame:
+    """Keep each user's latest and longest streak in an arriving text user log current."""
+    return keep_user_streaks(arriving_lines(spark, source), folder, every).finish()
+
+
+def pairs(
+    spark: SparkSession, source: str, lookup: str, folder: str, every: str | None = None
+) -> DataFrame:
+    """Append arriving Parquet ``left_pairs`` with their matches in stored ``right_pairs``."""
+    arriving = arriving_rows(spark, source, "left_pairs").withColumnRenamed("amount", "left_amount")
+    stored = read_as(spark, lookup, "right_pairs").withColumnRenamed("amount", "right_amount")
+    joined = keep_looked_up(arriving, stored, ["pair_key"], folder, every).finish()
+    return joined.select("pos", "pair_key", "left_amount", "right_amount")

@@ -65,9 +65,9 @@ def save_key_totals(
     computed in the same pass and returned, but not saved.
     """
     require_new(spark, output)
-    sliced = with_slice(read_as(spark, source, "left_pairs"), ["pos"], slices)
+    sliced = with_slice(read_as(spark, source, "left_pairs"), "pos", slices)
     folds = {"total": Fold("amount", seed, within, across), **(also or {})}
-    totals = checkpoint(aggregate_by_key(sliced, ["pair_key"], folds))
+    totals = checkpoint(aggregate_by_key(sliced, ["pair_key"], folds, slices))
     write_tuples(totals.select("pair_key", "total"), output)
     return totals
 

@@ -18,13 +18,16 @@ from tallyloom.functions.columns import ColumnOrName, as_column
 
 Merge = Callable[[Column, Column], Column]
 
+# Up to here each slice gets its own aggregate columns, which saves the second shuffle.
+_MAX_SLICES_AS_COLUMNS = 8
+
 
 @dataclass(frozen=True)
 class Rule:
     """How values enter an accumulator, in a form that Spark can combine map-side.
 
-    ``gather`` is any aggregate function; it reduces many values to one. ``apply`` then puts that
-    one into the accumulator. Calling the rule applies it, so it also serves to merge partials.
+    ``gather`` is any aggregate function that skips nulls. ``apply`` then puts its one result
+    into the accumulator. Calling the rule applies it, so it also serves to merge partials.
     """
 
     gather: Callable[[Column], Column]
@@ -52,9 +55,10 @@ class Fold:
     within: Rule = ADD
     across: Merge = ADD
 
-    def partial(self) -> Column:
-        """The aggregate of one slice: the seed with all of the slice's values applied."""
-        return self.within(_seed_column(self.seed), self.within.gather(as_column(self.value)))
+    def partial(self, is_inside: Column) -> Column:
+        """The aggregate of one slice: the seed, with the values of the rows inside applied."""
+        gathered = self.within.gather(F.when(is_inside, as_column(self.value)))
+        return self.within(_seed_column(self.seed), gathered)
 
 
 def fold_all(
@@ -78,9 +82,8 @@ def aggregate_all(sliced: DataFrame, fold: Fold, slices: int) -> DataFrame:
     A slice without rows still gives a partial, the seed itself.
     """
     seed = _seed_column(fold.seed)
-    filled = sliced.groupBy("slice_no").agg(fold.partial().alias("partial"))
-    by_slice = filled.agg(
-        F.map_from_entries(F.collect_list(F.struct("slice_no", "partial"))).alias("by_slice")
+    by_slice = _partials(sliced, [], {"partial": fold}, slices).select(
+        F.map_from_entries("partials").alias("by_slice")
     )
     partials = F.transform(
         F.sequence(F.lit(0), F.lit(slices - 1)),
@@ -92,21 +95,15 @@ def aggregate_all(sliced: DataFrame, fold: Fold, slices: int) -> DataFrame:
 
 
 def aggregate_by_key(
-    sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+    sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], slices: int
 ) -> DataFrame:
     """One row per key, with one column for each of ``folds``.
 
     The seed enters once in each slice that holds the key, and not at the merge. Values combine
     map-side, and a key ends with at most one partial per slice however many rows it has.
     """
-    partials = sliced.groupBy(*keys, "slice_no").agg(
-        *(fold.partial().alias(name) for name, fold in folds.items())
-    )
-    in_slice_order = partials.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("slice_no", *folds))).alias("partials")
-    )
-    first, rest = F.get("partials", 0), F.slice("partials", 2, F.size("partials"))
-    return in_slice_order.select(
+    first, rest = F.get("partials", 0), F.slice("partials", 2, slices)
+    return _partials(sliced, keys, folds, slices).select(
         *keys,
         *(
             _merge_in_order(rest[name], first[name], fold.across).alias(name)
@@ -115,6 +112,26 @@ def aggregate_by_key(
     )
 
 
+def _partials(
+    sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], slices: int
+) -> DataFrame:
+    """For each key, the array of ``partials`` of the slices that hold it, in slice order."""
+
+    def partial(slice_no: Column, is_inside: Column) -> Column:
+        values = (fold.partial(is_inside).alias(name) for name, fold in folds.items())
+        return F.when(F.max(is_inside), F.struct(slice_no.alias("slice_no"), *values))
+
+    if slices <= _MAX_SLICES_AS_COLUMNS:
+        each = (partial(F.lit(index), F.col("slice_no") == index) for index in range(slices))
+        return sliced.groupBy(*keys).agg(F.array_compact(F.array(*each)).alias("partials"))
+    return (
+        sliced.groupBy(*keys, "slice_no")
+        .agg(partial(F.col("slice_no"), F.lit(True)).alias("partial"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("partial")).alias("partials"))
+    )
+
+
 def _merge_in_order(partials: Column, start: Column, merge: Merge) -> Column:
     return F.aggregate(partials, start, lambda merged, partial: merge(merged, partial))
 

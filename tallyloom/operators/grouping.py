@@ -48,10 +48,7 @@ def cogroup(
     input that is given twice is read once. ``partitions`` fixes the number of result partitions.
     """
     sources, source_of = _distinct_sources(inputs)
-    runs = _runs(sources, keys, value)
-    if partitions is not None:
-        runs = runs.repartition(partitions, *keys)
-    return _spell_out(runs, keys, source_of)
+    return _spell_out(_runs(sources, keys, value), keys, source_of, partitions)
 
 
 def cogroup_in_pages(
@@ -106,9 +103,16 @@ def _runs(sources: Sequence[DataFrame], keys: Sequence[str], value: ColumnOrName
     return stacked.groupBy(*keys, "_source", *columns).agg(F.count("*").alias("_copies"))
 
 
-def _spell_out(runs: DataFrame, keys: Sequence[str], source_of: Mapping[str, int]) -> DataFrame:
+def _spell_out(
+    runs: DataFrame,
+    keys: Sequence[str],
+    source_of: Mapping[str, int],
+    partitions: int | None = None,
+) -> DataFrame:
     columns = _value_columns(len(set(source_of.values())))
-    grouped = runs.groupBy(*keys).agg(
+    # Runs are distinct already, so they are cheaper to shuffle as rows than as partial lists.
+    by_key = runs.repartition(*keys) if partitions is None else runs.repartition(partitions, *keys)
+    grouped = by_key.groupBy(*keys).agg(
         *(_sorted_values(source, column).alias(column) for source, column in enumerate(columns))
     )
     return grouped.select(

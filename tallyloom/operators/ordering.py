@@ -10,27 +10,28 @@ An ``order`` is ascending with nulls first, and must tell any two rows of a key
 
 from __future__ import annotations
 
+import json
 import math
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
-from tallyloom.functions.columns import ColumnOrName, as_column
+from tallyloom.functions.columns import ColumnOrName, as_column, computed_once
 from tallyloom.operators.keys import null_safe_join
 from tallyloom.session import task_count
-from tallyloom.sources.local_lists import from_rows
 
-MIN_BLOCK_ROWS = 20_000
+MIN_BLOCK_ROWS = 10_000
 
 _MAX_BLOCK_ROWS = 20_000_000
 # Bounds the list of borders and the table of block totals, however large the input is.
 _MAX_BLOCKS = 32_768
 _PROBES_PER_BLOCK = 64
+# Bounds each histogram that is fetched while looking for the start of a slice.
+_MAX_BINS = 1 << 17
 
 
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
@@ -67,27 +68,23 @@ def with_running_totals(
     scanned more than once, so it should be a stored table or a checkpoint.
     """
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    sort_key = _sort_key([key_hash, *order])
-    borders = _even_borders(df, sort_key, df.count(), min_block_rows)
-    blocked = df.withColumn("_block", borders.passed_by(sort_key))
+    sort_key = F.struct(
+        key_hash.alias("key_hash"),
+        *(as_column(column).alias(f"order_{i}") for i, column in enumerate(order)),
+    )
+    borders = _even_borders(df, sort_key, min_block_rows)
+    blocked = borders.with_passed(df, sort_key, "_block")
+    block = F.col("_block")
 
     # A key reaches into another block only if a border lies inside it: two rows per border.
-    block = F.col("_block")
-    is_cut = (borders.at(block - 1)["_0"] == key_hash) | (borders.at(block)["_0"] == key_hash)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    is_cut = (borders.at(block - 1).key_hash == key_hash) | (borders.at(block).key_hash == key_hash)
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
     carried = (
         blocked.where(is_cut)
         .groupBy(block, *keys)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            block,
-            *keys,
-            F.struct(*(F.sum(name).over(earlier_blocks).alias(name) for name in totals)).alias(
-                "_before"
-            ),
-        )
+        .select(block, *keys, before.alias("_before"))
     )
 
     so_far = (
@@ -100,9 +97,8 @@ def with_running_totals(
         for name, value in totals.items()
     )
     by_block = blocked.repartitionById(borders.count + 1, block)
-    return null_safe_join(by_block, F.broadcast(carried), ["_block", *keys], "left").select(
-        *df.columns, *sums
-    )
+    with_carried = null_safe_join(by_block, F.broadcast(carried), ["_block", *keys], "left")
+    return with_carried.select(*df.columns, *sums)
 
 
 def with_place(
@@ -113,88 +109,87 @@ def with_place(
     return counted.withColumn("place", F.col("place") - 1)
 
 
-def with_slice(
-    df: DataFrame,
-    order: Sequence[ColumnOrName],
-    slices: int,
-    min_block_rows: int = MIN_BLOCK_ROWS,
-) -> DataFrame:
-    """Add ``slice_no``: which of ``slices`` contiguous, near-equal parts of ``order`` a row is in.
+def with_slice(df: DataFrame, position: str, slices: int) -> DataFrame:
+    """Add ``slice_no``: which of ``slices`` contiguous, near-equal parts of a list a row is in.
 
-    Of L rows, slice i begins at the zero-based place ``i * L // slices``. Only the blocks in
-    which a slice begins are sorted. The rows are then tagged where they lie, with no shuffle.
+    The integer column ``position`` orders the list; it may have gaps but no nulls or repeats. Of
+    L rows, slice i begins at the zero-based place ``i * L // slices``. Those few positions are
+    found by counting, and the rows are then tagged where they lie, with no sort and no shuffle.
     """
     if slices < 1:
         raise ValueError(f"slices must be positive, got {slices}")
-    rows = df.count() if slices > 1 else 0
-    if rows == 0:
-        return df.withColumn("slice_no", F.lit(0))
-
-    sort_key = _sort_key(order)
-    blocks = _even_borders(df, sort_key, rows, min_block_rows)
-    blocked = df.select(sort_key.alias("_key"), blocks.passed_by(sort_key).alias("_block"))
-    first_places = [index * rows // slices for index in range(1, slices)]
-    starts = _Borders.of(_keys_at(blocked, first_places))
-    return df.withColumn("slice_no", starts.passed_by(sort_key))
+    wide_position = F.col(position).cast("bigint")
+    starts = _slice_starts(df, wide_position, slices) if slices > 1 else []
+    borders = _Borders.parse(json.dumps(starts), len(starts), LongType())
+    return borders.with_passed(df, wide_position, "slice_no")
 
 
 @dataclass(frozen=True)
 class _Borders:
-    """Sorted sort keys, as a constant array, at each of which a new block or slice begins."""
+    """A constant array of ``count`` sorted values, at each of which a block or slice begins."""
 
     values: Column
     count: int
 
     @classmethod
-    def of(cls, sort_keys: DataFrame, every: int = 1) -> _Borders:
-        """Take every n-th value of the column ``_key`` in a frame of bounded size."""
-        ordered = F.sort_array(F.collect_list("_key"))
-        chosen = F.filter(ordered, lambda _, index: index % every == every - 1)
-        text, count = sort_keys.agg(F.to_json(chosen), F.size(chosen)).first()
-        # Catalyst folds this to a constant; one literal per border would cost one JVM call each.
-        return cls(F.from_json(F.lit(text), ArrayType(sort_keys.schema["_key"].dataType)), count)
+    def parse(cls, json_array: str, count: int, element_type: DataType) -> _Borders:
+        """Catalyst folds the parsing away. One literal per border would cost a JVM call each."""
+        return cls(F.from_json(F.lit(json_array), ArrayType(element_type)), count)
 
     def at(self, index: Column) -> Column:
         """The border at a zero-based index, or null."""
         return F.get(self.values, index)
 
-    def passed_by(self, sort_key: Column) -> Column:
-        """How many borders are at or before ``sort_key``, found by bisection."""
-        steps = [1 << bit for bit in reversed(range(self.count.bit_length()))]
-        return F.aggregate(
-            F.lit(steps).cast("array<int>"),
-            F.lit(0),
-            lambda n, step: F.when(self.at(n + step - 1) <= sort_key, n + step).otherwise(n),
-        )
-
-
-def _sort_key(order: Sequence[ColumnOrName]) -> Column:
-    return F.struct(*(as_column(column).alias(f"_{i}") for i, column in enumerate(order)))
+    def with_passed(self, df: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add how many borders are at or before ``value``, by a bisection in generated code."""
+        found = df.withColumns({"_sought": value, "_passed": F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = F.col("_passed") + (1 << bit)
+            is_passed = self.at(further - 1) <= F.col("_sought")
+            found = found.withColumn("_passed", F.coalesce(F.when(is_passed, further), "_passed"))
+        return found.select(*df.columns, computed_once(**{name: F.col("_passed")}))
 
 
-def _even_borders(df: DataFrame, sort_key: Column, rows: int, min_block_rows: int) -> _Borders:
+def _even_borders(df: DataFrame, sort_key: Column, min_block_rows: int) -> _Borders:
     """Borders that give blocks of similar size. They affect balance only, never a result."""
+    rows = df.count()
     one_per_task = min(task_count(df.sparkSession), rows // min_block_rows)
     blocks = min(max(one_per_task, math.ceil(rows / _MAX_BLOCK_ROWS)), _MAX_BLOCKS)
-    sort_keys = df.select(sort_key.alias("_key"))
+    sort_keys = df.select(sort_key.alias("key"))
+    key_type = sort_keys.schema["key"].dataType
     if blocks <= 1:
-        return _Borders.of(sort_keys.limit(0))
-    probes = min(rows, blocks * _PROBES_PER_BLOCK)
-    return _Borders.of(sort_keys.sample(probes / rows, seed=0), every=probes // blocks)
-
-
-def _keys_at(blocked: DataFrame, places: Sequence[int]) -> DataFrame:
-    """The ``_key`` at each zero-based place of a frame of (_key, _block)."""
-    blocks, sizes = zip(*sorted(blocked.groupBy("_block").count().collect()), strict=True)
-    first_places = [0, *accumulate(sizes)]
-    wanted = []
-    for place in places:
-        index = bisect_right(first_places, place) - 1
-        wanted.append((blocks[index], place - first_places[index] + 1))
-
-    row_no = F.row_number().over(Window.partitionBy("_block").orderBy("_key"))
-    numbered = blocked.where(F.col("_block").isin({block for block, _ in wanted})).withColumn(
-        "_row_no", row_no
-    )
-    wanted_rows = from_rows(blocked.sparkSession, wanted, "_block int, _row_no int")
-    return numbered.join(F.broadcast(wanted_rows), ["_block", "_row_no"])
+        return _Borders.parse("[]", 0, key_type)
+
+    step = min(rows // blocks, _PROBES_PER_BLOCK)
+    probes = F.sort_array(F.collect_list("key"))
+    chosen = F.filter(probes, lambda _, index: (index > 0) & (index % step == 0))
+    probed = sort_keys.sample(blocks * step / rows, seed=0)
+    return _Borders.parse(*probed.agg(F.to_json(chosen), F.size(chosen)).first(), key_type)
+
+
+def _slice_starts(df: DataFrame, position: Column, slices: int) -> list[int]:
+    """The position at which each slice after the first begins.
+
+    A histogram of the positions' leading bits shows which bins hold the starts. The next one looks
+    inside those bins only, until a bin is a single position. Two or three are usually enough.
+    """
+    rows, lowest, highest = df.agg(F.count("*"), F.min(position), F.max(position)).first()
+    if rows == 0:
+        return []
+    places = np.array([index * rows // slices for index in range(1, slices)])
+    bits = max(1, min(4 * math.isqrt(rows), _MAX_BINS // slices).bit_length() - 1)
+    shift = (highest - lowest).bit_length()
+    inside = df
+    while True:
+        shift = max(0, shift - bits)
+        histogram = inside.groupBy(F.shiftright(position, shift).alias("bin")).count().toArrow()
+        bins, sizes = (column.to_numpy() for column in histogram.sort_by("bin").columns)
+        holding = np.searchsorted(sizes.cumsum(), places, side="right")
+        if shift == 0:
+            return bins[holding].tolist()
+
+        inside = df.where(F.shiftright(position, shift).isin(bins[holding].tolist()))
+        left_out = np.where(np.isin(bins, bins[holding]), 0, sizes)
+        places -= left_out.cumsum()[holding]
+        if sizes[holding].max() <= 1 << bits:
+            shift = 0

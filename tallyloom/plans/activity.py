@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import element
+from tallyloom.functions.arrays import element, neighbours
 from tallyloom.functions.columns import computed_once
 from tallyloom.functions.days import day_of, longest_gap, streaks, user_of, week_start
 
@@ -114,8 +114,7 @@ def arrival_delays(user_days: DataFrame) -> DataFrame:
 
 def _day_rows(users: DataFrame) -> DataFrame:
     """One row per user and day: (day_no, active_day, days_to_next); the last has no next."""
-    next_days = F.slice("days", 2, F.size("days"))
-    pairs = F.arrays_zip(F.col("days").alias("day"), next_days.alias("next"))
+    pairs = neighbours("days", "day", "next")
     return users.select(F.posexplode(pairs).alias("day_no", "pair")).select(
         "day_no",
         F.col("pair.day").alias("active_day"),

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,63 +17,62 @@ _WEEKDAYS = range(7)
 _TOLERANCE = 0.005
 
 
-def weekday_segments(users: DataFrame, segments: int, seed: int = 1) -> DataFrame:
+def weekday_segments(users: DataFrame, segments: int) -> DataFrame:
     """From calendars, each user's weekday ``shares``, their ``segment`` and its ``centre``.
 
     Shares start on Monday. Every user is in the segment with the nearest centre, and there are
-    fewer than ``segments`` only if there are fewer distinct shares. K-means runs on the distinct
-    shares, weighted by their number of users.
+    fewer than ``segments`` only if there are fewer distinct shares.
     """
+
+    def share_on(weekday: Column) -> Column:
+        all_days = F.size("weekdays")
+        return (all_days - F.size(F.array_remove("weekdays", weekday))) / all_days
+
     profiles = checkpoint(
-        users.select("user_id", F.array(*map(_share_on, _WEEKDAYS)).alias("shares"))
+        users.withColumn("weekdays", F.transform("days", lambda day: F.weekday(day))).select(
+            "user_id", F.transform(F.lit(list(_WEEKDAYS)), share_on).alias("shares")
+        )
     )
     habits = checkpoint(profiles.groupBy("shares").agg(F.count("*").alias("users")))
-    centres = [] if habits.isEmpty() else _settle(habits, _k_means(habits, segments, seed), segments)
-    return profiles.withColumn("segment", _nearest(centres)["segment"]).withColumn(
-        "centre", F.get(_constant(centres), "segment")
-    )
-
-
-def _share_on(weekday: int) -> Column:
-    return F.size(F.filter("days", lambda day: F.weekday(day) == weekday)) / F.size("days")
+    return _with_nearest(profiles, _k_means(habits, segments)).drop("distance")
 
 
-def _k_means(habits: DataFrame, segments: int, seed: int) -> Centres:
-    learner = KMeans(k=segments, weightCol="users", tol=_TOLERANCE / 2, maxIter=100, seed=seed)
-    model = learner.fit(habits.withColumn("features", array_to_vector("shares")))
-    return [centre.tolist() for centre in model.clusterCenters()]
+def _k_means(habits: DataFrame, segments: int) -> Centres:
+    """Lloyd's algorithm on the distinct ``shares``, weighted by their ``users``.
 
-
-def _settle(habits: DataFrame, centres: Centres, segments: int) -> Centres:
-    """Go on until every segment has users and lies at their mean, which k-means does not promise.
-
-    Every step lowers the sum of squared distances, so this ends; usually the first check passes.
+    While a segment is missing or empty, the habit that is served worst becomes a centre. That
+    needs no random seed and fills every segment, neither of which holds for MLlib's k-means.
+    Every step lowers the sum of squared distances, so the loop ends.
     """
-    means = [F.sum(F.col("shares")[day] * F.col("users")) / F.sum("users") for day in _WEEKDAYS]
-    while True:
-        assigned = habits.withColumn("nearest", _nearest(centres))
-        used = sorted(assigned.groupBy("nearest.segment").agg(F.array(*means)).collect())
-        if len(used) < segments:
-            distance, shares = assigned.agg(F.max(F.struct("nearest.distance", "shares"))).first()[0]
-            centres = [centres[segment] for segment, _ in used]
-            if distance == 0:
-                return centres
+    mean = F.array(
+        *(F.sum(F.get("shares", day) * F.col("users")) / F.sum("users") for day in _WEEKDAYS)
+    )
+    served_worst = F.max(F.struct(F.col("distance") * F.col("users"), "shares"))
+    centres = [row.shares for row in habits.orderBy(F.desc("users"), "shares").take(1)]
+    while centres:
+        assigned = _with_nearest(habits, centres).groupBy("segment")
+        used, means, worst = zip(*sorted(assigned.agg(mean, served_worst).collect()))
+        centres = [centres[segment] for segment in used]
+        if len(centres) < segments:
+            cost, shares = max(worst)
+            if cost == 0:
+                break
             centres.append(shares)
-        elif all(math.dist(centres[segment], mean) <= _TOLERANCE for segment, mean in used):
-            return centres
+        elif max(map(math.dist, centres, means)) > _TOLERANCE:
+            centres = list(means)
         else:
-            centres = [mean for _, mean in used]
+            break
+    return centres
 
 
-def _nearest(centres: Centres) -> Column:
-    """The squared ``distance`` from ``shares`` to the nearest centre, and that ``segment``."""
+def _with_nearest(df: DataFrame, centres: Centres) -> DataFrame:
+    """Add the squared ``distance`` from ``shares`` to the nearest ``segment`` and its ``centre``."""
 
     def candidate(centre: Column, segment: Column) -> Column:
-        gaps = [F.col("shares")[day] - centre[day] for day in _WEEKDAYS]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), segment.alias("segment"))
-
-    return F.array_min(F.transform(_constant(centres), candidate))
-
+        squares = F.zip_with("shares", centre, lambda share, at: F.pow(share - at, 2))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), segment.alias("segment"), centre.alias("centre"))
 
-def _constant(centres: Centres) -> Column:
-    return F.lit(centres).cast("array<array<double>>")
+    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    nearest = F.array_min(F.transform(constant, candidate))
+    return df.withColumn("nearest", nearest).select(*df.columns, "nearest.*")

@@ -1,103 +1,155 @@
-"""Learning the topics of text files with latent Dirichlet allocation."""
+"""Learning the topics of text files by probabilistic latent semantic analysis (Hofmann, 1999).
+
+A topic is a distribution over slots, into which words are hashed. That bounds the model, a matrix
+of topics by slots, and each file's vector, whatever the size of the vocabulary. Every learning
+step is one pass over the file vectors. Topics start from dissimilar files, because random starts,
+as in MLlib's LDA, often merge two topics for good.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tallyloom.functions.text import words
+from tallyloom.operators.custom import Batches
 from tallyloom.operators.keys import with_key_aggregate
 from tallyloom.operators.reuse import checkpoint
+from tallyloom.session import task_count
+from tallyloom.sources.local_lists import from_rows
 
 _LABEL_WORDS = 5
+_MIX_STEPS = 25
+# Keeps every slot possible in every topic.
+_PSEUDO_COUNT = 0.01
 
 
 def topic_mixes(
-    lines: DataFrame, topics: int, iterations: int = 12, slots: int = 1 << 13, seed: int = 1, **kw
+    lines: DataFrame, topics: int, iterations: int = 5, slots: int = 8192
 ) -> DataFrame:
     """One row per file: its ``topic_mix``, its ``main_topic`` and that topic's ``topic_words``.
 
-    Words are hashed into ``slots``, which bounds the model and each file's vector whatever the
-    size of the vocabulary. A word says nothing about topics if it is in one file only or in most
-    files. A file with no other words gets an even mix and no main topic.
+    A word says nothing about topics if it is in one file only or in most files. A file with no
+    other words gets an even mix and no main topic.
     """
+    files = _file_vectors(lines, slots)
+    model = _first_topics(files, topics, slots)
+    for _ in range(iterations):
+        model = _improved_topics(files, model)
+
+    @F.arrow_udf("array<double>")
+    def mix_of(file_slots: pa.Array, counts: pa.Array) -> pa.Array:
+        mixes = [_mix(model[:, held], n) for held, n in _vectors(file_slots, counts)]
+        return pa.array(mixes, pa.list_(pa.float64()))
+
+    heaviest = F.array_position("topic_mix", F.array_max("topic_mix")).cast("int") - 1
+    return (
+        files.withColumn("topic_mix", mix_of("slots", "counts"))
+        .withColumn("main_topic", F.when(F.size("slots") > 0, heaviest))
+        .join(F.broadcast(_topic_words(files, model)), "main_topic", "left")
+        .select("file_name", "topic_mix", "main_topic", "topic_words")
+    )
+
+
+def _file_vectors(lines: DataFrame, slots: int) -> DataFrame:
+    """For every file, the ``slots`` of its telling words, with their ``counts`` and top ``words``."""
     counts = checkpoint(
         lines.select("file_name", F.explode_outer(words("line")).alias("word"))
         .groupBy("file_name", "word")
         .agg(F.count("*").alias("n"))
     )
-    most_files = counts.agg(F.greatest(F.count_distinct("file_name") / 2, F.lit(2))).scalar()
+    most_files = lines.agg(F.greatest(F.count_distinct("file_name") / 2, F.lit(2))).scalar()
     is_telling = F.col("word").isNotNull() & F.col("files").between(2, most_files)
     slot = F.when(is_telling, F.pmod(F.hash("word"), F.lit(slots))).alias("slot")
-
-    files = checkpoint(
+    entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "n", "word")))
+    return checkpoint(
         with_key_aggregate(counts, ["word"], {"files": F.count("*")}, spread_by="file_name")
-        .select("file_name", slot, "n")
+        .select("file_name", slot, "n", "word")
         .groupBy("file_name", "slot")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "word"))["word"].alias("word"))
+        .repartition(task_count(lines.sparkSession), "file_name")
         .groupBy("file_name")
-        .agg(_slot_vector(slots).alias("features"), (F.count("slot") > 0).alias("has_topic"))
+        .agg(entries.slot.alias("slots"), entries.n.alias("counts"), entries.word.alias("words"))
     )
-    even_mix = F.array_repeat(F.lit(1 / topics), topics)
-    if files.where("has_topic").isEmpty():
-        return files.select(
-            "file_name",
-            even_mix.alias("topic_mix"),
-            F.lit(None).cast("int").alias("main_topic"),
-            F.lit(None).cast("array<string>").alias("topic_words"),
+
+
+def _first_topics(files: DataFrame, topics: int, slots: int) -> np.ndarray:
+    """Start each topic from the file that is largest and least like the earlier ones."""
+    starts = np.zeros((topics, slots))
+    for start in starts:
+        directions = starts / np.linalg.norm(starts, axis=1, keepdims=True).clip(min=1)
+        best = files.select("slots", "counts").orderBy(_unlike(directions).desc(), "file_name")
+        for held, counts in best.take(1):
+            start[held] = counts
+    return _as_distributions(starts)
+
+
+def _unlike(directions: np.ndarray) -> Column:
+    """A file's size times the square of its cosine distance from the nearest direction."""
+
+    @F.arrow_udf("double")
+    def unlike(file_slots: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array(
+            [
+                n.sum() * (1 - (directions[:, held] @ n).max() / max(np.linalg.norm(n), 1)) ** 2
+                for held, n in _vectors(file_slots, counts)
+            ],
+            pa.float64(),
         )
 
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-        **kw
-    ).fit(files.where("has_topic"))
-    mix = vector_to_array("topicDistribution")
-    main_topic = F.array_position("topic_mix", F.array_max("topic_mix")).cast("int") - 1
-    vocabulary = counts.groupBy("word").agg(F.count("*").alias("files"), F.sum("n").alias("n"))
-    return (
-        model.transform(files)
-        .withColumn("topic_mix", F.when(F.col("has_topic"), mix).otherwise(even_mix))
-        .withColumn("main_topic", F.when(F.col("has_topic"), main_topic))
-        .join(F.broadcast(_topic_words(model, vocabulary.select("word", "n", slot))), "main_topic", "left")
-        .select("file_name", "topic_mix", "main_topic", "topic_words")
-    )
+    return unlike("slots", "counts")
 
 
-def _slot_vector(slots: int) -> Column:
-    """Aggregate rows of (slot, n) into a sparse vector.
+def _improved_topics(files: DataFrame, model: np.ndarray) -> np.ndarray:
+    """Share out each file's counts among the topics, and make new topics of the shares."""
 
-    Spark has no function that builds one, but it reads one from JSON without leaving the JVM.
-    """
-    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "n"))
-    entries = F.sort_array(F.collect_list(entry))
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(slots).alias("size"),
-        entries["slot"].alias("indices"),
-        entries["n"].alias("values"),
-    )
-    as_json = F.to_json(F.struct(sparse.alias("vector")))
-    return F.from_json(as_json, StructType([StructField("vector", VectorUDT())]))["vector"]
+    def share_out(batches: Batches) -> Batches:
+        shares = np.zeros_like(model)
+        for batch in batches:
+            for held, counts in _vectors(*batch.columns):
+                joint = _mix(model[:, held], counts)[:, None] * model[:, held]
+                shares[:, held] += joint / joint.sum(axis=0) * counts
+        cells = np.flatnonzero(shares)
+        yield pa.record_batch({"cell": cells, "share": shares.flat[cells]})
+
+    parts = files.select("slots", "counts").mapInArrow(share_out, "cell bigint, share double")
+    cells, totals = parts.groupBy("cell").sum("share").toArrow().columns
+    summed = np.bincount(cells.to_numpy(), totals.to_numpy(), minlength=model.size)
+    return _as_distributions(summed.reshape(model.shape))
 
 
-def _topic_words(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+def _topic_words(files: DataFrame, model: np.ndarray) -> DataFrame:
     """One row per topic, with the most frequent word of each of its heaviest slots."""
-    slot_words = vocabulary.groupBy("slot").agg(F.max(F.struct("n", "word"))["word"].alias("word"))
-    heaviest = model.describeTopics(_LABEL_WORDS).select(
-        F.col("topic").alias("main_topic"), F.posexplode("termIndices").alias("place", "slot")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    ranked = np.argsort(-model, axis=1, kind="stable")[:, :_LABEL_WORDS]
+    places = [(topic, place, slot) for (topic, place), slot in np.ndenumerate(ranked)]
+    heaviest = from_rows(files.sparkSession, places, "main_topic int, place int, slot int")
     return (
-        slot_words.join(F.broadcast(heaviest), "slot")
+        files.select(F.inline(F.arrays_zip("slots", "counts", "words")).alias("slot", "n", "word"))
+        .join(F.broadcast(heaviest), "slot")
+        .groupBy("main_topic", "place")
+        .agg(F.max(F.struct("n", "word"))["word"].alias("word"))
         .groupBy("main_topic")
-        .agg(in_order["word"].alias("topic_words"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words"))
     )
+
+
+def _vectors(file_slots: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for held, n in zip(file_slots, counts, strict=True):
+        yield held.values.to_numpy(), n.values.to_numpy()
+
+
+def _mix(chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The mix of topics that best explains a file, given each topic's chances of its slots."""
+    mix = np.full(len(chances), 1 / len(chances))
+    for _ in range(_MIX_STEPS if counts.size else 0):
+        mix *= chances @ (counts / (mix @ chances)) / counts.sum()
+    return mix
+
+
+def _as_distributions(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _PSEUDO_COUNT
+    return smoothed / smoothed.sum(axis=1, keepdims=True)

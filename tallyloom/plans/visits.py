@@ -10,18 +10,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import computed_once
-from tallyloom.functions.text import split_fields
-from tallyloom.functions.urls import course_of, is_malformed, teacher_of
+from tallyloom.functions.text import consists_of, split_fields, trim_trailing
 from tallyloom.operators.ordering import first_rows_per_key
 from tallyloom.operators.reuse import checkpoint
 
 
 def split_urls(lines: DataFrame) -> DataFrame:
-    """Add ``course`` and ``teacher`` to every line. A malformed line has a null course."""
-    course = course_of("line")
-    # Only a line whose course is empty can be malformed by its dots.
-    checked = F.coalesce(F.nullif(course, F.lit("")), F.when(~is_malformed("line"), ""))
-    return lines.select("*", computed_once(course=checked, teacher=teacher_of("line")))
+    """Add ``course`` and ``teacher`` to lines such as ``http://<course>.<site>/<teacher>``.
+
+    A line is cut at slashes, and trailing empty fields are dropped. The teacher is the last field.
+    The course is the second-last up to its first dot, so on a deeper path it is a path segment.
+    It is null for a malformed line: one with under two fields or only dots in the second-last.
+    Nothing is trimmed, decoded or case-folded.
+    """
+    site = F.substring_index(F.substring_index("_path", "/", -2), "/", 1)
+    fields = computed_once(
+        course=F.when(~consists_of("_site", "."), F.substring_index("_site", ".", 1)),
+        teacher=F.when(~consists_of("line", "/"), F.substring_index("_path", "/", -1)),
+    )
+    return (
+        lines.withColumn("_path", trim_trailing("line", "/"))
+        .withColumn("_site", F.when(F.contains("_path", F.lit("/")), site))
+        .select(*lines.columns, fields)
+    )
 
 
 def url_fields(lines: DataFrame) -> DataFrame:
@@ -31,8 +42,7 @@ def url_fields(lines: DataFrame) -> DataFrame:
 
 def parse_visits(lines: DataFrame) -> DataFrame:
     """Keep the lines that name a course, and replace ``line`` by ``course`` and ``teacher``."""
-    fields = computed_once(course=course_of("line"), teacher=teacher_of("line"))
-    return lines.select("*", fields).where(F.col("course") != "").drop("line")
+    return split_urls(lines).where(F.col("course") != "").drop("line")
 
 
 def teacher_visits(visits: DataFrame) -> DataFrame:

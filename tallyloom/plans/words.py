@@ -77,26 +77,14 @@ def keywords(lines: DataFrame, n: int) -> DataFrame:
 
 def next_words(lines: DataFrame) -> DataFrame:
     """Count each ``word`` and ``next_word`` within a line, with its ``share`` of the word's pairs."""
-    pairs = (
-        lines.select(words("line").alias("words"))
-        .select(F.inline(neighbours("words", "word", "next_word")))
-        .groupBy("word", "next_word")
-        .agg(F.count("*").alias("n"))
-    )
+    pairs = _word_pairs(lines).where(F.col("next_word").isNotNull())
     totalled = with_key_aggregate(pairs, ["word"], {"total": F.sum("n")}, spread_by="next_word")
     return totalled.select("word", "next_word", "n", (F.col("n") / F.col("total")).alias("share"))
 
 
 def centrality(lines: DataFrame, iterations: int) -> DataFrame:
     """The PageRank ``score`` of each word in the graph of which word follows which."""
-    # The last word of a line is paired with null, so one pass finds the words and the links.
-    followers = F.slice("words", 2, F.size("words"))
-    pairs = checkpoint(
-        lines.select(words("line").alias("words"))
-        .select(F.inline(F.arrays_zip(F.col("words").alias("source"), followers.alias("target"))))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
+    pairs = checkpoint(_word_pairs(lines).toDF("source", "target", "weight"))
     nodes = pairs.select(F.col("source").alias("node")).distinct()
     links = pairs.where(F.col("target").isNotNull())
     return page_rank(nodes, links, iterations).toDF("word", "score")
@@ -113,3 +101,13 @@ def compare_counts(left: DataFrame, right: DataFrame, left_name: str, right_name
             F.sum(F.when(~is_left, F.col("n")).otherwise(0)).alias(right_name),
         )
     )
+
+
+def _word_pairs(lines: DataFrame) -> DataFrame:
+    """Count each ``word`` and ``next_word``, which is null for the last word of a line."""
+    return (
+        lines.select(words("line").alias("words"))
+        .select(F.inline(neighbours("words", "word", "next_word")))
+        .groupBy("word", "next_word")
+        .agg(F.count("*").alias("n"))
+    )

@@ -44,6 +44,17 @@ def map_partitions_even(spark: SparkSession, tables_dir: str) -> DataFrame:
 EVEN_NUMBERS_SQL = "SELECT pos, num FROM number_list WHERE num % 2 = 0"
 
 
+def map_partitions_with_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row with the number of the partition that Spark read it in, to inspect the layout."""
+
+    def tagged(index: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((index, *row) for row in rows)
+
+    numbers = read_table(spark, tables_dir, "number_list")
+    schema = "partition_no int, pos bigint, num int"
+    return custom.map_partitions_with_index(numbers, tagged, schema)
+
+
 def integer_math(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact arithmetic and comparisons on every number. A remainder has the number's sign."""
     num = F.col("num")
@@ -113,7 +124,7 @@ FOLD_SEEDED_SQL = "SELECT (300 + coalesce(sum(num), 0))::BIGINT AS total FROM nu
 def aggregate_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add each half of the list to the seed 100, then subtract both partials from the seed."""
     slices = 2
-    sliced = with_slice(read_table(spark, tables_dir, "number_list"), ["pos"], slices)
+    sliced = with_slice(read_table(spark, tables_dir, "number_list"), "pos", slices)
     return aggregate_all(sliced, Fold("num", seed=100, within=ADD, across=SUBTRACT), slices)
 
 
@@ -132,7 +143,7 @@ SELECT [front, back] AS partials, 100 - front - back AS total FROM halves
 
 def tag_slice_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row with the quarter of the list that it lies in."""
-    sliced = with_slice(read_table(spark, tables_dir, "number_list"), ["pos"], slices=4)
+    sliced = with_slice(read_table(spark, tables_dir, "number_list"), "pos", slices=4)
     return sliced.select("pos", "slice_no", "num")
 
 

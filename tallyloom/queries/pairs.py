@@ -40,6 +40,15 @@ FROM left_pairs l {} JOIN right_pairs r ON l.pair_key IS NOT DISTINCT FROM r.pai
 """
 
 
+def map_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every right pair with its amount times ten. Keys and partitions stay as they are."""
+    pairs = read_table(spark, tables_dir, "right_pairs")
+    return pairs.withColumn("amount", F.col("amount").cast("bigint") * 10)
+
+
+MAP_VALUES_SQL = "SELECT pair_key, amount::BIGINT * 10 AS amount FROM right_pairs"
+
+
 def reduce_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sum of each key's amounts; null for a key that has only nulls, as there is no seed."""
     pairs = read_table(spark, tables_dir, "left_pairs")

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.text import matches_wildcard
+from tallyloom.jobs import follow
 from tallyloom.queries.users import STREAKS_CTE, USER_DAYS_CTE
 from tallyloom.queries.visits import URL_FIELDS_CTE, VISITS_CTE
 from tallyloom.queries.words import TOKENS_CTE
 from tallyloom.sources.folders import work_folder
-from tallyloom.sources.tables import read_table, table_path
+from tallyloom.sources.tables import table_path
 from tallyloom.streaming.activity import keep_daily_users, keep_user_streaks
 from tallyloom.streaming.counts import keep_daily_visits, keep_teacher_visits, keep_word_counts
-from tallyloom.streaming.rows import keep_long_lines, keep_looked_up
+from tallyloom.streaming.rows import keep_long_lines
 from tallyloom.streaming.runs import arriving_rows
 
 
@@ -91,10 +92,8 @@ FROM streaks GROUP BY user_id
 
 def stream_pair_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arriving left pair with every stored right amount of its key, or with null."""
-    pairs = _arriving(spark, tables_dir, "left_pairs").withColumnRenamed("amount", "left_amount")
-    stored = read_table(spark, tables_dir, "right_pairs").toDF("pair_key", "right_amount")
-    job = keep_looked_up(pairs, stored, ["pair_key"], work_folder(spark, "pair-lookup"))
-    return job.finish().select("pos", "pair_key", "left_amount", "right_amount")
+    source, lookup = table_path(tables_dir, "left_pairs"), table_path(tables_dir, "right_pairs")
+    return follow.pairs(spark, source, lookup, work_folder(spark, "pair-lookup"))
 
 
 PAIR_LOOKUP_SQL = """

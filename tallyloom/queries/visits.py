@@ -1,6 +1,6 @@
 """Queries on ``visit_lines``, the URL log of a teaching site.
 
-A visit is a line that names a course; see ``functions.urls`` for how a line is read.
+A visit is a line that names a course; see ``plans.visits.split_urls`` for how a line is read.
 """
 
 from __future__ import annotations

@@ -213,6 +213,14 @@ FROM vocabulary FULL JOIN listed USING (word)
 """
 
 
+def map_to_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed token as a key with the value 1, ready to be reduced or grouped by key."""
+    return read_table(spark, tables_dir, "token_list").withColumn("one", F.lit(1))
+
+
+MAP_TO_PAIR_SQL = "SELECT word, 1 AS one FROM token_list"
+
+
 def token_counts_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save and return how often each token is in the token list."""
     source = table_path(tables_dir, "token_list")
@@ -237,7 +245,7 @@ def approx_vocabulary_per_file(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def file_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file's mix of eight learned topics, with its main topic and that topic's top words."""
+    """Each file's mix of eight learned topics, with its main topic and that topic's words."""
     return topic_mixes(read_table(spark, tables_dir, "word_lines"), topics=8)
 
 

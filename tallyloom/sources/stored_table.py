@@ -61,7 +61,7 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._section = F.lit(0) if section is None else section
+        self._section = F.lit(0) if section is None else F.zeroifnull(section)
         self._remember = remember
         self._own_folders = folders.OwnedPaths(spark, f"{path}/data")
         self._own_commits: deque[_Commit] = deque(maxlen=_READABLE_VERSIONS)

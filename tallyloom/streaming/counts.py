@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.urls import is_malformed
 from tallyloom.plans.visits import parse_visits, split_urls, teacher_visits
 from tallyloom.plans.words import count_words, token_rows
 from tallyloom.sources.stored_table import HASH_SECTIONS, StoredTable, by_hash, by_week
@@ -48,9 +47,9 @@ def keep_teacher_visits(
     )
 
     def store(batch_id: str, batch: DataFrame) -> None:
-        malformed.append(batch_id, batch.where(is_malformed("line")))
-        visits = split_urls(batch).where(F.col("course").isNotNull())
-        table.merge(batch_id, teacher_visits(visits), _adding_up("visits"))
+        urls, is_malformed = split_urls(batch), F.col("course").isNull()
+        malformed.append(batch_id, urls.where(is_malformed).select(*batch.columns))
+        table.merge(batch_id, teacher_visits(urls.where(~is_malformed)), _adding_up("visits"))
 
     return StreamJob(start_batches(lines, store, folder, every), table.read)
 

@@ -8,14 +8,18 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyloom.sources import folders
 from tallyloom.sources.tables import SCHEMAS, table_path
 
 LANDED = datetime(2024, 3, 1, 2, 0)
@@ -91,6 +95,29 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def largest_partition_share(df: DataFrame, where: Column | None = None) -> float:
+    """The share of the rows, or of those picked by ``where``, that the busiest task gives."""
+    picked = F.lit(True) if where is None else where
+    tagged = df.withColumns({"_task": F.spark_partition_id(), "_picked": picked})
+    with settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sizes = Counter(row["_task"] for row in tagged.toArrow().to_pylist() if row["_picked"])
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Make the n-th commit of a stored table fail, after its rows have been written."""
+    publish, commits = folders.publish_small_file, count(1)
+
+    def publish_or_stop(*arguments) -> None:
+        if next(commits) == number:
+            raise OSError("stopped by the test")
+        publish(*arguments)
+
+    with patch.object(folders, "publish_small_file", publish_or_stop):
+        yield
+
+
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a folder as views."""
     with duckdb.connect() as connection:

@@ -24,6 +24,7 @@ QUERIES = [
     (numbers.ordered_export, numbers.ORDERED_EXPORT_SQL),
     (numbers.local_list_lookup, numbers.LOCAL_LIST_LOOKUP_SQL),
     (numbers.foreach_partition_sink, numbers.ALL_NUMBERS_SQL),
+    (pairs.map_values, pairs.MAP_VALUES_SQL),
     (pairs.reduce_by_key, pairs.REDUCE_BY_KEY_SQL),
     (pairs.fold_by_key_saved, pairs.FOLD_BY_KEY_SQL),
     (pairs.aggregate_by_key_saved, pairs.AGGREGATE_BY_KEY_SQL),
@@ -68,6 +69,7 @@ QUERIES = [
     (words.next_word_counts, words.NEXT_WORD_COUNTS_SQL),
     (words.word_graph_rank, words.WORD_GRAPH_RANK_SQL),
     (words.vocabulary_compare, words.VOCABULARY_COMPARE_SQL),
+    (words.map_to_pair, words.MAP_TO_PAIR_SQL),
     (words.token_counts_saved, words.TOKEN_COUNTS_SQL),
     (words.token_groups_saved, words.TOKEN_GROUPS_SQL),
     (streams.stream_word_count, streams.WILDCARD_WORD_COUNT_SQL),

@@ -1,0 +1,86 @@
+"""The table that takes each batch exactly once."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyloom.sources.local_lists import from_rows
+from tallyloom.sources.stored_table import StoredTable
+from tests.support import rows_of, stop_at_commit
+
+SCHEMA = "key int, n bigint"
+
+
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+@pytest.fixture
+def open_table(spark, tmp_path):
+    """Opens the same table anew, as a restarted job would."""
+    return lambda **options: StoredTable(spark, str(tmp_path), SCHEMA, F.col("key") % 3, **options)
+
+
+@pytest.fixture
+def batch(spark):
+    return lambda *keys: from_rows(spark, [(key, 1) for key in keys], SCHEMA)
+
+
+def test_merges_update_insert_and_ignore_repeats(open_table, batch):
+    assert open_table().read().collect() == []
+    assert open_table().merge("a", batch(1, 2), add_up)
+    assert open_table().merge("empty", batch(), add_up)
+    assert open_table().merge("b", batch(2, 3), add_up)
+    assert not open_table().merge("a", batch(1, 2), add_up)
+    assert rows_of(open_table().read()) == Counter([(1, 1), (2, 2), (3, 1)])
+
+
+def test_a_null_key_is_merged_like_any_other(open_table, batch):
+    open_table().merge("a", batch(None, 1), add_up)
+    open_table().merge("b", batch(None), add_up)
+    assert rows_of(open_table().read()) == Counter([(None, 2), (1, 1)])
+
+
+def test_a_merge_rewrites_only_the_sections_it_touches(open_table, batch):
+    table = open_table()
+    table.merge("a", batch(0, 1, 2), add_up)
+    before = set(table.read().inputFiles())
+    table.merge("b", batch(4), add_up)
+    assert len(before & set(table.read().inputFiles())) == 2
+    assert rows_of(table.read(near=batch(7))) == Counter([(1, 1), (4, 1)])
+
+
+def test_a_stop_before_the_commit_leaves_the_table_as_it_was(open_table, batch):
+    open_table().merge("a", batch(1), add_up)
+    with stop_at_commit(1), pytest.raises(OSError, match="stopped"):
+        open_table().merge("b", batch(1, 2), add_up)
+    assert open_table().read().collect() == [(1, 1)]
+    assert open_table().merge("b", batch(1, 2), add_up)
+    assert rows_of(open_table().read()) == Counter([(1, 2), (2, 1)])
+
+
+def test_appends_keep_repeated_rows_but_not_repeated_batches(open_table, batch):
+    assert [open_table().append(name, batch(1)) for name in "aba"] == [True, True, False]
+    assert open_table().read().collect() == [(1, 1), (1, 1)]
+
+
+def test_replacing_leaves_only_the_new_rows(open_table, batch):
+    open_table().replace(batch(0, 1))
+    open_table().replace(batch(2))
+    assert open_table().read().collect() == [(2, 1)]
+
+
+def test_a_long_run_removes_its_own_old_versions_only(open_table, batch, tmp_path):
+    open_table().merge("earlier run", batch(0, 1), add_up)
+    (earlier,) = (tmp_path / "data").iterdir()
+    table = open_table(remember=1)
+    table.merge("other section", batch(2), add_up)
+    for number in range(6):
+        table.merge(str(number), batch(0, 1), add_up)
+    assert not table.merge("5", batch(0, 1), add_up)
+    assert rows_of(table.read()) == Counter([(0, 7), (1, 7), (2, 1)])
+    assert earlier.exists()
+    assert len(list((tmp_path / "data").iterdir())) == 5
