@@ -9,11 +9,11 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs import follow, lists, text_files, user_log, visit_log, word_index
+from tallyloom.folders import require_new
 from tallyloom.operators.folds import ADD, LARGEST, SMALLEST, SUBTRACT, Merge, Rule
 from tallyloom.queries import numbers, pairs, streams, users, visits, words
 from tallyloom.session import job_session
-from tallyloom.sources.folders import require_new
+from tallyloom.streaming import follow, lists, text_files, user_log, visit_log, word_index
 
 RULES = {"add": ADD, "subtract": SUBTRACT, "largest": LARGEST, "smallest": SMALLEST}
 

@@ -25,7 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared checkpoint folder. Nothing is created yet."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/{unused_name(label)}"
+
+
+def unused_name(label: str) -> str:
+    """Return a name that begins with ``label`` and that no other run will choose."""
+    return f"{label}-{uuid.uuid4().hex}"
 
 
 def require_new(spark: SparkSession, *paths: str | None) -> None:
@@ -50,6 +55,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its missing parents."""
     file_system, location = _locate(spark, path)
@@ -78,7 +89,7 @@ def read_small_file(spark: SparkSession, path: str) -> str:
 def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a bookkeeping file that appears whole or not at all. Fail if it exists."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    _, draft = _locate(spark, unused_name(f"{path.rpartition('/')[0]}/_draft"))
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -90,7 +101,7 @@ def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnedPaths:
-    """Hands out fresh paths in a folder, and can remove those paths but no others."""
+    """Keeps track of what this run creates in a folder, and can remove that but nothing else."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
@@ -98,13 +109,18 @@ class OwnedPaths:
         self._names: set[str] = set()
 
     def new_name(self, label: str) -> str:
-        """Return a name that is unused in the parent folder."""
-        name = f"{label}-{uuid.uuid4().hex}"
+        """Return an unused name in the folder, for the caller to write to."""
+        name = unused_name(label)
         self._names.add(name)
         return name
 
+    def publish(self, name: str, text: str) -> None:
+        """Create a bookkeeping file in the folder. Fail if it exists."""
+        publish_small_file(self._spark, f"{self._parent}/{name}", text)
+        self._names.add(name)
+
     def remove_all_but(self, kept: set[str]) -> None:
-        """Remove everything that was written under the names handed out, except ``kept``."""
+        """Remove what was created through this object, except the names in ``kept``."""
         for name in self._names - kept:
             file_system, location = _locate(self._spark, f"{self._parent}/{name}")
             file_system.delete(location, True)

@@ -11,13 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.folders import require_new
 from tallyloom.operators.folds import ADD, Fold, Merge, Rule, aggregate_by_key
 from tallyloom.operators.grouping import group_values
 from tallyloom.operators.ordering import with_slice
 from tallyloom.operators.reuse import checkpoint
 from tallyloom.plans.numbers import scaled
 from tallyloom.plans.words import count_words
-from tallyloom.sources.folders import require_new
 from tallyloom.sources.tables import read_as
 from tallyloom.sources.text import (
     NULL_TEXT,
@@ -39,7 +39,7 @@ def save_token_counts(spark: SparkSession, source: str, output: str) -> DataFram
 def save_token_groups(
     spark: SparkSession, source: str, output: str, partitions: int = 4
 ) -> DataFrame:
-    """Group a 1 for each token by ``word`` and save lines ``(word,[1,1])``, a file per partition."""
+    """Save each ``word`` with a 1 per token as ``(word,[1,1])``, in one file per partition."""
     require_new(spark, output)
     tokens = read_as(spark, source, "token_list")
     groups = checkpoint(group_values(tokens, ["word"], F.lit(1), "ones", partitions))

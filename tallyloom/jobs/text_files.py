@@ -6,10 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.folders import require_new
 from tallyloom.operators.reuse import checkpoint, kept
 from tallyloom.plans.lines import SHORT_LINE_CHARS, long_lines
 from tallyloom.plans.words import compare_counts, count_words, token_rows
-from tallyloom.sources.folders import require_new
 from tallyloom.sources.text import read_lines, read_saved_counts, write_lines, write_tuples
 
 

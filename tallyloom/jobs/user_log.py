@@ -15,7 +15,7 @@ from tallyloom.plans.activity import (
     with_activity_figures,
 )
 from tallyloom.plans.estimates import daily_user_sketches, monthly_users
-from tallyloom.sources.stored_table import HASH_SECTIONS, StoredTable, by_hash
+from tallyloom.sources.stored_tables import HASH_SECTIONS, KeyedTable, by_hash
 from tallyloom.sources.tables import LOG_LINES, read_as
 
 _USER_DAYS = "user_id string, active_day date, n_lines bigint, first_landed timestamp_ntz"
@@ -26,14 +26,14 @@ _USER_STATES = (
 _DAILY_SKETCHES = "active_day date, sketch binary"
 
 
-def user_day_table(spark: SparkSession, path: str) -> StoredTable:
+def user_day_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored distinct user days, each with its number of lines and first ``landed_at``."""
-    return StoredTable(spark, path, _USER_DAYS)
+    return KeyedTable(spark, path, _USER_DAYS)
 
 
-def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
+def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored invalid lines, unchanged, with their file name and line number."""
-    return StoredTable(spark, path, LOG_LINES)
+    return KeyedTable(spark, path, LOG_LINES)
 
 
 def load_user_days(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
@@ -54,15 +54,15 @@ def load_user_days(spark: SparkSession, source: str, table: str, quarantine: str
 
 def user_state_table(
     spark: SparkSession, path: str, sections: int = HASH_SECTIONS, remember: int | None = None
-) -> StoredTable:
+) -> KeyedTable:
     """The stored activity figures of each user.
 
     A row also keeps the user's active days, because a late line may join any two streaks.
     """
-    return StoredTable(spark, path, _USER_STATES, by_hash("user_id", sections=sections), remember)
+    return KeyedTable(spark, path, _USER_STATES, by_hash("user_id", sections=sections), remember)
 
 
-def merge_user_states(table: StoredTable, batch_id: str, lines: DataFrame) -> bool:
+def merge_user_states(table: KeyedTable, batch_id: str, lines: DataFrame) -> bool:
     """Add a batch of log lines to a user state table. Return False if it was added before."""
     changes = with_activity_figures(calendars(parse_user_days(lines)))
     return table.merge(batch_id, changes, _unite_calendars)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.folders import require_new, work_folder
 from tallyloom.operators.reuse import checkpoint
 from tallyloom.plans.visits import parse_visits, split_urls, teacher_ranking, teacher_visits
-from tallyloom.sources.folders import require_new, work_folder
-from tallyloom.sources.stored_table import HASH_SECTIONS, StoredTable, by_hash
+from tallyloom.sources.stored_tables import HASH_SECTIONS, KeyedTable, by_hash
 from tallyloom.sources.tables import read_as
 from tallyloom.sources.text import read_lines, write_lines, write_tuples
 
@@ -65,12 +65,12 @@ def save_course_reports(spark: SparkSession, source: str, output: str) -> DataFr
     return report
 
 
-def visit_count_table(spark: SparkSession, path: str, sections: int = HASH_SECTIONS) -> StoredTable:
+def visit_count_table(spark: SparkSession, path: str, sections: int = HASH_SECTIONS) -> KeyedTable:
     """The stored visits of each course and teacher, with the first and last ``landed_at``."""
-    return StoredTable(spark, path, _VISIT_COUNTS, by_hash("course", "teacher", sections=sections))
+    return KeyedTable(spark, path, _VISIT_COUNTS, by_hash("course", "teacher", sections=sections))
 
 
-def merge_visits(table: StoredTable, batch_id: str, lines: DataFrame) -> bool:
+def merge_visits(table: KeyedTable, batch_id: str, lines: DataFrame) -> bool:
     """Add a batch of log lines to a visit count table. Return False if it was added before."""
     visits = parse_visits(lines).select(
         "course",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.folders import require_new
 from tallyloom.plans.words import postings
-from tallyloom.sources.folders import require_new
 from tallyloom.sources.tables import read_as
 
 _POSTINGS = "word string, file_name string, n bigint, first_line bigint"

@@ -53,7 +53,7 @@ def map_rows(
     test: Callable[[Any], bool] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """For each row whose ``column`` passes ``test``: the ``keep`` columns and ``mapping(value)``."""
+    """The ``keep`` columns and ``mapping(value)`` of each row whose ``column`` passes ``test``."""
 
     def expand(value: Any) -> tuple:
         return (mapping(value),) if test is None or test(value) else ()

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyloom.folders import OwnedPaths, checkpoint_root
 from tallyloom.operators.keys import HOT_KEY_ROWS, with_key_aggregate
 from tallyloom.operators.reuse import checkpoint, kept
-from tallyloom.session import task_count
-from tallyloom.sources.folders import OwnedPaths, checkpoint_root
+from tallyloom.session import task_count, tasks_for
 
 TILE_SIDE = 64
 
@@ -70,7 +70,7 @@ def page_rank(
             "target",
             (F.col("weight") / F.col("out_weight")).alias("share"),
         )
-        .repartition(task_count(nodes.sparkSession), "node", "part")
+        .repartition(tasks_for(nodes.sparkSession, links.count()), "node", "part")
         .sortWithinPartitions("node", "part")
     )
     with kept(shares):
@@ -128,6 +128,8 @@ def shared_members(
         .join(columns, [member, "row", "column"])
         .groupBy("row_names", "column_names", (F.col("row") == F.col("column")).alias("diagonal"))
         .agg(F.count("*").alias("members"))
+        # Tiles are small and their pairs many, so they are dealt out by number and not by size.
+        .repartition(task_count(memberships.sparkSession))
     )
     return (
         tiles.select("*", F.explode("row_names").alias("a"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -17,6 +19,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 # The share of rows looked at to find hot keys. It decides where rows meet, never which rows.
 _PROBE_SHARE = 0.01
+# Cells reach tasks by their hash, which evens out only if there are more cells than tasks.
+_CELLS_PER_TASK = 4
 
 
 def join_on_key(
@@ -41,11 +45,12 @@ def join_on_key(
     if how in ("inner", "right") and _fits(left, broadcast_bytes):
         return null_safe_join(F.broadcast(left), right, keys, how)
 
-    # Fetched once, so that both sides are certain to use the same grids.
-    grids = _hot_key_grids(left, right, keys, hot_rows).toArrow()
-    if grids.num_rows == 0:
+    hot_keys = _hot_keys(left, right, keys, hot_rows)
+    if hot_keys.num_rows == 0:
         return null_safe_join(left.hint("merge"), right, keys, how)
-    return _join_in_cells(left, right, keys, how, left.sparkSession.createDataFrame(grids))
+    spark = left.sparkSession
+    grids = spark.createDataFrame(_grids(hot_keys, hot_rows, task_count(spark)))
+    return _join_in_cells(left, right, keys, how, grids)
 
 
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -81,36 +86,45 @@ def _fits(df: DataFrame, limit: int) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _hot_key_grids(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int
-) -> DataFrame:
-    """For each hot key, the number of parts to cut its left and its right rows into.
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int) -> pa.Table:
+    """The keys that make over ``hot_rows`` rows, with their ``_left`` and ``_right`` row counts.
 
-    A key's work is the rows it reads plus the rows it gives. The hot keys together get about one
-    cell per task, and each grid has the shape that copies the fewest rows.
+    The counts are estimates, and 1 for a side on which the key is rare or absent. The keys are
+    fetched once, so that both sides of the join are certain to treat them alike.
     """
-    seen = (
+
+    def rows(is_on_side: Column) -> Column:
+        # A key that was seen once is most likely rare, not one of a hundred rows.
+        return F.greatest((F.count_if(is_on_side) - 1) / _PROBE_SHARE, F.lit(1.0))
+
+    is_left, work = F.col("is_left"), F.col("_left") * F.col("_right")
+    return (
         side_by_side(left.select(*keys), right.select(*keys))
         .sample(_PROBE_SHARE, seed=0)
         .groupBy(*keys)
-        .agg(F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right"))
-    )
-    # A key that was seen once is most likely rare, not one of a hundred rows.
-    left_rows, right_rows = (
-        F.greatest((F.col(side) - 1) / _PROBE_SHARE, F.lit(1.0)) for side in ("_left", "_right")
-    )
-    heaviest = (
-        seen.withColumn("_work", left_rows + right_rows + left_rows * right_rows)
-        .where((F.col("_work") > hot_rows) & (F.greatest("_left", "_right") > 1))
-        .orderBy(F.desc("_work"))
+        .agg(rows(is_left).alias("_left"), rows(~is_left).alias("_right"))
+        .where(work > max(hot_rows, 1))
+        .orderBy(work.desc())
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
-    even_share = F.sum("_work").over(Window.partitionBy()) / task_count(left.sparkSession)
-    cells = F.ceil(F.col("_work") / F.greatest(even_share, F.lit(hot_rows)))
-    left_parts = F.ceil(F.least(F.sqrt(cells * left_rows / right_rows), cells, left_rows))
-    right_parts = F.ceil(F.least(cells / left_parts, right_rows))
-    return heaviest.select(
-        *keys, left_parts.cast("int").alias("_left"), right_parts.cast("int").alias("_right")
+
+
+def _grids(hot_keys: pa.Table, hot_rows: int, tasks: int) -> pa.Table:
+    """Replace the row counts of hot keys by the number of parts to cut each side into.
+
+    The hot keys together get a few cells per task, and each grid has the shape that copies the
+    fewest rows. A side is cut only if the key was seen there.
+    """
+    left_rows, right_rows = hot_keys["_left"].to_numpy(), hot_keys["_right"].to_numpy()
+    work = left_rows * right_rows
+    cells = np.ceil(work / max(hot_rows, work.sum() / (tasks * _CELLS_PER_TASK)))
+    left_parts = np.ceil(np.sqrt(cells * left_rows / right_rows)).clip(max=cells)
+    right_parts = np.ceil(cells / left_parts)
+    return (
+        hot_keys.drop_columns(["_left", "_right"])
+        .append_column("_left", pa.array(left_parts.clip(max=left_rows).astype(np.int32)))
+        .append_column("_right", pa.array(right_parts.clip(max=right_rows).astype(np.int32)))
     )
 
 

@@ -22,11 +22,8 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 
 from tallyloom.functions.columns import ColumnOrName, as_column, computed_once
 from tallyloom.operators.keys import null_safe_join
-from tallyloom.session import task_count
+from tallyloom.session import MIN_TASK_ROWS, tasks_for
 
-MIN_BLOCK_ROWS = 10_000
-
-_MAX_BLOCK_ROWS = 20_000_000
 # Bounds the list of borders and the table of block totals, however large the input is.
 _MAX_BLOCKS = 32_768
 _PROBES_PER_BLOCK = 64
@@ -60,7 +57,7 @@ def with_running_totals(
     order: Sequence[ColumnOrName],
     totals: Mapping[str, ColumnOrName],
     keys: Sequence[str] = (),
-    min_block_rows: int = MIN_BLOCK_ROWS,
+    min_block_rows: int = MIN_TASK_ROWS,
 ) -> DataFrame:
     """Add, for each of ``totals``, the sum of its values up to and including the row.
 
@@ -102,7 +99,7 @@ def with_running_totals(
 
 
 def with_place(
-    df: DataFrame, order: Sequence[ColumnOrName], min_block_rows: int = MIN_BLOCK_ROWS
+    df: DataFrame, order: Sequence[ColumnOrName], min_block_rows: int = MIN_TASK_ROWS
 ) -> DataFrame:
     """Add each row's zero-based ``place`` in ``order``."""
     counted = with_running_totals(df, order, {"place": F.lit(1)}, min_block_rows=min_block_rows)
@@ -153,8 +150,7 @@ class _Borders:
 def _even_borders(df: DataFrame, sort_key: Column, min_block_rows: int) -> _Borders:
     """Borders that give blocks of similar size. They affect balance only, never a result."""
     rows = df.count()
-    one_per_task = min(task_count(df.sparkSession), rows // min_block_rows)
-    blocks = min(max(one_per_task, math.ceil(rows / _MAX_BLOCK_ROWS)), _MAX_BLOCKS)
+    blocks = min(tasks_for(df.sparkSession, rows, min_block_rows), _MAX_BLOCKS)
     sort_keys = df.select(sort_key.alias("key"))
     key_type = sort_keys.schema["key"].dataType
     if blocks <= 1:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from tallyloom.sources.folders import checkpoint_root
+from tallyloom.folders import checkpoint_root
 
 IN_MEMORY = StorageLevel.MEMORY_AND_DISK_DESER
 

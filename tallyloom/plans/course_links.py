@@ -15,20 +15,15 @@ from tallyloom.operators.reuse import checkpoint
 
 def course_overlaps(visits: DataFrame) -> DataFrame:
     """The pairs of courses with teachers in common, and the Jaccard ``overlap`` of their staff."""
-    staff = _staff(visits)
-    sizes = staff.groupBy("course").count()
-    shared = F.col("shared_teachers")
-    return (
-        shared_members(staff, group="course", member="teacher")
-        .toDF("course_a", "course_b", "shared_teachers")
-        .join(sizes.toDF("course_a", "size_a"), "course_a")
-        .join(sizes.toDF("course_b", "size_b"), "course_b")
-        .select(
-            "course_a",
-            "course_b",
-            shared,
-            (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("overlap"),
-        )
+    # Each course carries its size along, so the many pairs need no join to learn it.
+    sized = with_key_aggregate(_staff(visits), ["course"], {"size": F.count("*")}, "teacher")
+    staff = checkpoint(sized.select(F.struct("course", "size").alias("sized_course"), "teacher"))
+    shared = F.col("shared")
+    return shared_members(staff, group="sized_course", member="teacher").select(
+        F.col("one.course").alias("course_a"),
+        F.col("other.course").alias("course_b"),
+        shared.alias("shared_teachers"),
+        (shared / (F.col("one.size") + F.col("other.size") - shared)).alias("overlap"),
     )
 
 
@@ -57,4 +52,4 @@ def course_groups(visits: DataFrame) -> DataFrame:
 
 
 def _staff(visits: DataFrame) -> DataFrame:
-    return checkpoint(visits.select("course", "teacher").distinct())
+    return visits.select("course", "teacher").distinct()

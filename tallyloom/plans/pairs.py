@@ -34,7 +34,7 @@ def join_totals(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
-    """For each key, how many rows cancel against an equal row of the other side, and what is left."""
+    """For each key, how many rows cancel an equal row of the other side, and how many are left."""
     is_left = F.col("is_left")
     amounts = (
         _both(left, right)

@@ -66,12 +66,14 @@ def _k_means(habits: DataFrame, segments: int) -> Centres:
 
 
 def _with_nearest(df: DataFrame, centres: Centres) -> DataFrame:
-    """Add the squared ``distance`` from ``shares`` to the nearest ``segment`` and its ``centre``."""
+    """Add the ``segment`` nearest to ``shares``, its ``centre`` and the squared ``distance``."""
 
     def candidate(centre: Column, segment: Column) -> Column:
         squares = F.zip_with("shares", centre, lambda share, at: F.pow(share - at, 2))
         distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), segment.alias("segment"), centre.alias("centre"))
+        return F.struct(
+            distance.alias("distance"), segment.alias("segment"), centre.alias("centre")
+        )
 
     constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     nearest = F.array_min(F.transform(constant, candidate))

@@ -19,7 +19,6 @@ from tallyloom.functions.text import words
 from tallyloom.operators.custom import Batches
 from tallyloom.operators.keys import with_key_aggregate
 from tallyloom.operators.reuse import checkpoint
-from tallyloom.session import task_count
 from tallyloom.sources.local_lists import from_rows
 
 _LABEL_WORDS = 5
@@ -56,7 +55,7 @@ def topic_mixes(
 
 
 def _file_vectors(lines: DataFrame, slots: int) -> DataFrame:
-    """For every file, the ``slots`` of its telling words, with their ``counts`` and top ``words``."""
+    """The ``slots`` of each file's telling words, with their ``counts`` and top ``words``."""
     counts = checkpoint(
         lines.select("file_name", F.explode_outer(words("line")).alias("word"))
         .groupBy("file_name", "word")
@@ -71,7 +70,7 @@ def _file_vectors(lines: DataFrame, slots: int) -> DataFrame:
         .select("file_name", slot, "n", "word")
         .groupBy("file_name", "slot")
         .agg(F.sum("n").alias("n"), F.max(F.struct("n", "word"))["word"].alias("word"))
-        .repartition(task_count(lines.sparkSession), "file_name")
+        .repartition("file_name")
         .groupBy("file_name")
         .agg(entries.slot.alias("slots"), entries.n.alias("counts"), entries.word.alias("words"))
     )

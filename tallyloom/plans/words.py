@@ -76,7 +76,7 @@ def keywords(lines: DataFrame, n: int) -> DataFrame:
 
 
 def next_words(lines: DataFrame) -> DataFrame:
-    """Count each ``word`` and ``next_word`` within a line, with its ``share`` of the word's pairs."""
+    """Count each ``word`` and ``next_word`` of a line, with its ``share`` of the word's pairs."""
     pairs = _word_pairs(lines).where(F.col("next_word").isNotNull())
     totalled = with_key_aggregate(pairs, ["word"], {"total": F.sum("n")}, spread_by="next_word")
     return totalled.select("word", "next_word", "n", (F.col("n") / F.col("total")).alias("share"))

@@ -7,13 +7,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.folders import work_folder
 from tallyloom.jobs.lists import export_in_order, save_coalesced, save_repartitioned
 from tallyloom.operators import custom, sketches
 from tallyloom.operators.folds import ADD, SUBTRACT, Fold, aggregate_all, fold_all
 from tallyloom.operators.joins import intersection
 from tallyloom.operators.ordering import first_rows, with_place, with_slice
 from tallyloom.plans.numbers import look_up, scaled
-from tallyloom.sources.folders import work_folder
 from tallyloom.sources.partition_files import partition_file_sink
 from tallyloom.sources.tables import read_as, read_table, table_path
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.folders import work_folder
 from tallyloom.functions.arrays import array_sum
 from tallyloom.functions.text import plain_spelling
 from tallyloom.jobs.lists import save_key_totals
@@ -17,7 +18,6 @@ from tallyloom.operators.grouping import cogroup, cogroup_in_pages, group_rows,
 from tallyloom.operators.joins import join_on_key
 from tallyloom.operators.ordering import first_rows_per_key, with_running_totals
 from tallyloom.plans.pairs import join_totals, reconcile
-from tallyloom.sources.folders import work_folder
 from tallyloom.sources.tables import read_table, table_path
 
 _SLICED_PAIRS = """

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.folders import work_folder
 from tallyloom.functions.text import matches_wildcard
-from tallyloom.jobs import follow
 from tallyloom.queries.users import STREAKS_CTE, USER_DAYS_CTE
 from tallyloom.queries.visits import URL_FIELDS_CTE, VISITS_CTE
 from tallyloom.queries.words import TOKENS_CTE
-from tallyloom.sources.folders import work_folder
 from tallyloom.sources.tables import table_path
+from tallyloom.streaming import follow
 from tallyloom.streaming.activity import keep_daily_users, keep_user_streaks
 from tallyloom.streaming.counts import keep_daily_visits, keep_teacher_visits, keep_word_counts
 from tallyloom.streaming.rows import keep_long_lines

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.folders import work_folder
 from tallyloom.jobs.user_log import estimate_monthly_users, load_user_days, store_daily_sketches
 from tallyloom.plans import activity
 from tallyloom.plans.return_model import return_scores
 from tallyloom.plans.segments import weekday_segments
-from tallyloom.sources.folders import work_folder
 from tallyloom.sources.tables import read_table, table_path
 
 USER_DAYS_CTE = """

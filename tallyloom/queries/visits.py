@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.folders import work_folder
 from tallyloom.jobs.visit_log import save_course_reports
 from tallyloom.operators.custom import map_rows
 from tallyloom.operators.sketches import frequent_keys
 from tallyloom.plans import course_links, visits
-from tallyloom.sources.folders import work_folder
 from tallyloom.sources.tables import read_table, table_path
 
 URL_FIELDS_CTE = """

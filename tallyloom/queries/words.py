@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.folders import work_folder
 from tallyloom.jobs.lists import save_token_counts, save_token_groups
 from tallyloom.jobs.word_index import build_index
 from tallyloom.operators.custom import expand_rows
@@ -15,7 +16,6 @@ from tallyloom.plans import words
 from tallyloom.plans.estimates import vocabulary_sizes
 from tallyloom.plans.lines import line_profiles
 from tallyloom.plans.topics import topic_mixes
-from tallyloom.sources.folders import work_folder
 from tallyloom.sources.tables import read_table, table_path
 
 TOKENS_CTE = """

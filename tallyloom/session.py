@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
+MIN_TASK_ROWS = 10_000
+
+_MAX_TASK_ROWS = 20_000_000
+
 
 def job_session(name: str) -> SparkSession:
     """Return the session of a command-line job. Master and sizing come from ``spark-submit``."""
@@ -18,3 +24,8 @@ def task_count(spark: SparkSession) -> int:
     """Return how many tasks a wide step should have: no fewer than the cluster has cores."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int, min_rows: int = MIN_TASK_ROWS) -> int:
+    """Return how many tasks ``rows`` need: enough to fill the cluster, none tiny and none huge."""
+    return max(1, min(task_count(spark), rows // min_rows), math.ceil(rows / _MAX_TASK_ROWS))

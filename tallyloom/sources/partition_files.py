@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.folders import make_folder, qualified, require_new
 from tallyloom.operators.custom import Sink, to_batches
-from tallyloom.sources.folders import make_folder, qualified, require_new
 
 
 def partition_file_sink(spark: SparkSession, folder: str, schema: StructType) -> Sink:

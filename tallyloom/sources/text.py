@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
+from tallyloom.folders import list_names
 from tallyloom.functions.columns import computed_once
 from tallyloom.operators.layout import at_least_partitions
 from tallyloom.session import task_count
-from tallyloom.sources.folders import list_names
 from tallyloom.sources.local_lists import from_rows
 
 NULL_TEXT = "null"
@@ -74,9 +74,11 @@ def write_lines(df: DataFrame, path: str) -> None:
 
 def write_in_order(df: DataFrame, order: Sequence[str], column: str, path: str) -> None:
     """Write ``column`` so that the files, read in name order, give its values in ``order``."""
-    files = min(task_count(df.sparkSession), _MAX_ORDERED_FILES)
-    ranges = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    write_lines(ranges.select(column), path)
+    if task_count(df.sparkSession) <= _MAX_ORDERED_FILES:
+        ranges = df.repartitionByRange(*order)
+    else:
+        ranges = df.repartitionByRange(_MAX_ORDERED_FILES, *order)
+    write_lines(ranges.sortWithinPartitions(*order).select(column), path)
 
 
 def write_tuples(df: DataFrame, path: str) -> None:
@@ -92,6 +94,9 @@ def _write(df: DataFrame, line: Column, path: str) -> None:
 def _value_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         text = _tuple_text([_value_text(value[field.name], field.dataType) for field in data_type])
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        # The cast fills one buffer, where the general case makes a string of every element.
+        text = F.replace(value.cast("string"), F.lit(" "), F.lit(""))
     elif isinstance(data_type, ArrayType):
         items = F.transform(value, lambda item: _value_text(item, data_type.elementType))
         text = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))

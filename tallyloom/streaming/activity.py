@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.jobs.user_log import merge_user_states, user_state_table
 from tallyloom.operators.reuse import kept
 from tallyloom.plans.activity import parse_user_days
-from tallyloom.sources.stored_table import HASH_SECTIONS, by_week
+from tallyloom.sources.stored_tables import HASH_SECTIONS, by_week
 from tallyloom.streaming.runs import BATCHES_REMEMBERED, StreamJob, result_table, start_batches
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.visits import parse_visits, split_urls, teacher_visits
 from tallyloom.plans.words import count_words, token_rows
-from tallyloom.sources.stored_table import HASH_SECTIONS, StoredTable, by_hash, by_week
+from tallyloom.sources.stored_tables import HASH_SECTIONS, AppendOnlyTable, by_hash, by_week
 from tallyloom.sources.tables import LOG_LINES
 from tallyloom.streaming.runs import StreamJob, result_table, start_batches
 
@@ -54,9 +54,9 @@ def keep_teacher_visits(
     return StreamJob(start_batches(lines, store, folder, every), table.read)
 
 
-def malformed_lines(spark: SparkSession, folder: str) -> StoredTable:
+def malformed_lines(spark: SparkSession, folder: str) -> AppendOnlyTable:
     """The lines that :func:`keep_teacher_visits` has set aside, with their origin where known."""
-    return result_table(spark, f"{folder}/malformed", LOG_LINES)
+    return AppendOnlyTable(spark, f"{folder}/malformed", LOG_LINES)
 
 
 def keep_daily_visits(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:

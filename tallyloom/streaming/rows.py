@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from tallyloom.operators.joins import join_on_key
 from tallyloom.operators.keys import null_safe_join
 from tallyloom.plans.lines import SHORT_LINE_CHARS, long_lines
+from tallyloom.sources.stored_tables import AppendOnlyTable
 from tallyloom.sources.text import read_lines
-from tallyloom.streaming.runs import StreamJob, result_table, start, start_batches
+from tallyloom.streaming.runs import StreamJob, start, start_batches
 
 
 def keep_long_lines(
@@ -39,7 +40,7 @@ def keep_looked_up(
     ``join_on_key``.
     """
     schema = null_safe_join(stream, lookup, keys, "left").schema
-    table = result_table(stream.sparkSession, f"{folder}/rows", schema.toDDL())
+    table = AppendOnlyTable(stream.sparkSession, f"{folder}/rows", schema.toDDL())
 
     def store(batch_id: str, batch: DataFrame) -> None:
         table.append(batch_id, join_on_key(batch, lookup, keys, "left"))

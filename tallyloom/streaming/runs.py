@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tallyloom.folders import is_file
 from tallyloom.session import task_count
-from tallyloom.sources.stored_table import StoredTable
+from tallyloom.sources.stored_tables import KeyedTable, Sections
 from tallyloom.sources.tables import SCHEMAS
 
 # Only the latest batch of a stream is ever repeated.
@@ -41,10 +42,10 @@ def arriving_rows(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files at ``path`` with the schema of ``table``."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # A stream needs a folder or a pattern. As a pattern, the path may also be a single file.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(pattern)
+    if is_file(spark, path):
+        # A stream needs a folder or a pattern, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(path)
 
 
 def arriving_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -71,10 +72,10 @@ def start_batches(
 
 
 def result_table(
-    spark: SparkSession, path: str, schema: str, section: Column | None = None
-) -> StoredTable:
-    """A stored table that one stream writes to."""
-    return StoredTable(spark, path, schema, section, BATCHES_REMEMBERED)
+    spark: SparkSession, path: str, schema: str, sections: Sections | None = None
+) -> KeyedTable:
+    """A keyed table that one stream writes to."""
+    return KeyedTable(spark, path, schema, sections, BATCHES_REMEMBERED)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

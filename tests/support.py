@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyloom.sources import folders
+from tallyloom import folders
 from tallyloom.sources.tables import SCHEMAS, table_path
 
 LANDED = datetime(2024, 3, 1, 2, 0)
@@ -133,7 +133,8 @@ def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str) -> None:
     assert df.schema.simpleString() == expected_schema.simpleString()
 
     actual_rows, expected_rows = (
-        sorted(map(_frozen, table.to_pylist()), key=_exact_part) for table in (df.toArrow(), expected)
+        sorted(map(_frozen, table.to_pylist()), key=_exact_part)
+        for table in (df.toArrow(), expected)
     )
     assert len(actual_rows) == len(expected_rows)
     for actual_row, expected_row in zip(actual_rows, expected_rows, strict=True):

@@ -52,7 +52,8 @@ def test_a_local_list_has_one_partition_per_slice(spark):
     tagged = custom.map_partitions_with_index(
         numbers, lambda index, rows: ((index, *row) for row in rows), "i int, p int, s int, n int"
     )
-    assert tagged.collect() == [(0, 0, 0, 1), (0, 1, 0, 2), (1, 2, 1, 3), (1, 3, 1, 4), (1, 4, 1, 5)]
+    expected = [(0, 0, 0, 1), (0, 1, 0, 2), (1, 2, 1, 3), (1, 3, 1, 4), (1, 4, 1, 5)]
+    assert tagged.collect() == expected
 
 
 def test_tagging_partitions_keeps_every_row(spark, tables):
@@ -97,6 +98,7 @@ def test_a_mutable_state_is_never_shared_between_keys(spark, partitions, max_ope
     )
     rows = [(None, 1, None), (None, 1, 5), ("", 1, 5), *(("a", n % 2, n % 3) for n in range(40))]
     df = from_rows(spark, rows, "key string, side int, value int").repartition(partitions)
+    combined = custom.combine_by_key(df, ["key", "side"], "value", tally, max_open_states)
     with settings(spark, SMALL_BATCHES):
-        result = rows_of(custom.combine_by_key(df, ["key", "side"], "value", tally, max_open_states))
+        result = rows_of(combined)
     assert result == Counter([(None, 1, 2, 2), ("", 1, 1, 1), ("a", 0, 3, 20), ("a", 1, 3, 20)])

@@ -129,9 +129,10 @@ def test_saved_counts_are_merged_into_the_same_form(spark, tmp_path):
 
 
 def test_a_bad_saved_line_fails_the_merge_before_it_writes(spark, tmp_path):
-    (tmp_path / "old").write_text("(a,1)\nnot a pair\n")
+    saved = tmp_path / "saved"
+    saved.write_text("(a,1)\nnot a pair\n")
     with pytest.raises(PySparkException, match="not a saved pair"):
-        text_files.merge_saved_counts(spark, f"{tmp_path}/old", f"{tmp_path}/old", f"{tmp_path}/out")
+        text_files.merge_saved_counts(spark, str(saved), str(saved), f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
@@ -158,7 +159,9 @@ def test_equal_numbers_are_spread_evenly(spark, tmp_path):
     files = support.text_files(tmp_path / "out")
     assert list(map(len, files)) == [200, 200, 200]
     assert rows_of(result) == Counter(
-        (file_no, {"7": 7, "null": None}[line]) for file_no, file in enumerate(files) for line in file
+        (file_no, {"7": 7, "null": None}[line])
+        for file_no, file in enumerate(files)
+        for line in file
     )
 
 
@@ -182,7 +185,8 @@ def test_numbers_read_back_from_their_files(spark, tables):
 def test_exported_files_give_the_list_in_order(spark, tmp_path):
     rows = [(pos * pos, None if pos % 9 == 0 else 2**31 - 1 - pos % 5) for pos in range(300)]
     source = write_table(tmp_path / "list", "number_list", random.Random(1).sample(rows, 300))
-    lists.export_in_order(spark, source, f"{tmp_path}/out")
+    with settings(spark, MANY_PARTITIONS):
+        lists.export_in_order(spark, source, f"{tmp_path}/out")
     files = support.text_files(tmp_path / "out")
     assert len(files) > 1
     assert sum(files, []) == ["null" if num is None else str(num * 10) for _, num in rows]
@@ -214,7 +218,9 @@ def test_each_course_lies_together_and_in_order(spark, tmp_path):
         report = visit_log.save_course_reports(spark, source, f"{tmp_path}/out").collect()
 
     files = support.text_files(tmp_path / "out")
-    runs = [list(run) for file in files for _, run in groupby(file, lambda l: l.split(",")[0])]
+    runs = [
+        list(run) for file in files for _, run in groupby(file, lambda line: line.split(",")[0])
+    ]
     in_order = sorted(report, key=lambda row: (row.course, row.place))
     assert len(files) > 1
     assert sorted(runs) == sorted(
@@ -243,7 +249,7 @@ def test_a_late_line_joins_two_stored_streaks(spark, tmp_path):
     latest_streaks = []
     for number, lines in enumerate(batches):
         source = write_table(tmp_path / str(number), "user_day_lines", log_rows(lines))
-        (state,) = user_log.upsert_user_states(spark, source, f"{tmp_path}/t", str(number)).collect()
+        state = user_log.upsert_user_states(spark, source, f"{tmp_path}/t", str(number)).first()
         latest_streaks.append((state.active_days, state.latest_streak))
     assert latest_streaks == [(2, 2), (3, 1), (4, 4)]
 

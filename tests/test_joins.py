@@ -43,10 +43,10 @@ def nested_loop_join(left: Counter, right: Counter, how: str) -> Counter:
 @pytest.mark.parametrize("strategy", STRATEGIES)
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_join_agrees_with_nested_loops(spark, how, strategy, shape):
-    rng = random.Random(3)
+    rng, sizes = random.Random(3), shape | RARE_KEYS
     left, right = (
-        [(key, rng.choice([None, 1])) for key, n in (shape | RARE_KEYS).items() for _ in range(n[i])]
-        for i in (0, 1)
+        [(key, rng.choice([None, 1])) for key in sizes for _ in range(sizes[key][side])]
+        for side in (0, 1)
     )
     joined = join_on_key(
         from_rows(spark, left, "key string, x int"),

@@ -10,9 +10,10 @@ from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyloom import folders
 from tallyloom.operators.layout import partition_count
 from tallyloom.operators.reuse import checkpoint, kept
-from tallyloom.sources import folders, text
+from tallyloom.sources import text
 from tallyloom.sources.local_lists import from_rows
 from tests.support import plan_of, rows_of, saved_lines, settings, text_files
 

@@ -1,4 +1,4 @@
-"""The table that takes each batch exactly once."""
+"""The tables that take each batch exactly once."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.sources.local_lists import from_rows
-from tallyloom.sources.stored_table import StoredTable
+from tallyloom.sources.stored_tables import AppendOnlyTable, KeyedTable, Sections, by_hash
 from tests.support import rows_of, stop_at_commit
 
 SCHEMA = "key int, n bigint"
@@ -21,7 +21,8 @@ def add_up(rows):
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Opens the same table anew, as a restarted job would."""
-    return lambda **options: StoredTable(spark, str(tmp_path), SCHEMA, F.col("key") % 3, **options)
+    thirds = Sections("thirds", F.col("key") % 3)
+    return lambda **options: KeyedTable(spark, str(tmp_path), SCHEMA, thirds, **options)
 
 
 @pytest.fixture
@@ -62,9 +63,19 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(open_table, batch):
     assert rows_of(open_table().read()) == Counter([(1, 2), (2, 1)])
 
 
-def test_appends_keep_repeated_rows_but_not_repeated_batches(open_table, batch):
-    assert [open_table().append(name, batch(1)) for name in "aba"] == [True, True, False]
-    assert open_table().read().collect() == [(1, 1), (1, 1)]
+def test_a_merge_with_other_sections_is_refused(spark, open_table, batch, tmp_path):
+    open_table().merge("a", batch(1), add_up)
+    with pytest.raises(ValueError, match="divided by thirds"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, by_hash("key")).merge("b", batch(1), add_up)
+
+
+def test_appends_keep_repeated_rows_but_not_repeated_batches(spark, batch, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
+    with stop_at_commit(1), pytest.raises(OSError, match="stopped"):
+        table.append("a", batch(1))
+    assert table.read().collect() == []
+    assert [table.append(name, batch(1)) for name in ("a", "b/c", "a")] == [True, True, False]
+    assert table.read().collect() == [(1, 1), (1, 1)]
 
 
 def test_replacing_leaves_only_the_new_rows(open_table, batch):
@@ -82,5 +93,6 @@ def test_a_long_run_removes_its_own_old_versions_only(open_table, batch, tmp_pat
         table.merge(str(number), batch(0, 1), add_up)
     assert not table.merge("5", batch(0, 1), add_up)
     assert rows_of(table.read()) == Counter([(0, 7), (1, 7), (2, 1)])
-    assert earlier.exists()
+    assert str(earlier) in table.obsolete_paths()
+    assert len(list((tmp_path / "commits").glob("[0-9]*"))) == 4
     assert len(list((tmp_path / "data").iterdir())) == 5

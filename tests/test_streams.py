@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyloom.jobs import follow
 from tallyloom.queries import streams, words
 from tallyloom.sources.tables import read_table
+from tallyloom.streaming import follow
 from tallyloom.streaming.activity import keep_daily_users, keep_user_streaks
 from tallyloom.streaming.counts import (
     keep_daily_visits,
