@@ -61,6 +61,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its missing parents."""
     file_system, location = _locate(spark, path)

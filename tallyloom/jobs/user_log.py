@@ -15,7 +15,7 @@ from tallyloom.plans.activity import (
     with_activity_figures,
 )
 from tallyloom.plans.estimates import daily_user_sketches, monthly_users
-from tallyloom.sources.stored_tables import HASH_SECTIONS, KeyedTable, by_hash
+from tallyloom.sources.stored_tables import KeyedTable
 from tallyloom.sources.tables import LOG_LINES, read_as
 
 _USER_DAYS = "user_id string, active_day date, n_lines bigint, first_landed timestamp_ntz"
@@ -52,27 +52,22 @@ def load_user_days(spark: SparkSession, source: str, table: str, quarantine: str
     return user_days.read()
 
 
-def user_state_table(
-    spark: SparkSession, path: str, sections: int = HASH_SECTIONS, remember: int | None = None
-) -> KeyedTable:
+def user_state_table(spark: SparkSession, path: str, remember: int | None = None) -> KeyedTable:
     """The stored activity figures of each user.
 
     A row also keeps the user's active days, because a late line may join any two streaks.
     """
-    return KeyedTable(spark, path, _USER_STATES, by_hash("user_id", sections=sections), remember)
+    return KeyedTable(spark, path, _USER_STATES, _unite_calendars, remember)
 
 
 def merge_user_states(table: KeyedTable, batch_id: str, lines: DataFrame) -> bool:
     """Add a batch of log lines to a user state table. Return False if it was added before."""
-    changes = with_activity_figures(calendars(parse_user_days(lines)))
-    return table.merge(batch_id, changes, _unite_calendars)
+    return table.merge(batch_id, with_activity_figures(calendars(parse_user_days(lines))))
 
 
-def upsert_user_states(
-    spark: SparkSession, source: str, table: str, batch_id: str, sections: int = HASH_SECTIONS
-) -> DataFrame:
+def upsert_user_states(spark: SparkSession, source: str, table: str, batch_id: str) -> DataFrame:
     """Merge one Parquet batch of the user log into the stored user states, and return them all."""
-    states = user_state_table(spark, table, sections)
+    states = user_state_table(spark, table)
     merge_user_states(states, batch_id, read_as(spark, source, "user_day_lines"))
     return states.read().drop("days")
 
@@ -92,6 +87,6 @@ def estimate_monthly_users(spark: SparkSession, sketches: str) -> DataFrame:
 
 
 def _unite_calendars(states: DataFrame) -> DataFrame:
-    """Make one state of a user's stored row and changed row; a user has no more than these two."""
+    """Make one state of a user's rows, of which each part of the table holds one at most."""
     days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
     return with_activity_figures(states.groupBy("user_id").agg(days.alias("days")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.folders import require_new, work_folder
 from tallyloom.operators.reuse import checkpoint
 from tallyloom.plans.visits import parse_visits, split_urls, teacher_ranking, teacher_visits
-from tallyloom.sources.stored_tables import HASH_SECTIONS, KeyedTable, by_hash
+from tallyloom.sources.stored_tables import KeyedTable
 from tallyloom.sources.tables import read_as
 from tallyloom.sources.text import read_lines, write_lines, write_tuples
 
@@ -65,9 +65,9 @@ def save_course_reports(spark: SparkSession, source: str, output: str) -> DataFr
     return report
 
 
-def visit_count_table(spark: SparkSession, path: str, sections: int = HASH_SECTIONS) -> KeyedTable:
+def visit_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored visits of each course and teacher, with the first and last ``landed_at``."""
-    return KeyedTable(spark, path, _VISIT_COUNTS, by_hash("course", "teacher", sections=sections))
+    return KeyedTable(spark, path, _VISIT_COUNTS, _add_up_visits)
 
 
 def merge_visits(table: KeyedTable, batch_id: str, lines: DataFrame) -> bool:
@@ -79,14 +79,12 @@ def merge_visits(table: KeyedTable, batch_id: str, lines: DataFrame) -> bool:
         F.col("landed_at").alias("first_landed"),
         F.col("landed_at").alias("last_landed"),
     )
-    return table.merge(batch_id, _add_up_visits(visits), _add_up_visits)
+    return table.merge(batch_id, _add_up_visits(visits))
 
 
-def upsert_visit_counts(
-    spark: SparkSession, source: str, table: str, batch_id: str, sections: int = HASH_SECTIONS
-) -> DataFrame:
+def upsert_visit_counts(spark: SparkSession, source: str, table: str, batch_id: str) -> DataFrame:
     """Merge one Parquet batch of the URL log into the stored counts, and return all counts."""
-    counts = visit_count_table(spark, table, sections)
+    counts = visit_count_table(spark, table)
     merge_visits(counts, batch_id, read_as(spark, source, "visit_lines"))
     return counts.read()
 

@@ -17,6 +17,7 @@ JOIN_TYPES = ("inner", "left", "right", "full")
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 48
+_USUAL_UNPACKING = 4
 # The share of rows looked at to find hot keys. It decides where rows meet, never which rows.
 _PROBE_SHARE = 0.01
 # Cells reach tasks by their hash, which evens out only if there are more cells than tasks.
@@ -80,7 +81,8 @@ def _fits(df: DataFrame, limit: int) -> bool:
     Spark's estimate rules out large inputs for free. It is the size of compressed files, though,
     so an input that looks small is then measured.
     """
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit:
+    packed_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if packed_bytes * _USUAL_UNPACKING > limit:
         return False
     row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + _ROW_OVERHEAD_BYTES
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

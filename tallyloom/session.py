@@ -22,7 +22,8 @@ def job_session(name: str) -> SparkSession:
 
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks a wide step should have: no fewer than the cluster has cores."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -24,7 +24,8 @@ def partition_file_sink(spark: SparkSession, folder: str, schema: StructType) ->
     """
     require_new(spark, folder)
     make_folder(spark, folder)
-    uri = quote(qualified(spark, folder), safe="/:@")
+    # Workers reach the folder through Arrow, which has its own name for Hadoop's S3 scheme.
+    uri = quote(qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
     arrow_schema = to_arrow_schema(schema)
 
     def store(index: int, rows: Iterator[tuple]) -> None:

@@ -13,45 +13,25 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import folders
-from tallyloom.operators.reuse import kept
 
-HASH_SECTIONS = 8
+Combine = Callable[[DataFrame], DataFrame]
 
-_WEEK_SECTIONS = 256
+# New rows are merged into a stored part unless it is over this many times their size.
+_MAX_REWRITE_RATIO = 4
 # Frames from the last few versions stay readable while the writer moves on.
 _READABLE_VERSIONS = 3
 
 
-@dataclass(frozen=True)
-class Sections:
-    """How a keyed table is divided: ``number`` depends on the key only and has few values."""
-
-    name: str
-    number: Column
-
-
-def by_hash(*keys: str, sections: int = HASH_SECTIONS) -> Sections:
-    """Divide a table by the hash that Spark shuffles by, so that a task writes few sections."""
-    return Sections(f"hash({', '.join(keys)}) % {sections}", F.pmod(F.hash(*keys), sections))
-
-
-def by_week(day: str) -> Sections:
-    """Divide a table by the week of a date. Weeks five years apart share a section."""
-    return Sections(f"week({day})", F.pmod(F.floor(F.unix_date(day) / 7), _WEEK_SECTIONS))
-
-
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a keyed table: the batches it holds, and the folder of each section."""
+    """One version of a keyed table: its batches, and the bytes of each folder, oldest first."""
 
-    layout: str
     version: int = 0
     batches: list[str] = field(default_factory=list)
-    places: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, int] = field(default_factory=dict)
 
     @property
     def file(self) -> str:
@@ -61,9 +41,9 @@ class _Commit:
 class KeyedTable:
     """A table with one row per key. It is empty until something is written.
 
-    A merge rewrites only the ``sections`` that it touches. ``remember`` limits how many of the
-    latest batch ids are kept; by default all are. A writer removes the old versions that it wrote
-    itself; :meth:`obsolete_paths` lists those of earlier runs.
+    ``combine`` makes one row of the rows of each key, in any order and grouping; by default keys
+    never repeat. ``remember`` limits how many of the latest batch ids are kept. A writer removes
+    the old versions that it wrote itself, and :meth:`obsolete_paths` lists those of earlier runs.
     """
 
     def __init__(
@@ -71,85 +51,71 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        sections: Sections | None = None,
+        combine: Combine = lambda rows: rows,
         remember: int | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        sections = sections or Sections("whole", F.lit(0))
-        self._layout, self._section = sections.name, F.zeroifnull(sections.number)
+        self._combine = combine
         self._remember = remember
         self._own_paths = folders.OwnedPaths(spark, path)
         self._own_commits: deque[_Commit] = deque(maxlen=_READABLE_VERSIONS)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of the sections in which the rows of ``near`` belong."""
-        latest = self._latest()
-        wanted = self._sections_of(near) if latest.places and near is not None else latest.places
-        return self._read(latest, wanted)
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._read(self._latest().parts)
 
-    def merge(
-        self, batch_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> bool:
+    def merge(self, batch_id: str, changes: DataFrame) -> bool:
         """Update known keys and insert new ones. Return False if the batch is already in.
 
-        ``changes`` has one row per key. ``combine`` gets the stored rows of the touched sections
-        together with the changes, and returns one row per key again.
+        ``changes`` has one row per key. A small batch does not rewrite a large table: its rows
+        wait beside the table, where reads combine them with it, until enough have gathered. So
+        each row is rewritten a logarithmic number of times, and there are as few parts to read.
         """
         latest = self._latest()
-        if latest.layout != self._layout:
-            raise ValueError(f"the table is divided by {latest.layout}, not {self._layout}")
         if batch_id in latest.batches:
             return False
-        if latest.places:
-            with kept(changes):
-                stored = self._read(latest, self._sections_of(changes))
-                written = self._write(combine(stored.unionByName(changes)))
-        else:
-            written = self._write(changes)
+        older, newer = dict(latest.parts), self._write(changes)
+        while older and next(reversed(older.values())) <= _MAX_REWRITE_RATIO * sum(newer.values()):
+            newer.update([older.popitem()])
+        if len(newer) > 1:
+            newer = self._write(self._read(newer))
         batches = deque([*latest.batches, batch_id], maxlen=self._remember)
-        self._commit(latest.version + 1, list(batches), latest.places | written)
+        self._publish(_Commit(latest.version + 1, list(batches), older | newer))
         return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(self._latest().version + 1, [], self._write(rows))
+        self._publish(_Commit(self._latest().version + 1, [], self._write(rows)))
 
     def obsolete_paths(self) -> list[str]:
         """The folders that the current version does not use. Delete them while nothing writes."""
         stored = {f"data/{name}" for name in folders.list_names(self._spark, f"{self._path}/data")}
-        unused = stored.difference(self._latest().places.values())
-        return sorted(f"{self._path}/{folder}" for folder in unused)
+        return sorted(f"{self._path}/{part}" for part in stored - self._latest().parts.keys())
 
     def _latest(self) -> _Commit:
         names = folders.list_names(self._spark, f"{self._path}/commits")
         if not names:
-            return _Commit(self._layout)
+            return _Commit()
         text = folders.read_small_file(self._spark, f"{self._path}/commits/{names[-1]}")
         return _Commit(**json.loads(text))
 
-    def _sections_of(self, rows: DataFrame) -> list[str]:
-        numbers = rows.select(self._section).distinct().collect()
-        return [f"section={number}" for (number,) in numbers]
-
-    def _read(self, commit: _Commit, sections: Iterable[str]) -> DataFrame:
-        stored = sorted(commit.places.keys() & sections)
-        paths = (f"{self._path}/{commit.places[section]}/{section}" for section in stored)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _read(self, parts: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{part}" for part in parts]
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return self._combine(rows) if len(paths) > 1 else rows
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = self._own_paths.new_name("data/rows")
-        path = f"{self._path}/{folder}"
-        rows.withColumn("section", self._section).write.partitionBy("section").parquet(path)
-        return dict.fromkeys(folders.list_names(self._spark, path), folder)
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        part = self._own_paths.new_name("data/rows")
+        rows.write.parquet(f"{self._path}/{part}")
+        return {part: folders.size_of(self._spark, f"{self._path}/{part}")}
 
-    def _commit(self, version: int, batches: list[str], places: dict[str, str]) -> None:
-        commit = _Commit(self._layout, version, batches, places)
+    def _publish(self, commit: _Commit) -> None:
         self._own_paths.publish(commit.file, json.dumps(asdict(commit)))
         self._own_commits.append(commit)
-        in_use = ({recent.file, *recent.places.values()} for recent in self._own_commits)
-        self._own_paths.remove_all_but(set().union(*in_use))
+        in_use = {name for recent in self._own_commits for name in (recent.file, *recent.parts)}
+        self._own_paths.remove_all_but(in_use)
 
 
 class AppendOnlyTable:

@@ -10,41 +10,53 @@ from pyspark.sql import functions as F
 from tallyloom.jobs.user_log import merge_user_states, user_state_table
 from tallyloom.operators.reuse import kept
 from tallyloom.plans.activity import parse_user_days
-from tallyloom.sources.stored_tables import HASH_SECTIONS, by_week
-from tallyloom.streaming.runs import BATCHES_REMEMBERED, StreamJob, result_table, start_batches
+from tallyloom.sources.stored_tables import KeyedTable
+from tallyloom.streaming.runs import BATCHES_REMEMBERED, StreamJob, count_table, start_batches
+
+# A batch with lines for more days than this is checked against all that was seen.
+_MAX_DAYS_IN_FILTER = 1000
 
 
 def keep_daily_users(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the exact number of distinct users of each day current.
 
-    The user days seen so far are stored by week, so a batch is checked only against the weeks it
-    has lines for, however long the history is.
+    The user days seen so far are stored in order of day, so a batch reads only the days it has
+    lines for, however long the history is. What it does not find there is new, and is counted.
     """
     spark = lines.sparkSession
-    counts = result_table(spark, f"{folder}/counts", "active_day date, active_users bigint")
-    seen = result_table(
-        spark, f"{folder}/seen", "user_id string, active_day date", by_week("active_day")
+    counts = count_table(spark, folder, "active_day date", "active_users")
+    seen = KeyedTable(
+        spark, f"{folder}/seen", "active_day date, user_id string", _by_day, BATCHES_REMEMBERED
     )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("active_day").agg(F.sum("active_users").alias("active_users"))
-
     def store(batch_id: str, batch: DataFrame) -> None:
-        with kept(parse_user_days(batch).select("user_id", "active_day").distinct()) as user_days:
-            unseen = user_days.join(seen.read(near=user_days), user_days.columns, "left_anti")
-            # Counts go first: if the job stops in between, the repeated batch still finds these
-            # user days unseen, and the counts ignore it.
-            counts.merge(batch_id, add_up(unseen.withColumn("active_users", F.lit(1))), add_up)
-            seen.merge(batch_id, user_days, DataFrame.distinct)
+        with kept(batch.distinct()) as arrived, kept(_unseen(arrived, seen.read())) as new:
+            # Counts go first: if the job stops in between, the repeated batch finds the same user
+            # days new, and the counts ignore it.
+            added = new.groupBy("active_day").agg(F.count("*").alias("active_users"))
+            counts.merge(batch_id, added)
+            seen.merge(batch_id, _by_day(new))
 
-    return StreamJob(start_batches(lines, store, folder, every), counts.read)
+    user_days = parse_user_days(lines).select("active_day", "user_id")
+    return StreamJob(start_batches(user_days, store, folder, every), counts.read)
 
 
-def keep_user_streaks(
-    lines: DataFrame, folder: str, every: str | None = None, sections: int = HASH_SECTIONS
-) -> StreamJob:
+def keep_user_streaks(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each user's last day, latest streak and longest streak current."""
-    table = user_state_table(lines.sparkSession, f"{folder}/users", sections, BATCHES_REMEMBERED)
-    query = start_batches(lines, partial(merge_user_states, table), folder, every)
+    table = user_state_table(lines.sparkSession, f"{folder}/users", BATCHES_REMEMBERED)
+    query = start_batches(lines.select("line"), partial(merge_user_states, table), folder, every)
     columns = ["user_id", "last_day", "latest_streak", "longest_streak"]
     return StreamJob(query, lambda: table.read().select(*columns))
+
+
+def _by_day(user_days: DataFrame) -> DataFrame:
+    return user_days.sortWithinPartitions("active_day")
+
+
+def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    if seen.isEmpty():
+        return arrived
+    days = [day for (day,) in arrived.select("active_day").distinct().take(_MAX_DAYS_IN_FILTER + 1)]
+    if len(days) <= _MAX_DAYS_IN_FILTER:
+        seen = seen.where(F.col("active_day").isin(days))
+    return arrived.join(seen, arrived.columns, "left_anti")

@@ -5,51 +5,35 @@ Each batch is counted map-side first and then added to the stored counts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.plans.visits import parse_visits, split_urls, teacher_visits
 from tallyloom.plans.words import count_words, token_rows
-from tallyloom.sources.stored_tables import HASH_SECTIONS, AppendOnlyTable, by_hash, by_week
+from tallyloom.sources.stored_tables import AppendOnlyTable
 from tallyloom.sources.tables import LOG_LINES
-from tallyloom.streaming.runs import StreamJob, result_table, start_batches
+from tallyloom.streaming.runs import StreamJob, count_table, start_batches
 
 
-def keep_word_counts(
-    lines: DataFrame, folder: str, every: str | None = None, sections: int = HASH_SECTIONS
-) -> StreamJob:
+def keep_word_counts(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the count ``n`` of every token current."""
-    table = result_table(
-        lines.sparkSession,
-        f"{folder}/counts",
-        "word string, n bigint",
-        by_hash("word", sections=sections),
-    )
+    table = count_table(lines.sparkSession, folder, "word string", "n")
 
     def store(batch_id: str, batch: DataFrame) -> None:
-        table.merge(batch_id, count_words(token_rows(batch)), _adding_up("n"))
+        table.merge(batch_id, count_words(token_rows(batch)))
 
-    return StreamJob(start_batches(lines, store, folder, every), table.read)
+    return StreamJob(start_batches(lines.select("line"), store, folder, every), table.read)
 
 
-def keep_teacher_visits(
-    lines: DataFrame, folder: str, every: str | None = None, sections: int = HASH_SECTIONS
-) -> StreamJob:
+def keep_teacher_visits(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the visits of every course and teacher current, and set malformed lines aside."""
     malformed = malformed_lines(lines.sparkSession, folder)
-    table = result_table(
-        lines.sparkSession,
-        f"{folder}/counts",
-        "course string, teacher string, visits bigint",
-        by_hash("course", "teacher", sections=sections),
-    )
+    table = count_table(lines.sparkSession, folder, "course string, teacher string", "visits")
 
     def store(batch_id: str, batch: DataFrame) -> None:
         urls, is_malformed = split_urls(batch), F.col("course").isNull()
         malformed.append(batch_id, urls.where(is_malformed).select(*batch.columns))
-        table.merge(batch_id, teacher_visits(urls.where(~is_malformed)), _adding_up("visits"))
+        table.merge(batch_id, teacher_visits(urls.where(~is_malformed)))
 
     return StreamJob(start_batches(lines, store, folder, every), table.read)
 
@@ -61,21 +45,12 @@ def malformed_lines(spark: SparkSession, folder: str) -> AppendOnlyTable:
 
 def keep_daily_visits(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each course's visits per day of ``landed_at`` current; late rows correct their day."""
-    table = result_table(
-        lines.sparkSession,
-        f"{folder}/counts",
-        "course string, landed_day date, visits bigint",
-        by_week("landed_day"),
-    )
+    table = count_table(lines.sparkSession, folder, "course string, landed_day date", "visits")
+    day = F.col("landed_at").cast("date").alias("landed_day")
+    visits = parse_visits(lines).select("course", day)
 
     def store(batch_id: str, batch: DataFrame) -> None:
-        day = F.col("landed_at").cast("date").alias("landed_day")
-        counts = parse_visits(batch).groupBy("course", day).agg(F.count("*").alias("visits"))
-        table.merge(batch_id, counts, _adding_up("visits"))
-
-    return StreamJob(start_batches(lines, store, folder, every), table.read)
-
+        counts = batch.groupBy("course", "landed_day").agg(F.count("*").alias("visits"))
+        table.merge(batch_id, counts)
 
-def _adding_up(count: str) -> Callable[[DataFrame], DataFrame]:
-    """Combine the rows that agree in all other columns by adding their ``count``."""
-    return lambda rows: rows.groupBy(*rows.drop(count).columns).agg(F.sum(count).alias(count))
+    return StreamJob(start_batches(visits, store, folder, every), table.read)

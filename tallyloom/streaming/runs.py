@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tallyloom.folders import is_file
 from tallyloom.session import task_count
-from tallyloom.sources.stored_tables import KeyedTable, Sections
+from tallyloom.sources.stored_tables import KeyedTable
 from tallyloom.sources.tables import SCHEMAS
 
 # Only the latest batch of a stream is ever repeated.
@@ -71,11 +71,14 @@ def start_batches(
     return start(writer, folder, every)
 
 
-def result_table(
-    spark: SparkSession, path: str, schema: str, sections: Sections | None = None
-) -> KeyedTable:
-    """A keyed table that one stream writes to."""
-    return KeyedTable(spark, path, schema, sections, BATCHES_REMEMBERED)
+def count_table(spark: SparkSession, folder: str, keys: str, count: str) -> KeyedTable:
+    """A job's table of the columns ``keys``, given as a schema, and a ``count`` that adds up."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop(count).columns).agg(F.sum(count).alias(count))
+
+    schema = f"{keys}, {count} bigint"
+    return KeyedTable(spark, f"{folder}/counts", schema, add_up, BATCHES_REMEMBERED)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

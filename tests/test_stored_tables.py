@@ -8,76 +8,65 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.sources.local_lists import from_rows
-from tallyloom.sources.stored_tables import AppendOnlyTable, KeyedTable, Sections, by_hash
+from tallyloom.sources.stored_tables import AppendOnlyTable, KeyedTable
 from tests.support import rows_of, stop_at_commit
 
-SCHEMA = "key int, n bigint"
+SCHEMA = "key bigint, n bigint"
 
 
 def add_up(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def parts_of(table: KeyedTable) -> set[str]:
+    return {file.rpartition("/")[0] for file in table.read().inputFiles()}
+
+
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Opens the same table anew, as a restarted job would."""
-    thirds = Sections("thirds", F.col("key") % 3)
-    return lambda **options: KeyedTable(spark, str(tmp_path), SCHEMA, thirds, **options)
+    return lambda **options: KeyedTable(spark, str(tmp_path), SCHEMA, add_up, **options)
 
 
 @pytest.fixture
 def batch(spark):
-    return lambda *keys: from_rows(spark, [(key, 1) for key in keys], SCHEMA)
+    return lambda *keys: from_rows(spark, [(key, 1) for key in keys], SCHEMA).coalesce(1)
 
 
 def test_merges_update_insert_and_ignore_repeats(open_table, batch):
     assert open_table().read().collect() == []
-    assert open_table().merge("a", batch(1, 2), add_up)
-    assert open_table().merge("empty", batch(), add_up)
-    assert open_table().merge("b", batch(2, 3), add_up)
-    assert not open_table().merge("a", batch(1, 2), add_up)
-    assert rows_of(open_table().read()) == Counter([(1, 1), (2, 2), (3, 1)])
-
-
-def test_a_null_key_is_merged_like_any_other(open_table, batch):
-    open_table().merge("a", batch(None, 1), add_up)
-    open_table().merge("b", batch(None), add_up)
-    assert rows_of(open_table().read()) == Counter([(None, 2), (1, 1)])
+    assert open_table().merge("a", batch(1, None))
+    assert open_table().merge("empty", batch())
+    assert open_table().merge("b", batch(None, 3))
+    assert not open_table().merge("a", batch(1, None))
+    assert rows_of(open_table().read()) == Counter([(1, 1), (None, 2), (3, 1)])
+    assert len(parts_of(open_table())) == 1
 
 
-def test_a_merge_rewrites_only_the_sections_it_touches(open_table, batch):
+def test_small_batches_leave_a_large_table_alone_until_they_add_up(open_table, batch):
     table = open_table()
-    table.merge("a", batch(0, 1, 2), add_up)
-    before = set(table.read().inputFiles())
-    table.merge("b", batch(4), add_up)
-    assert len(before & set(table.read().inputFiles())) == 2
-    assert rows_of(table.read(near=batch(7))) == Counter([(1, 1), (4, 1)])
+    table.merge("large", batch(*range(20_000)))
+    large = parts_of(table)
+    for number in range(3):
+        table.merge(f"small {number}", batch(7, -1))
+    assert large < parts_of(table)
+    assert len(parts_of(table)) == 2
+    assert rows_of(table.read().where("n > 1")) == Counter([(7, 4), (-1, 3)])
+
+    table.merge("another large", batch(*range(20_000, 30_000)))
+    assert len(parts_of(table)) == 1
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (30_001, 30_006)
 
 
 def test_a_stop_before_the_commit_leaves_the_table_as_it_was(open_table, batch):
-    open_table().merge("a", batch(1), add_up)
+    open_table().merge("a", batch(1))
     with stop_at_commit(1), pytest.raises(OSError, match="stopped"):
-        open_table().merge("b", batch(1, 2), add_up)
+        open_table().merge("b", batch(1, 2))
     assert open_table().read().collect() == [(1, 1)]
-    assert open_table().merge("b", batch(1, 2), add_up)
+    assert open_table().merge("b", batch(1, 2))
     assert rows_of(open_table().read()) == Counter([(1, 2), (2, 1)])
 
 
-def test_a_merge_with_other_sections_is_refused(spark, open_table, batch, tmp_path):
-    open_table().merge("a", batch(1), add_up)
-    with pytest.raises(ValueError, match="divided by thirds"):
-        KeyedTable(spark, str(tmp_path), SCHEMA, by_hash("key")).merge("b", batch(1), add_up)
-
-
-def test_appends_keep_repeated_rows_but_not_repeated_batches(spark, batch, tmp_path):
-    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
-    with stop_at_commit(1), pytest.raises(OSError, match="stopped"):
-        table.append("a", batch(1))
-    assert table.read().collect() == []
-    assert [table.append(name, batch(1)) for name in ("a", "b/c", "a")] == [True, True, False]
-    assert table.read().collect() == [(1, 1), (1, 1)]
-
-
 def test_replacing_leaves_only_the_new_rows(open_table, batch):
     open_table().replace(batch(0, 1))
     open_table().replace(batch(2))
@@ -85,14 +74,22 @@ def test_replacing_leaves_only_the_new_rows(open_table, batch):
 
 
 def test_a_long_run_removes_its_own_old_versions_only(open_table, batch, tmp_path):
-    open_table().merge("earlier run", batch(0, 1), add_up)
+    open_table().merge("earlier run", batch(0, 1))
     (earlier,) = (tmp_path / "data").iterdir()
     table = open_table(remember=1)
-    table.merge("other section", batch(2), add_up)
     for number in range(6):
-        table.merge(str(number), batch(0, 1), add_up)
-    assert not table.merge("5", batch(0, 1), add_up)
-    assert rows_of(table.read()) == Counter([(0, 7), (1, 7), (2, 1)])
+        table.merge(str(number), batch(0, 1))
+    assert not table.merge("5", batch(0, 1))
+    assert rows_of(table.read()) == Counter([(0, 7), (1, 7)])
     assert str(earlier) in table.obsolete_paths()
     assert len(list((tmp_path / "commits").glob("[0-9]*"))) == 4
-    assert len(list((tmp_path / "data").iterdir())) == 5
+    assert len(list((tmp_path / "data").iterdir())) == 4
+
+
+def test_appends_keep_repeated_rows_but_not_repeated_batches(spark, batch, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
+    with stop_at_commit(1), pytest.raises(OSError, match="stopped"):
+        table.append("a", batch(1))
+    assert table.read().collect() == []
+    assert [table.append(name, batch(1)) for name in ("a", "b/c", "a")] == [True, True, False]
+    assert table.read().collect() == [(1, 1), (1, 1)]
