@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from tallyloom.operators.keys import HOT_KEY_ROWS, MAX_HOT_KEYS, null_safe_join
 from tallyloom.session import task_count
@@ -20,7 +19,7 @@ _ROW_OVERHEAD_BYTES = 48
 _USUAL_UNPACKING = 4
 # The share of rows looked at to find hot keys. It decides where rows meet, never which rows.
 _PROBE_SHARE = 0.01
-# Cells reach tasks by their hash, which evens out only if there are more cells than tasks.
+# The cells of different keys overlap by chance, which evens out if they are small.
 _CELLS_PER_TASK = 4
 
 
@@ -42,16 +41,16 @@ def join_on_key(
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, got {how!r}")
     if how in ("inner", "left") and _fits(right, broadcast_bytes):
-        return null_safe_join(left, F.broadcast(right), keys, how)
+        return null_safe_join(_spread_if_small(left), F.broadcast(right), keys, how)
     if how in ("inner", "right") and _fits(left, broadcast_bytes):
-        return null_safe_join(F.broadcast(left), right, keys, how)
+        return null_safe_join(F.broadcast(left), _spread_if_small(right), keys, how)
 
     hot_keys = _hot_keys(left, right, keys, hot_rows)
     if hot_keys.num_rows == 0:
         return null_safe_join(left.hint("merge"), right, keys, how)
-    spark = left.sparkSession
-    grids = spark.createDataFrame(_grids(hot_keys, hot_rows, task_count(spark)))
-    return _join_in_cells(left, right, keys, how, grids)
+    tasks = task_count(left.sparkSession)
+    grids = left.sparkSession.createDataFrame(_grids(hot_keys, hot_rows, tasks))
+    return _join_in_cells(left, right, keys, how, grids, tasks)
 
 
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -81,13 +80,24 @@ def _fits(df: DataFrame, limit: int) -> bool:
     Spark's estimate rules out large inputs for free. It is the size of compressed files, though,
     so an input that looks small is then measured.
     """
-    packed_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if packed_bytes * _USUAL_UNPACKING > limit:
+    if _packed_bytes(df) * _USUAL_UNPACKING > limit:
         return False
     row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + _ROW_OVERHEAD_BYTES
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _spread_if_small(df: DataFrame) -> DataFrame:
+    """Use all cores for an input that Spark would read in a task or two; its join may be large."""
+    if _packed_bytes(df) * _USUAL_UNPACKING > BROADCAST_BYTES:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
+def _packed_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``, which PySpark does not expose."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int) -> pa.Table:
     """The keys that make over ``hot_rows`` rows, with their ``_left`` and ``_right`` row counts.
 
@@ -131,37 +141,45 @@ def _grids(hot_keys: pa.Table, hot_rows: int, tasks: int) -> pa.Table:
 
 
 def _join_in_cells(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame, tasks: int
 ) -> DataFrame:
     """Join on key and cell. Any left row and any right row of a key meet in exactly one cell."""
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one part of its own side, and copy it to every part of the other."""
+        part = {own: F.pmod(F.col("_salt"), F.col(own)), other: F.col("_copy")}
+        cell = part["_left"] * F.col("_right") + part["_right"]
+        # Known to be non-null, the task is a plain join key and its partitioning is kept.
+        task = F.zeroifnull(F.pmod(F.hash(*keys).cast("bigint") + cell, tasks).cast("int"))
+        return (
+            null_safe_join(_spread_if_small(df), F.broadcast(grids), keys, "left")
+            .fillna(1, ["_left", "_right"])
+            .withColumn("_salt", _repeatable_salt(df))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(
+                *df.columns,
+                cell.alias("_cell"),
+                task.alias("_task"),
+                (F.col(other) > 1).alias(f"{own}_copied"),
+            )
+            .repartitionById(tasks, "_task")
+        )
+
     joined = null_safe_join(
-        _deal_into_cells(left, keys, grids, own="_left", other="_right").hint("merge"),
-        _deal_into_cells(right, keys, grids, own="_right", other="_left"),
-        [*keys, "_left_part", "_right_part"],
+        dealt(left, "_left", "_right").hint("merge"),
+        dealt(right, "_right", "_left"),
+        [*keys, "_cell", "_task"],
         how,
     )
     # Rows are copied only if their key was seen on the other side. A copy that met no partner
     # therefore has its partners in other cells, and is not an unmatched row.
     matched = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
     return joined.where(matched | ~F.coalesce("_left_copied", "_right_copied")).drop(
-        "_left_part", "_right_part", "_left_copied", "_right_copied"
-    )
-
-
-def _deal_into_cells(
-    df: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str
-) -> DataFrame:
-    """Put each row in one part of its own side, and copy it to every part of the other side."""
-    own_parts, other_parts = (F.coalesce(side, F.lit(1)) for side in (own, other))
-    return null_safe_join(df, F.broadcast(grids), keys, "left").select(
-        *df.columns,
-        F.pmod(_repeatable_salt(df), own_parts).alias(f"{own}_part"),
-        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
-        (other_parts > 1).alias(f"{own}_copied"),
+        "_cell", "_task", "_left_copied", "_right_copied"
     )
 
 
 def _repeatable_salt(df: DataFrame) -> Column:
     """A number that scatters rows, even identical ones, and is the same when a task is retried."""
-    plain = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
-    return F.hash(*plain, F.spark_partition_id())
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind]
+    return F.hash(*hashable).cast("bigint") + F.spark_partition_id()

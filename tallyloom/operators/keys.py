@@ -22,7 +22,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         raise ValueError(f"both sides have the columns {clash}; rename them on one side")
 
     twins = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    # Plain equality, where it means the same, lets Spark use a partitioning that a side has.
+    same_key = [
+        F.equal_null(key, twin) if left.schema[key].nullable else F.col(key) == F.col(twin)
+        for key, twin in twins.items()
+    ]
     joined = left.join(right.withColumnsRenamed(twins), same_key, how)
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})

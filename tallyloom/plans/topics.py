@@ -22,7 +22,8 @@ from tallyloom.operators.reuse import checkpoint
 from tallyloom.sources.local_lists import from_rows
 
 _LABEL_WORDS = 5
-_MIX_STEPS = 25
+_MAX_MIX_STEPS = 25
+_MIX_TOLERANCE = 0.001
 # Keeps every slot possible in every topic.
 _PSEUDO_COUNT = 0.01
 
@@ -144,8 +145,10 @@ def _vectors(file_slots: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarra
 def _mix(chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The mix of topics that best explains a file, given each topic's chances of its slots."""
     mix = np.full(len(chances), 1 / len(chances))
-    for _ in range(_MIX_STEPS if counts.size else 0):
-        mix *= chances @ (counts / (mix @ chances)) / counts.sum()
+    for _ in range(_MAX_MIX_STEPS if counts.size else 0):
+        before, mix = mix, mix * (chances @ (counts / (mix @ chances))) / counts.sum()
+        if (mix - before).max() < _MIX_TOLERANCE:
+            break
     return mix
 
 

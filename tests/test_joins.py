@@ -69,6 +69,17 @@ def test_a_key_of_identical_rows_is_joined_by_many_tasks(spark, how):
     assert largest_partition_share(joined, where=F.col("key") == -1) < 0.5
 
 
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_small_inputs_with_a_large_result_use_many_tasks(spark, how):
+    left = from_rows(spark, [(None, 1)] * 3000, "key string, x int").coalesce(1)
+    right = from_rows(spark, [(None, 2)] * 1000, "key string, y int").coalesce(1)
+    joined = join_on_key(left, right, ["key"], how)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000_000
+    assert max(sizes) <= 1_000_000
+    assert "ENSURE_REQUIREMENTS" not in plan_of(joined)
+
+
 def test_a_side_is_broadcast_by_its_measured_size(spark, tmp_path):
     # A hundred thousand equal rows take a few kilobytes as Parquet and megabytes in memory.
     spark.range(100_000).select(F.lit(1).alias("key")).coalesce(1).write.parquet(f"{tmp_path}/t")
