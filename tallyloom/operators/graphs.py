@@ -6,32 +6,39 @@ executor repeats at most one iteration.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyloom.folders import OwnedPaths, checkpoint_root
+from tallyloom.operators.custom import map_partitions
 from tallyloom.operators.keys import HOT_KEY_ROWS, with_key_aggregate
 from tallyloom.operators.reuse import checkpoint, kept
 from tallyloom.session import task_count, tasks_for
 
+LINKS_AT_ONCE = 500_000
 TILE_SIDE = 64
 
 
-def component_roots(links: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def component_roots(
+    links: DataFrame, hot_rows: int = HOT_KEY_ROWS, links_at_once: int = LINKS_AT_ONCE
+) -> DataFrame:
     """Map the nodes of undirected ``links`` to the smallest node they are connected to.
 
-    The result is (node, root) and leaves out the roots themselves. It alternates the large-star
-    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    so even a long chain takes only about a logarithmic number of iterations.
+    The result is (node, root) and leaves out the roots themselves. Each task first connects what
+    it can among its own links, ``links_at_once`` at a time. Then the large-star and small-star
+    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), alternate, so
+    even a long chain takes only about a logarithmic number of iterations.
     """
     spark = links.sparkSession
-    one, other = links.columns
     root_folder = checkpoint_root(spark)
     saved = OwnedPaths(spark, root_folder)
-    # Each link points from its larger node to its smaller one.
-    pending = links.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    )
+    schema = links.toDF("node", "root").schema.toDDL()
+    # From here on, each link points from its larger node to its smaller one.
+    pending = map_partitions(links, partial(_local_stars, at_once=links_at_once), schema)
     while True:
         # A written table has true size statistics; those of a checkpoint multiply with each join.
         name = saved.new_name("components")
@@ -140,6 +147,25 @@ def shared_members(
     )
 
 
+def _local_stars(links: Iterator[tuple], at_once: int) -> Iterator[tuple]:
+    """Replace each lot of links by links to the smallest nodes, found by union-find."""
+    parents = {}
+
+    def root_of(node):
+        while node in parents:
+            grandparent = parents.get(parents[node], parents[node])
+            parents[node], node = grandparent, grandparent
+        return node
+
+    while lot := list(islice(links, at_once)):
+        for link in lot:
+            smaller, larger = sorted(map(root_of, link))
+            if smaller != larger:
+                parents[larger] = smaller
+        yield from ((node, root_of(node)) for node in parents)
+        parents.clear()
+
+
 def _large_star(links: DataFrame, hot_rows: int) -> DataFrame:
     """Link the larger neighbours of every node to the smallest node next to or equal to it."""
     both_ways = links.unionByName(links.toDF("root", "node"))

@@ -109,14 +109,14 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows:
         # A key that was seen once is most likely rare, not one of a hundred rows.
         return F.greatest((F.count_if(is_on_side) - 1) / _PROBE_SHARE, F.lit(1.0))
 
-    is_left, work = F.col("is_left"), F.col("_left") * F.col("_right")
+    is_left, made = F.col("is_left"), F.col("_left") * F.col("_right")
     return (
         side_by_side(left.select(*keys), right.select(*keys))
         .sample(_PROBE_SHARE, seed=0)
         .groupBy(*keys)
         .agg(rows(is_left).alias("_left"), rows(~is_left).alias("_right"))
-        .where(work > max(hot_rows, 1))
-        .orderBy(work.desc())
+        .where(made > hot_rows)
+        .orderBy(made.desc())
         .limit(MAX_HOT_KEYS)
         .toArrow()
     )
@@ -125,12 +125,13 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows:
 def _grids(hot_keys: pa.Table, hot_rows: int, tasks: int) -> pa.Table:
     """Replace the row counts of hot keys by the number of parts to cut each side into.
 
-    The hot keys together get a few cells per task, and each grid has the shape that copies the
-    fewest rows. A side is cut only if the key was seen there.
+    A key gets cells by its share of the rows that hot keys read or make, and its grid has the
+    shape that copies the fewest rows. A side is cut only if the key was seen there.
     """
     left_rows, right_rows = hot_keys["_left"].to_numpy(), hot_keys["_right"].to_numpy()
-    work = left_rows * right_rows
-    cells = np.ceil(work / max(hot_rows, work.sum() / (tasks * _CELLS_PER_TASK)))
+    read, made = left_rows + right_rows, left_rows * right_rows
+    share = np.maximum(read / read.sum(), made / made.sum())
+    cells = np.ceil(np.minimum(share * tasks * _CELLS_PER_TASK, made / hot_rows))
     left_parts = np.ceil(np.sqrt(cells * left_rows / right_rows)).clip(max=cells)
     right_parts = np.ceil(cells / left_parts)
     return (
@@ -144,13 +145,15 @@ def _join_in_cells(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame, tasks: int
 ) -> DataFrame:
     """Join on key and cell. Any left row and any right row of a key meet in exactly one cell."""
+    # The grids have the keys in the type that both sides fit in, so equal keys hash alike.
+    first_task = F.hash(*(F.col(key).cast(grids.schema[key].dataType) for key in keys))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one part of its own side, and copy it to every part of the other."""
         part = {own: F.pmod(F.col("_salt"), F.col(own)), other: F.col("_copy")}
         cell = part["_left"] * F.col("_right") + part["_right"]
         # Known to be non-null, the task is a plain join key and its partitioning is kept.
-        task = F.zeroifnull(F.pmod(F.hash(*keys).cast("bigint") + cell, tasks).cast("int"))
+        task = F.zeroifnull(F.pmod(first_task.cast("bigint") + cell, tasks).cast("int"))
         return (
             null_safe_join(_spread_if_small(df), F.broadcast(grids), keys, "left")
             .fillna(1, ["_left", "_right"])

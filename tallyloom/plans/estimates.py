@@ -1,4 +1,4 @@
-"""Estimated distinct counts of words and users, from mergeable sketches."""
+"""Estimated counts of words, users and visits, from mergeable sketches."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
-from tallyloom.operators.sketches import distinct_in_sketches, distinct_sketch
+from tallyloom.operators.sketches import distinct_in_sketches, distinct_sketch, frequent_values
 
 
 def vocabulary_sizes(lines: DataFrame) -> DataFrame:
@@ -37,3 +37,14 @@ def monthly_users(daily_sketches: DataFrame) -> DataFrame:
         F.size(F.collect_set("active_day")).alias("n_days"),
         distinct_in_sketches("sketch").alias("active_users"),
     )
+
+
+def busiest_teachers(visits: DataFrame, min_share: float) -> DataFrame:
+    """The course and teacher pairs with ``min_share`` of all visits, and their estimated visits."""
+    # Neither name can hold a slash, since slashes separate them in the log.
+    pairs = frequent_values(visits, F.concat_ws("/", "course", "teacher"), min_share)
+    return pairs.select(
+        F.substring_index("value", "/", 1).alias("course"),
+        F.substring_index("value", "/", -1).alias("teacher"),
+        F.col("n").alias("visits"),
+    )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.folders import work_folder
 from tallyloom.jobs.visit_log import save_course_reports
 from tallyloom.operators.custom import map_rows
-from tallyloom.operators.sketches import frequent_keys
 from tallyloom.plans import course_links, visits
+from tallyloom.plans.estimates import busiest_teachers
 from tallyloom.sources.tables import read_table, table_path
 
 URL_FIELDS_CTE = """
@@ -188,9 +188,8 @@ SELECT course, group_course, n_courses, n_teachers FROM grouped JOIN sizes USING
 
 
 def approx_busiest_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The course and teacher pairs with 0.5% of all visits or more, without counting the rest."""
-    busiest = frequent_keys(_visits(spark, tables_dir), ["course", "teacher"], min_share=0.005)
-    return busiest.withColumnRenamed("n", "visits")
+    """The course and teacher pairs with 0.5% of all visits or more, from one small summary."""
+    return busiest_teachers(_visits(spark, tables_dir), min_share=0.005)
 
 
 def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.operators import sketches
 from tallyloom.queries import numbers, users, visits, words
-from tests.support import assert_matches_sql, run_sql
+from tests.support import run_sql
 
 
 def exact(sql: str, tables: str) -> list[tuple]:
@@ -73,15 +74,25 @@ def test_a_sketch_stays_small(spark):
     assert len(sketch) < 17_000
 
 
-def test_busiest_teachers_are_those_of_the_exact_count(spark, tables):
-    sql = f"""
-        WITH {visits.VISITS_CTE}
-        SELECT * FROM counts WHERE visits * 200 >= (SELECT count(*) FROM visit_rows)"""
-    assert_matches_sql(visits.approx_busiest_teachers(spark, tables), sql, tables)
+def check_frequent(estimates: dict, counts: dict, min_share: float) -> None:
+    enough = min_share * sum(counts.values())
+    assert {value for value, n in counts.items() if n >= enough} <= set(estimates)
+    for value, estimate in estimates.items():
+        assert enough <= estimate
+        assert counts[value] <= estimate <= counts[value] + enough / 10
 
 
-def test_a_frequent_key_is_found_wherever_its_rows_lie(spark):
-    number = F.col("id")
-    key = F.when(number < 500, -1).when(number % 100 == 7, None).when(number > 99_500, -2)
-    rows = spark.range(0, 100_000, 1, 40).select(key.otherwise(number).alias("key"))
-    assert set(sketches.frequent_keys(rows, ["key"], 0.005).collect()) == {(-1, 500), (None, 995)}
+def test_busiest_teachers_are_those_of_the_exact_count(spark, tables):
+    counts = exact(f"WITH {visits.VISITS_CTE} SELECT * FROM counts", tables)
+    result = visits.approx_busiest_teachers(spark, tables)
+    assert result.schema.simpleString() == "struct<course:string,teacher:string,visits:bigint>"
+    estimates = {row[:2]: row.visits for row in result.collect()}
+    check_frequent(estimates, {row[:2]: row[2] for row in counts}, 0.005)
+
+
+def test_a_frequent_value_is_found_wherever_its_rows_lie(spark):
+    values = [-1] * 1000 + [None if n % 100 == 7 else n for n in range(198_200)] + [-2] * 800
+    rows = spark.createDataFrame(pa.table({"value": values}))
+    estimates = dict(sketches.frequent_values(rows, "value", 0.005).collect())
+    assert set(estimates) == {-1, None}
+    check_frequent(estimates, Counter(values), 0.005)

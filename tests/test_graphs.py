@@ -33,9 +33,11 @@ def smallest_reachable(links: list[tuple]) -> dict:
 
 
 @pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
-def test_component_roots(spark, links):
+@pytest.mark.parametrize("links_at_once", [1, 1000])
+def test_component_roots(spark, links, links_at_once):
     expected = Counter(pair for pair in smallest_reachable(links).items() if pair[0] != pair[1])
-    assert rows_of(component_roots(from_rows(spark, links, "a int, b int"), hot_rows=5)) == expected
+    df = from_rows(spark, links, "a int, b int")
+    assert rows_of(component_roots(df, hot_rows=5, links_at_once=links_at_once)) == expected
 
 
 @pytest.mark.parametrize("hot_rows", [2, 1000])

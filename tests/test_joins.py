@@ -96,6 +96,12 @@ def test_a_frame_joins_itself_on_two_keys(spark):
     assert sorted(joined.select("x", "y").collect()) == [(5, 5), (5, 6), (6, 5), (6, 6), (7, 7)]
 
 
+def test_keys_of_different_width_meet_in_their_cells(spark):
+    narrow = spark.range(5000).select(F.greatest("id", F.lit(4000)).cast("int").alias("key"))
+    joined = join_on_key(narrow, spark.range(5000).toDF("key"), ["key"], **STRATEGIES["cells"])
+    assert rows_of(joined) == rows_of(narrow)
+
+
 def test_unclear_joins_are_refused(spark):
     rows = from_rows(spark, [(1, 2)], "key int, x int")
     with pytest.raises(ValueError, match="both sides"):
