@@ -22,13 +22,10 @@ from tallyloom.operators.folds import (
 )
 from tallyloom.sources.local_lists import from_list, from_rows
 from tests.support import plan_of
+from tests.test_examples import SEEDED_PAIRS
 
 PAIRS = "slice_no int, key string, amount int"
-SLICED_PAIRS = [
-    *[(0, "a", 1), (0, "b", 2), (0, "c", 2)],
-    *[(1, "d", 3), (1, "a", 3), (1, "b", 1)],
-    *[(2, "c", 11), (2, "d", 2), (2, "d", 1)],
-]
+SLICED_PAIRS = [(place // 3, *pair) for place, pair in enumerate(SEEDED_PAIRS)]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +61,8 @@ def test_the_seed_enters_once_per_slice_that_holds_the_key(spark, partitions):
     pairs = from_rows(spark, SLICED_PAIRS, PAIRS).repartition(partitions)
     folds = {"total": Fold("amount", 10), "peaks": Fold("amount", 10, LARGEST)}
     result = aggregate_by_key(pairs, ["key"], folds, 3)
-    assert sorted(result.collect()) == [("a", 24, 20), ("b", 23, 20), ("c", 33, 21), ("d", 26, 20)]
+    expected = [("hadoop", 23, 20), ("hive", 26, 20), ("scala", 33, 21), ("spark", 24, 20)]
+    assert sorted(result.collect()) == expected
 
 
 @pytest.mark.parametrize("slices", [3, 30])

@@ -21,16 +21,16 @@ def sorted_values(rows: list[tuple], key: str | None) -> list:
 
 
 def test_an_input_given_twice_is_read_once_and_not_multiplied(spark):
-    one = from_rows(spark, [("a", 2), ("b", 3), ("c", 3), ("c", 2)], PAIRS)
-    two = from_rows(spark, [("a", 1), ("d", 3), ("c", 4)], PAIRS)
+    one = from_rows(spark, [("spark", 2), ("hadoop", 3), ("scala", 2), ("scala", 3)], PAIRS)
+    two = from_rows(spark, [("spark", 1), ("hive", 3), ("scala", 4)], PAIRS)
     result = cogroup({"w": one, "x": two, "y": one, "z": two}, ["key"], "value")
     assert plan_of(result).count("LocalTableScan") == 2
     assert rows_of(result) == bag(
         [
-            ("a", [2], [1], [2], [1]),
-            ("b", [3], [], [3], []),
-            ("c", [2, 3], [4], [2, 3], [4]),
-            ("d", [], [3], [], [3]),
+            ("spark", [2], [1], [2], [1]),
+            ("hadoop", [3], [], [3], []),
+            ("scala", [2, 3], [4], [2, 3], [4]),
+            ("hive", [], [3], [], [3]),
         ]
     )
 
