@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyloom.operators.keys import HOT_KEY_ROWS, MAX_HOT_KEYS, null_safe_join
 from tallyloom.session import task_count
@@ -15,8 +16,11 @@ from tallyloom.session import task_count
 JOIN_TYPES = ("inner", "left", "right", "full")
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-_ROW_OVERHEAD_BYTES = 48
+_ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
 _USUAL_UNPACKING = 4
+# Spark does not split a file below this size.
+_ONE_TASK_BYTES = 4 * 1024 * 1024
 # The share of rows looked at to find hot keys. It decides where rows meet, never which rows.
 _PROBE_SHARE = 0.01
 # The cells of different keys overlap by chance, which evens out if they are small.
@@ -82,13 +86,18 @@ def _fits(df: DataFrame, limit: int) -> bool:
     """
     if _packed_bytes(df) * _USUAL_UNPACKING > limit:
         return False
-    row_bytes = F.octet_length(F.struct(*df.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    varying = (
+        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    row_bytes = sum(varying, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _spread_if_small(df: DataFrame) -> DataFrame:
-    """Use all cores for an input that Spark would read in a task or two; its join may be large."""
-    if _packed_bytes(df) * _USUAL_UNPACKING > BROADCAST_BYTES:
+    """Use all cores for an input that Spark would read in one task; its join may be large."""
+    if _packed_bytes(df) > _ONE_TASK_BYTES:
         return df
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
@@ -146,24 +155,26 @@ def _join_in_cells(
 ) -> DataFrame:
     """Join on key and cell. Any left row and any right row of a key meet in exactly one cell."""
     # The grids have the keys in the type that both sides fit in, so equal keys hash alike.
-    first_task = F.hash(*(F.col(key).cast(grids.schema[key].dataType) for key in keys))
+    first_task = F.hash(*(F.col(key).cast(grids.schema[key].dataType) for key in keys)) % tasks
+    # Cell and task are marked as non-null, so that the join keeps the partitioning by task.
+    cell = F.zeroifnull(F.col("_left_part") * F.col("_right") + F.col("_right_part"))
+    task = F.zeroifnull(F.pmod(first_task + cell, tasks).cast("int"))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one part of its own side, and copy it to every part of the other."""
-        part = {own: F.pmod(F.col("_salt"), F.col(own)), other: F.col("_copy")}
-        cell = part["_left"] * F.col("_right") + part["_right"]
-        # Known to be non-null, the task is a plain join key and its partitioning is kept.
-        task = F.zeroifnull(F.pmod(first_task.cast("bigint") + cell, tasks).cast("int"))
+        last_copy = F.zeroifnull(F.col(other) - 1)
         return (
             null_safe_join(_spread_if_small(df), F.broadcast(grids), keys, "left")
-            .fillna(1, ["_left", "_right"])
-            .withColumn("_salt", _repeatable_salt(df))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(
+                "*",
+                F.pmod(_repeatable_salt(df), own).alias(f"{own}_part"),
+                F.explode(F.sequence(F.lit(0), last_copy)).alias(f"{other}_part"),
+            )
             .select(
                 *df.columns,
                 cell.alias("_cell"),
                 task.alias("_task"),
-                (F.col(other) > 1).alias(f"{own}_copied"),
+                (last_copy > 0).alias(f"{own}_copied"),
             )
             .repartitionById(tasks, "_task")
         )

@@ -16,6 +16,8 @@ def job_session(name: str) -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the Python call site of every column makes plans slow to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
