@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import folders
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 # New rows are merged into a stored part unless it is over this many times their size.
 _MAX_REWRITE_RATIO = 4
@@ -42,8 +42,9 @@ class KeyedTable:
     """A table with one row per key. It is empty until something is written.
 
     ``combine`` makes one row of the rows of each key, in any order and grouping; by default keys
-    never repeat. ``remember`` limits how many of the latest batch ids are kept. A writer removes
-    the old versions that it wrote itself, and :meth:`obsolete_paths` lists those of earlier runs.
+    never repeat. ``remember`` limits how many of the latest batch ids are kept. ``arrange`` lays
+    rows out before they are written. A writer removes the old versions that it wrote itself, and
+    :meth:`obsolete_paths` lists those of earlier runs.
     """
 
     def __init__(
@@ -51,14 +52,16 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Combine = lambda rows: rows,
+        combine: Transform = lambda rows: rows,
         remember: int | None = None,
+        arrange: Transform = lambda rows: rows,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._combine = combine
         self._remember = remember
+        self._arrange = arrange
         self._own_paths = folders.OwnedPaths(spark, path)
         self._own_commits: deque[_Commit] = deque(maxlen=_READABLE_VERSIONS)
 
@@ -108,7 +111,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         part = self._own_paths.new_name("data/rows")
-        rows.write.parquet(f"{self._path}/{part}")
+        self._arrange(rows).write.parquet(f"{self._path}/{part}")
         return {part: folders.size_of(self._spark, f"{self._path}/{part}")}
 
     def _publish(self, commit: _Commit) -> None:

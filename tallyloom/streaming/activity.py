@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.jobs.user_log import merge_user_states, user_state_table
-from tallyloom.operators.reuse import kept
 from tallyloom.plans.activity import parse_user_days
 from tallyloom.sources.stored_tables import KeyedTable
 from tallyloom.streaming.runs import BATCHES_REMEMBERED, StreamJob, count_table, start_batches
 
+_SEEN = "active_day date, user_id string, first_batch string"
 # A batch with lines for more days than this is checked against all that was seen.
 _MAX_DAYS_IN_FILTER = 1000
 
@@ -25,17 +25,14 @@ def keep_daily_users(lines: DataFrame, folder: str, every: str | None = None) ->
     """
     spark = lines.sparkSession
     counts = count_table(spark, folder, "active_day date", "active_users")
-    seen = KeyedTable(
-        spark, f"{folder}/seen", "active_day date, user_id string", _by_day, BATCHES_REMEMBERED
-    )
+    seen = KeyedTable(spark, f"{folder}/seen", _SEEN, remember=BATCHES_REMEMBERED, arrange=_by_day)
 
     def store(batch_id: str, batch: DataFrame) -> None:
-        with kept(batch.distinct()) as arrived, kept(_unseen(arrived, seen.read())) as new:
-            # Counts go first: if the job stops in between, the repeated batch finds the same user
-            # days new, and the counts ignore it.
-            added = new.groupBy("active_day").agg(F.count("*").alias("active_users"))
-            counts.merge(batch_id, added)
-            seen.merge(batch_id, _by_day(new))
+        unseen = _unseen(batch, seen.read()).withColumn("first_batch", F.lit(batch_id))
+        seen.merge(batch_id, unseen)
+        # Counted from what was stored, so a stop between the two tables loses nothing.
+        new = seen.read().where(F.col("first_batch") == batch_id)
+        counts.merge(batch_id, new.groupBy("active_day").agg(F.count("*").alias("active_users")))
 
     user_days = parse_user_days(lines).select("active_day", "user_id")
     return StreamJob(start_batches(user_days, store, folder, every), counts.read)
@@ -50,13 +47,16 @@ def keep_user_streaks(lines: DataFrame, folder: str, every: str | None = None) -
 
 
 def _by_day(user_days: DataFrame) -> DataFrame:
-    return user_days.sortWithinPartitions("active_day")
+    """Cluster rows by day in files of a good size. Rebalancing splits a day that is too large."""
+    return user_days.hint("rebalance", "active_day").sortWithinPartitions("active_day")
 
 
 def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     if seen.isEmpty():
-        return arrived
-    days = [day for (day,) in arrived.select("active_day").distinct().take(_MAX_DAYS_IN_FILTER + 1)]
-    if len(days) <= _MAX_DAYS_IN_FILTER:
+        return arrived.distinct()
+    # Days travel as numbers, because Python dates before 1583 do not survive as literals.
+    numbers = arrived.select(F.unix_date("active_day")).distinct().take(_MAX_DAYS_IN_FILTER + 1)
+    if len(numbers) <= _MAX_DAYS_IN_FILTER:
+        days = [F.date_from_unix_date(F.lit(number)) for (number,) in numbers]
         seen = seen.where(F.col("active_day").isin(days))
-    return arrived.join(seen, arrived.columns, "left_anti")
+    return arrived.distinct().join(seen, arrived.columns, "left_anti")

@@ -23,6 +23,7 @@ from tallyloom.streaming.rows import keep_long_lines, keep_looked_up
 from tallyloom.streaming.runs import arriving_lines, arriving_rows
 from tests.support import assert_matches_sql, log_rows, run_sql, stop_at_commit, write_table
 
+MANY_DAYS = [f"{year}-01-01" for year in range(1000, 2200)]
 JOBS = [
     (keep_word_counts, "word_lines", words.WORD_COUNT_SQL),
     (keep_teacher_visits, "visit_lines", streams.COURSE_TEACHER_COUNTS_SQL),
@@ -59,9 +60,8 @@ def run_interrupted(spark, start, table: str, tables_dir: str, tmp_path: Path):
 
 
 @pytest.mark.parametrize("start, table, sql", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_an_interrupted_stream_equals_one_run(spark, sample_tables, tmp_path, start, table, sql):
-    result = run_interrupted(spark, start, table, sample_tables, tmp_path)
-    assert_matches_sql(result, sql, sample_tables)
+def test_an_interrupted_stream_equals_one_run(spark, tables, tmp_path, start, table, sql):
+    assert_matches_sql(run_interrupted(spark, start, table, tables, tmp_path), sql, tables)
 
 
 def test_an_interrupted_lookup_appends_each_row_once(spark, awkward_tables, tmp_path):
@@ -88,6 +88,16 @@ def test_a_stop_between_the_two_tables_of_daily_users(spark, tmp_path):
     assert follow.daily_users(spark, str(inbox), folder).first().active_users == 3
 
 
+@pytest.mark.parametrize("days", [["0001-01-01", "1582-10-10", "9999-12-31"], MANY_DAYS])
+def test_repeats_add_nothing_however_old_or_many_their_days(spark, tmp_path, days):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("1", "2"):
+        (inbox / name).write_text("".join(f"a,{day}\n" for day in days))
+        counts = follow.daily_users(spark, str(inbox), f"{tmp_path}/job")
+    assert sorted((str(day), n) for day, n in counts.collect()) == [(day, 1) for day in days]
+
+
 def test_a_malformed_line_is_set_aside_once_across_a_stop(spark, tmp_path):
     write_table(tmp_path / "inbox" / "1", "visit_lines", log_rows(["art/ann", "junk", "junk"]))
     folder = f"{tmp_path}/job"
