@@ -13,12 +13,11 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.columns import ColumnOrName, as_column, computed_once
 from tallyloom.operators.keys import null_safe_join
@@ -64,21 +63,20 @@ def with_running_totals(
     Sums start anew for each key, and nulls add nothing. The rows are shuffled once. ``df`` is
     scanned more than once, so it should be a stored table or a checkpoint.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    hashed = df.withColumn("_key_hash", F.xxhash64(*keys) if keys else F.lit(0))
     sort_key = F.struct(
-        key_hash.alias("key_hash"),
-        *(as_column(column).alias(f"order_{i}") for i, column in enumerate(order)),
+        "_key_hash", *(as_column(column).alias(f"order_{i}") for i, column in enumerate(order))
     )
-    borders = _even_borders(df, sort_key, min_block_rows)
-    blocked = borders.with_passed(df, sort_key, "_block")
+    borders = _even_borders(hashed, sort_key, min_block_rows)
+    blocked = _with_borders_passed(hashed, sort_key, borders, "_block")
     block = F.col("_block")
 
     # A key reaches into another block only if a border lies inside it: two rows per border.
-    is_cut = (borders.at(block - 1).key_hash == key_hash) | (borders.at(block).key_hash == key_hash)
+    cut_keys = ", ".join({str(json.loads(border)["_key_hash"]) for border in borders})
     earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
     carried = (
-        blocked.where(is_cut)
+        blocked.where(f"_key_hash IN ({cut_keys or 'NULL'})")
         .groupBy(block, *keys)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select(block, *keys, before.alias("_before"))
@@ -93,7 +91,7 @@ def with_running_totals(
         (F.zeroifnull(F.sum(value).over(so_far)) + F.zeroifnull(f"_before.{name}")).alias(name)
         for name, value in totals.items()
     )
-    by_block = blocked.repartitionById(borders.count + 1, block)
+    by_block = blocked.repartitionById(len(borders) + 1, block)
     with_carried = null_safe_join(by_block, F.broadcast(carried), ["_block", *keys], "left")
     return with_carried.select(*df.columns, *sums)
 
@@ -117,50 +115,37 @@ def with_slice(df: DataFrame, position: str, slices: int) -> DataFrame:
         raise ValueError(f"slices must be positive, got {slices}")
     wide_position = F.col(position).cast("bigint")
     starts = _slice_starts(df, wide_position, slices) if slices > 1 else []
-    borders = _Borders.parse(json.dumps(starts), len(starts), LongType())
-    return borders.with_passed(df, wide_position, "slice_no")
+    return _with_borders_passed(df, wide_position, list(map(str, starts)), "slice_no")
 
 
-@dataclass(frozen=True)
-class _Borders:
-    """A constant array of ``count`` sorted values, at each of which a block or slice begins."""
+def _with_borders_passed(df: DataFrame, value: Column, borders: list[str], name: str) -> DataFrame:
+    """Add how many of the sorted ``borders``, each given as JSON, are at or before ``value``.
 
-    values: Column
-    count: int
-
-    @classmethod
-    def parse(cls, json_array: str, count: int, element_type: DataType) -> _Borders:
-        """Catalyst folds the parsing away. One literal per border would cost a JVM call each."""
-        return cls(F.from_json(F.lit(json_array), ArrayType(element_type)), count)
-
-    def at(self, index: Column) -> Column:
-        """The border at a zero-based index, or null."""
-        return F.get(self.values, index)
-
-    def with_passed(self, df: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add how many borders are at or before ``value``, by a bisection in generated code."""
-        found = df.withColumns({"_sought": value, "_passed": F.lit(0)})
-        for bit in reversed(range(self.count.bit_length())):
-            further = F.col("_passed") + (1 << bit)
-            is_passed = self.at(further - 1) <= F.col("_sought")
-            found = found.withColumn("_passed", F.coalesce(F.when(is_passed, further), "_passed"))
-        return found.select(*df.columns, computed_once(**{name: F.col("_passed")}))
-
-
-def _even_borders(df: DataFrame, sort_key: Column, min_block_rows: int) -> _Borders:
+    This is a bisection in generated code. Each step holds only the borders that it can come to,
+    so the plan that every task receives has each border once.
+    """
+    found = df.withColumns({"_sought": value, "_passed": F.lit(0)})
+    array_type = ArrayType(found.schema["_sought"].dataType)
+    for bit in reversed(range(len(borders).bit_length())):
+        reachable = ",".join(borders[(1 << bit) - 1 :: 2 << bit])
+        # Catalyst folds the parsing away. One literal per border would cost a JVM call each.
+        border = F.get(F.from_json(F.lit(f"[{reachable}]"), array_type), "_passed")
+        is_passed = F.zeroifnull((border <= F.col("_sought")).cast("int"))
+        found = found.withColumn("_passed", F.shiftleft("_passed", 1) + is_passed)
+    return found.select(*df.columns, computed_once(**{name: F.col("_passed")}))
+
+
+def _even_borders(df: DataFrame, sort_key: Column, min_block_rows: int) -> list[str]:
     """Borders that give blocks of similar size. They affect balance only, never a result."""
     rows = df.count()
     blocks = min(tasks_for(df.sparkSession, rows, min_block_rows), _MAX_BLOCKS)
-    sort_keys = df.select(sort_key.alias("key"))
-    key_type = sort_keys.schema["key"].dataType
-    if blocks <= 1:
-        return _Borders.parse("[]", 0, key_type)
-
+    if blocks == 1:
+        return []
     step = min(rows // blocks, _PROBES_PER_BLOCK)
-    probes = F.sort_array(F.collect_list("key"))
-    chosen = F.filter(probes, lambda _, index: (index > 0) & (index % step == 0))
-    probed = sort_keys.sample(blocks * step / rows, seed=0)
-    return _Borders.parse(*probed.agg(F.to_json(chosen), F.size(chosen)).first(), key_type)
+    probes = df.select(sort_key.alias("key")).sample(blocks * step / rows, seed=0)
+    in_order = F.sort_array(F.collect_list("key"))
+    chosen = F.filter(in_order, lambda _, index: (index > 0) & (index % step == 0))
+    return probes.agg(F.transform(chosen, lambda border: F.to_json(border))).first()[0]
 
 
 def _slice_starts(df: DataFrame, position: Column, slices: int) -> list[int]:
@@ -184,8 +169,9 @@ def _slice_starts(df: DataFrame, position: Column, slices: int) -> list[int]:
         if shift == 0:
             return bins[holding].tolist()
 
-        inside = df.where(F.shiftright(position, shift).isin(bins[holding].tolist()))
-        left_out = np.where(np.isin(bins, bins[holding]), 0, sizes)
-        places -= left_out.cumsum()[holding]
+        is_kept = np.isin(bins, bins[holding])
+        inside = df.where(F.shiftright(position, shift).isin(bins[is_kept].tolist()))
+        places -= np.where(is_kept, 0, sizes).cumsum()[holding]
         if sizes[holding].max() <= 1 << bits:
+            # So few rows remain that each can have its own bin.
             shift = 0

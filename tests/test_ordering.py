@@ -41,6 +41,11 @@ def test_slicing_shuffles_no_rows(spark):
     assert "Exchange" not in plan_of(with_slice(spark.range(1000), "id", 4))
 
 
+def test_the_plan_holds_each_border_once(spark):
+    plan = plan_of(with_slice(spark.range(777_000, 777_080), "id", 8))
+    assert [plan.count(str(border)) for border in range(777_010, 777_080, 10)] == [1] * 7
+
+
 def test_slices_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         with_slice(spark.range(3), "id", 0)
