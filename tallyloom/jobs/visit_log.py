@@ -56,13 +56,15 @@ def count_visits(
 def save_course_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Save lines ``(course,teacher,visits)``, each course in one file with its top teacher first.
 
-    ``source`` is Parquet with the columns of ``visit_lines``.
+    ``source`` is Parquet with the columns of ``visit_lines``. A file has one writer, so one task
+    sorts a course's lines, one per teacher, and spills to disk if it must. The result is the
+    report with each line's ``place`` in its course.
     """
     require_new(spark, output)
-    counts = teacher_visits(parse_visits(read_as(spark, source, "visit_lines")))
-    report = checkpoint(teacher_ranking(counts))
-    write_tuples(report.drop("place"), output)
-    return report
+    counts = checkpoint(teacher_visits(parse_visits(read_as(spark, source, "visit_lines"))))
+    by_course = counts.repartition("course")
+    write_tuples(by_course.sortWithinPartitions("course", F.desc("visits"), "teacher"), output)
+    return teacher_ranking(counts)
 
 
 def visit_count_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -56,16 +56,12 @@ def page_rank(
     damping: float = 0.85,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Score distinct ``nodes`` (node) by weighted ``links`` (source, target, weight).
+    """Score ``nodes`` (node), which may repeat, by weighted ``links`` (source, target, weight).
 
     The result is (node, score), and the scores add up to 1. A node without outgoing links spreads
-    its score over all nodes. The links are shuffled once; each iteration moves only scores. Both
-    inputs are read more than once, so they should be stored tables or checkpoints.
+    its score over all nodes. The links stay where they are; each iteration moves only scores.
+    ``links`` is read more than once, so it should be a stored table or a checkpoint.
     """
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
     # The links of a hub are cut into parts, and its score is sent to each part.
     parts = F.ceil(F.col("out_links") / hot_rows).cast("int")
     outgoing = {"out_weight": F.sum("weight"), "out_links": F.count("*")}
@@ -87,6 +83,9 @@ def page_rank(
             .groupBy("node")
             .agg(F.max("part").alias("last_part"), F.lit(0.0).alias("received"))
         )
+        node_count = idle.count()
+        if node_count == 0:
+            return nodes.withColumn("score", F.lit(0.0))
         state, base = idle, 1 / node_count
         for _ in range(iterations):
             passed_on = Observation()

@@ -6,12 +6,12 @@ it, and ``counts`` is what :func:`teacher_visits` makes of that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import computed_once
 from tallyloom.functions.text import consists_of, split_fields, trim_trailing
-from tallyloom.operators.ordering import first_rows_per_key
+from tallyloom.operators.ordering import first_rows_per_key, with_running_totals
 from tallyloom.operators.reuse import checkpoint
 
 
@@ -57,14 +57,12 @@ def top_teachers(counts: DataFrame, n: int) -> DataFrame:
 
 
 def teacher_ranking(counts: DataFrame) -> DataFrame:
-    """Give all teachers of a course a ``place``; a course lies in one partition, in that order.
+    """Give all teachers of each course a ``place`` from 1, with a large course cut into blocks.
 
-    That layout is what a report with each course in one file needs. A course's task sorts one row
-    per teacher, not per visit, and spills to disk if it must.
+    ``counts`` is scanned more than once, so it should be a stored table or a checkpoint.
     """
-    by_visits = Window.partitionBy("course").orderBy(F.desc("visits"), "teacher")
-    ranked = counts.withColumn("place", F.row_number().over(by_visits).cast("bigint"))
-    return ranked.sortWithinPartitions("course", F.desc("visits"), "teacher")
+    most_visited_first = [-F.col("visits"), "teacher"]
+    return with_running_totals(counts, most_visited_first, {"place": F.lit(1)}, keys=["course"])
 
 
 def course_summary(counts: DataFrame) -> DataFrame:

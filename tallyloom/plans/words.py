@@ -85,7 +85,7 @@ def next_words(lines: DataFrame) -> DataFrame:
 def centrality(lines: DataFrame, iterations: int) -> DataFrame:
     """The PageRank ``score`` of each word in the graph of which word follows which."""
     pairs = checkpoint(_word_pairs(lines).toDF("source", "target", "weight"))
-    nodes = pairs.select(F.col("source").alias("node")).distinct()
+    nodes = pairs.select(F.col("source").alias("node"))
     links = pairs.where(F.col("target").isNotNull())
     return page_rank(nodes, links, iterations).toDF("word", "score")
 
