@@ -83,7 +83,7 @@ def with_running_totals(
     )
 
     so_far = (
-        Window.partitionBy(block, *keys)
+        Window.partitionBy(*keys, block)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

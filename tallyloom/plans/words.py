@@ -71,7 +71,8 @@ def keywords(lines: DataFrame, n: int) -> DataFrame:
     scored = with_key_aggregate(
         counts, ["word"], {"files": F.count("*")}, spread_by="file_name"
     ).withColumn("score", F.col("n") * F.ln(all_files / F.col("files")))
-    best = first_rows_per_key(scored, ["file_name"], [F.round("score", 6).desc(), "word"], n)
+    millionths = F.floor(F.col("score") * 1e6 + 0.5)
+    best = first_rows_per_key(scored, ["file_name"], [millionths.desc(), "word"], n)
     return best.select("file_name", "place", "word", "n", "score")
 
 

@@ -6,6 +6,7 @@ A visit is a line that names a course; see ``plans.visits.split_urls`` for how a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.folders import work_folder
 from tallyloom.jobs.visit_log import save_course_reports
@@ -64,6 +65,16 @@ def custom_row_function(spark: SparkSession, tables_dir: str) -> DataFrame:
 VISIT_ROWS_SQL = f"WITH {VISITS_CTE} SELECT file_name, line_no, course, teacher FROM visit_rows"
 
 
+def flatten_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visits under a composite key of course and teacher, unpacked into plain columns."""
+    key = F.struct("course", "teacher").alias("key")
+    counts = _visits(spark, tables_dir).groupBy(key).agg(F.count("*").alias("visits"))
+    return counts.select("key.*", "visits")
+
+
+TEACHER_VISITS_SQL = f"WITH {VISITS_CTE} SELECT * FROM counts"
+
+
 def top_teachers_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most visited teachers of each course."""
     return visits.top_teachers(visits.teacher_visits(_visits(spark, tables_dir)), 3)

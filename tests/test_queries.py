@@ -44,6 +44,7 @@ QUERIES = [
     (pairs.running_total_by_key, pairs.RUNNING_TOTAL_BY_KEY_SQL),
     (visits.url_fields, visits.URL_FIELDS_SQL),
     (visits.custom_row_function, visits.VISIT_ROWS_SQL),
+    (visits.flatten_key, visits.TEACHER_VISITS_SQL),
     (visits.top_teachers_per_course, visits.TOP_TEACHERS_PER_COURSE_SQL),
     (visits.course_reports_saved, visits.TEACHER_RANKING_SQL),
     (visits.course_summary, visits.COURSE_SUMMARY_SQL),
