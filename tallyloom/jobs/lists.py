@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 from tallyloom.folders import require_new
 from tallyloom.operators.folds import ADD, Fold, Merge, Rule, aggregate_by_key
 from tallyloom.operators.grouping import group_values
-from tallyloom.operators.ordering import with_slice
+from tallyloom.operators.ordering import with_place, with_slice
 from tallyloom.operators.reuse import checkpoint
 from tallyloom.plans.numbers import scaled
 from tallyloom.plans.words import count_words
 from tallyloom.sources.tables import read_as
-from tallyloom.sources.text import (
-    NULL_TEXT,
-    read_numbered_files,
-    write_in_order,
-    write_lines,
-    write_tuples,
-)
+from tallyloom.sources.text import NULL_TEXT, read_numbered_files, write_lines, write_tuples
 
 
 def save_token_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -89,10 +83,15 @@ def save_coalesced(spark: SparkSession, source: str, output: str, partitions: in
     return _save_numbers(numbers.coalesce(partitions), output)
 
 
-def export_in_order(spark: SparkSession, source: str, output: str, factor: int = 10) -> None:
-    """Multiply an ordered list of numbers and save it as files to be read in name order."""
+def export_in_order(spark: SparkSession, source: str, output: str, factor: int = 10) -> DataFrame:
+    """Multiply an ordered list of numbers and save it as files to be read in name order.
+
+    The result gives each value's ``place`` in that sequence, from the same sort as the files.
+    """
     require_new(spark, output)
-    write_in_order(scaled(read_as(spark, source, "number_list"), factor), ["pos"], "scaled", output)
+    in_order = with_place(scaled(read_as(spark, source, "number_list"), factor), ["pos"])
+    write_lines(in_order.select("scaled"), output)
+    return in_order.select("place", "scaled")
 
 
 def _save_numbers(numbers: DataFrame, output: str) -> DataFrame:

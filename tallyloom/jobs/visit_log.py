@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.folders import require_new, work_folder
 from tallyloom.operators.reuse import checkpoint
-from tallyloom.plans.visits import parse_visits, split_urls, teacher_ranking, teacher_visits
+from tallyloom.plans.visits import (
+    parse_visits,
+    split_urls,
+    tally_lines,
+    teacher_ranking,
+    teacher_visits,
+    visit_counts,
+)
+from tallyloom.session import task_count
 from tallyloom.sources.stored_tables import KeyedTable
 from tallyloom.sources.tables import read_as
 from tallyloom.sources.text import read_lines, write_lines, write_tuples
@@ -16,8 +25,8 @@ _VISIT_COUNTS = (
     "course string, teacher string, visits bigint, "
     "first_landed timestamp_ntz, last_landed timestamp_ntz"
 )
-# Copies of a malformed line are counted within stretches of 2^16 lines.
-_STRETCH_BITS = 16
+# The copies of a malformed line are written in lots of this size, by different tasks.
+_COPIES_PER_LOT = 65_536
 
 
 def count_visits(
@@ -32,25 +41,11 @@ def count_visits(
     malformed = malformed or work_folder(spark, "malformed-lines")
     require_new(spark, malformed)
     is_malformed = F.col("course").isNull()
-    set_aside = F.col("line")
-    if strict:
-        set_aside = F.raise_error(F.concat(F.lit("malformed URL line: "), "line")).cast("string")
-
-    # The stretch keeps the copies of one malformed line from gathering in a single task.
-    stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
-    tally = checkpoint(
-        split_urls(read_lines(spark, source).withColumn("stretch", stretch))
-        .groupBy(
-            "course",
-            "teacher",
-            F.when(is_malformed, set_aside).alias("line"),
-            F.when(is_malformed, F.col("stretch")).alias("stretch"),
-        )
-        .count()
-    )
-    copies = F.explode(F.sequence(F.lit(1), "count"))
-    write_lines(tally.where(is_malformed).select("line", copies).select("line"), malformed)
-    return tally.where(~is_malformed).select("course", "teacher", F.col("count").alias("visits"))
+    tallies = checkpoint(split_urls(tally_lines(read_lines(spark, source))))
+    if strict and (example := tallies.where(is_malformed).first()):
+        raise PySparkValueError(f"malformed URL line: {example.line}")
+    write_lines(_untallied(tallies.where(is_malformed)), malformed)
+    return teacher_visits(tallies.where(~is_malformed))
 
 
 def save_course_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -61,7 +56,7 @@ def save_course_reports(spark: SparkSession, source: str, output: str) -> DataFr
     report with each line's ``place`` in its course.
     """
     require_new(spark, output)
-    counts = checkpoint(teacher_visits(parse_visits(read_as(spark, source, "visit_lines"))))
+    counts = checkpoint(visit_counts(read_as(spark, source, "visit_lines")))
     by_course = counts.repartition("course")
     write_tuples(by_course.sortWithinPartitions("course", F.desc("visits"), "teacher"), output)
     return teacher_ranking(counts)
@@ -74,14 +69,12 @@ def visit_count_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_visits(table: KeyedTable, batch_id: str, lines: DataFrame) -> bool:
     """Add a batch of log lines to a visit count table. Return False if it was added before."""
-    visits = parse_visits(lines).select(
-        "course",
-        "teacher",
-        F.lit(1).alias("visits"),
-        F.col("landed_at").alias("first_landed"),
-        F.col("landed_at").alias("last_landed"),
+    tallies = lines.groupBy("line").agg(
+        F.count("*").alias("visits"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
     )
-    return table.merge(batch_id, _add_up_visits(visits))
+    return table.merge(batch_id, _add_up_visits(parse_visits(tallies)))
 
 
 def upsert_visit_counts(spark: SparkSession, source: str, table: str, batch_id: str) -> DataFrame:
@@ -91,6 +84,18 @@ def upsert_visit_counts(spark: SparkSession, source: str, table: str, batch_id:
     return counts.read()
 
 
+def _untallied(tallies: DataFrame) -> DataFrame:
+    """Each ``line`` as many times as it was counted, spread over tasks however common it is."""
+    lot_starts = F.sequence(F.lit(0), F.col("visits") - 1, F.lit(_COPIES_PER_LOT))
+    copies = F.least(F.col("visits") - F.col("start"), F.lit(_COPIES_PER_LOT)).cast("int")
+    return (
+        tallies.select("line", "visits", F.explode(lot_starts).alias("start"))
+        .repartition(task_count(tallies.sparkSession), "line", "start")
+        .select("line", F.explode(F.sequence(F.lit(1), copies)))
+        .select("line")
+    )
+
+
 def _add_up_visits(counts: DataFrame) -> DataFrame:
     return counts.groupBy("course", "teacher").agg(
         F.sum("visits").alias("visits"),

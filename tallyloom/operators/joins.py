@@ -121,7 +121,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows:
     is_left, made = F.col("is_left"), F.col("_left") * F.col("_right")
     return (
         side_by_side(left.select(*keys), right.select(*keys))
-        .sample(_PROBE_SHARE, seed=0)
+        .sample(fraction=_PROBE_SHARE, seed=0)
         .groupBy(*keys)
         .agg(rows(is_left).alias("_left"), rows(~is_left).alias("_right"))
         .where(made > hot_rows)

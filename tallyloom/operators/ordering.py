@@ -2,8 +2,8 @@
 
 A window over a whole list, or over a hot key, runs in a single task. These operators cut the
 order into blocks of similar size instead. Each block is worked on by its own task and learns
-what precedes it from a small table of block totals. The block borders are constants in the plan,
-so a retried task puts every row in the same block again.
+what precedes it from a small table of block totals. Blocks are either saved or have their borders
+as constants in the plan, so a retried task finds every row in the same block again.
 
 An ``order`` is ascending with nulls first, and must tell any two rows of a key apart.
 """
@@ -21,9 +21,11 @@ from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.columns import ColumnOrName, as_column, computed_once
 from tallyloom.operators.keys import null_safe_join
-from tallyloom.session import MIN_TASK_ROWS, tasks_for
+from tallyloom.operators.reuse import checkpoint
+from tallyloom.session import MIN_TASK_ROWS, task_count, tasks_for
 
-# Bounds the list of borders and the table of block totals, however large the input is.
+# Bounds the list of borders and the table of block totals, however large the input is. It is also
+# below the 100,000 part files that still sort by name.
 _MAX_BLOCKS = 32_768
 _PROBES_PER_BLOCK = 64
 # Bounds each histogram that is fetched while looking for the start of a slice.
@@ -96,12 +98,28 @@ def with_running_totals(
     return with_carried.select(*df.columns, *sums)
 
 
-def with_place(
-    df: DataFrame, order: Sequence[ColumnOrName], min_block_rows: int = MIN_TASK_ROWS
-) -> DataFrame:
-    """Add each row's zero-based ``place`` in ``order``."""
-    counted = with_running_totals(df, order, {"place": F.lit(1)}, min_block_rows=min_block_rows)
-    return counted.withColumn("place", F.col("place") - 1)
+def with_place(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort the rows by ``order`` and add each one's zero-based ``place``.
+
+    The result reads a checkpoint of the sorted blocks, one partition each, so it can be used many
+    times and is written out in order. Places are fixed in that checkpoint and survive any retry.
+    """
+    blocks = min(task_count(df.sparkSession), _MAX_BLOCKS)
+    # Unless it is told their number, Spark merges neighbouring ranges that turn out small.
+    limit = [blocks] if blocks == _MAX_BLOCKS else []
+    # The ids rise by one within a block and jump between blocks.
+    numbered = checkpoint(
+        df.repartitionByRange(*limit, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    shifts, rows_before = [0] * blocks, 0
+    extents = numbered.groupBy("_block").agg(F.min("_id"), F.count("*"))
+    for block, first_id, rows in sorted(extents.collect()):
+        shifts[block] = rows_before - first_id
+        rows_before += rows
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_block")
+    return numbered.select(*df.columns, (F.col("_id") + shift).alias("place"))
 
 
 def with_slice(df: DataFrame, position: str, slices: int) -> DataFrame:
@@ -142,7 +160,7 @@ def _even_borders(df: DataFrame, sort_key: Column, min_block_rows: int) -> list[
     if blocks == 1:
         return []
     step = min(rows // blocks, _PROBES_PER_BLOCK)
-    probes = df.select(sort_key.alias("key")).sample(blocks * step / rows, seed=0)
+    probes = df.select(sort_key.alias("key")).sample(fraction=blocks * step / rows, seed=0)
     in_order = F.sort_array(F.collect_list("key"))
     chosen = F.filter(in_order, lambda _, index: (index > 0) & (index % step == 0))
     return probes.agg(F.transform(chosen, lambda border: F.to_json(border))).first()[0]

@@ -1,6 +1,6 @@
 """How courses are tied together by their teachers.
 
-``visits`` has one row per visit, with ``course`` and ``teacher``.
+``staff`` has one row for each ``course`` and ``teacher`` with a visit.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from tallyloom.operators.keys import with_key_aggregate
 from tallyloom.operators.reuse import checkpoint
 
 
-def course_overlaps(visits: DataFrame) -> DataFrame:
+def course_overlaps(staff: DataFrame) -> DataFrame:
     """The pairs of courses with teachers in common, and the Jaccard ``overlap`` of their staff."""
     # Each course carries its size along, so the many pairs need no join to learn it.
-    sized = with_key_aggregate(_staff(visits), ["course"], {"size": F.count("*")}, "teacher")
-    staff = checkpoint(sized.select(F.struct("course", "size").alias("sized_course"), "teacher"))
+    sized = with_key_aggregate(staff, ["course"], {"size": F.count("*")}, "teacher")
+    posts = checkpoint(sized.select(F.struct("course", "size").alias("sized_course"), "teacher"))
     shared = F.col("shared")
-    return shared_members(staff, group="sized_course", member="teacher").select(
+    return shared_members(posts, group="sized_course", member="teacher").select(
         F.col("one.course").alias("course_a"),
         F.col("other.course").alias("course_b"),
         shared.alias("shared_teachers"),
@@ -27,15 +27,13 @@ def course_overlaps(visits: DataFrame) -> DataFrame:
     )
 
 
-def course_groups(visits: DataFrame) -> DataFrame:
+def course_groups(staff: DataFrame) -> DataFrame:
     """Put each course in the group of all courses that chains of shared teachers lead to.
 
     A group is named after its smallest course. Each course is linked only to the smallest course
     of each of its teachers, which connects the same courses as linking every two would.
     """
-    with_anchor = with_key_aggregate(
-        _staff(visits), ["teacher"], {"anchor": F.min("course")}, spread_by="course"
-    )
+    with_anchor = with_key_aggregate(staff, ["teacher"], {"anchor": F.min("course")}, "course")
     links = checkpoint(with_anchor.groupBy("course", "anchor").count())
     roots = component_roots(links.select("course", "anchor")).toDF("course", "root")
 
@@ -49,7 +47,3 @@ def course_groups(visits: DataFrame) -> DataFrame:
     )
     group_sizes = {"n_courses": F.count("*"), "n_teachers": F.sum("teachers")}
     return with_key_aggregate(courses, ["group_course"], group_sizes, "course").drop("teachers")
-
-
-def _staff(visits: DataFrame) -> DataFrame:
-    return visits.select("course", "teacher").distinct()

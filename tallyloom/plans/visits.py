@@ -1,7 +1,8 @@
 """Reports on the URL log of a teaching site.
 
-``lines`` is the raw log, with a column ``line``. ``visits`` is what :func:`parse_visits` makes of
-it, and ``counts`` is what :func:`teacher_visits` makes of that.
+``lines`` is the raw log, with a column ``line``, and ``counts`` is what :func:`visit_counts` makes
+of it. A log repeats the same URLs, and cutting a line costs more than counting it. Reports that
+shuffle by teacher anyway therefore count equal lines first and cut each distinct line once.
 """
 
 from __future__ import annotations
@@ -23,18 +24,25 @@ def split_urls(lines: DataFrame) -> DataFrame:
     It is null for a malformed line: one with under two fields or only dots in the second-last.
     Nothing is trimmed, decoded or case-folded.
     """
-    site = F.substring_index(F.substring_index("_path", "/", -2), "/", 1)
+    only_dots = F.col("_tail").startswith(".") & F.col("_tail").rlike(r"\A\.++/")
+    course = F.substring_index(F.substring_index("_tail", ".", 1), "/", 1)
     fields = computed_once(
-        course=F.when(~consists_of("_site", "."), F.substring_index("_site", ".", 1)),
-        teacher=F.when(~consists_of("line", "/"), F.substring_index("_path", "/", -1)),
+        course=F.when(F.col("_path").contains("/") & ~only_dots, course),
+        teacher=F.when(~consists_of("line", "/"), F.substring_index("_tail", "/", -1)),
     )
     return (
         lines.withColumn("_path", trim_trailing("line", "/"))
-        .withColumn("_site", F.when(F.contains("_path", F.lit("/")), site))
+        .withColumn("_tail", F.substring_index("_path", "/", -2))
         .select(*lines.columns, fields)
     )
 
 
+def malformed_urls(lines: DataFrame) -> DataFrame:
+    """The lines that :func:`split_urls` finds malformed, unchanged. Only suspects are cut up."""
+    is_suspect = ~trim_trailing("line", "/").contains("/") | F.col("line").contains("./")
+    return split_urls(lines.where(is_suspect)).where(F.col("course").isNull()).select(lines.columns)
+
+
 def url_fields(lines: DataFrame) -> DataFrame:
     """Replace each ``line`` by its ``n_fields``, ``course`` and ``teacher``."""
     return split_urls(lines.withColumn("n_fields", F.size(split_fields("line", "/")))).drop("line")
@@ -45,9 +53,19 @@ def parse_visits(lines: DataFrame) -> DataFrame:
     return split_urls(lines).where(F.col("course") != "").drop("line")
 
 
-def teacher_visits(visits: DataFrame) -> DataFrame:
-    """Count the ``visits`` of each course and teacher."""
-    return visits.groupBy("course", "teacher").agg(F.count("*").alias("visits"))
+def tally_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """Count the ``visits`` of each distinct ``line``, apart for each value of ``by``."""
+    return lines.groupBy("line", *by).agg(F.count("*").alias("visits"))
+
+
+def teacher_visits(tallies: DataFrame, *by: str) -> DataFrame:
+    """Add up the ``visits`` of tallied and split lines by course, teacher and ``by``."""
+    return tallies.groupBy("course", "teacher", *by).agg(F.sum("visits").alias("visits"))
+
+
+def visit_counts(lines: DataFrame, *by: str) -> DataFrame:
+    """Count the ``visits`` of each course and teacher, apart for each value of ``by``."""
+    return teacher_visits(parse_visits(tally_lines(lines, *by)), *by)
 
 
 def top_teachers(counts: DataFrame, n: int) -> DataFrame:
@@ -76,14 +94,14 @@ def course_summary(counts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_change(visits: DataFrame) -> DataFrame:
+def monthly_change(lines: DataFrame) -> DataFrame:
     """Each teacher's visits per course and month of ``landed_at``, beside the month before.
 
     A month's count is entered under that month and under the next, which gives the rows of
     teachers who are new or have dropped to zero without a calendar join.
     """
-    month = F.trunc(F.col("landed_at").cast("date"), "month").alias("month")
-    monthly = checkpoint(visits.groupBy("course", "teacher", month).agg(F.count("*").alias("n")))
+    month = F.trunc(F.col("landed_at").cast("date"), "month")
+    monthly = checkpoint(visit_counts(lines.withColumn("month", month), "month"))
     both_months = F.array("month", F.add_months("month", 1))
     is_own_month = F.col("month_start") == F.col("month")
     return (
@@ -91,8 +109,8 @@ def monthly_change(visits: DataFrame) -> DataFrame:
         .where(F.col("month_start") <= monthly.agg(F.max("month")).scalar())
         .groupBy("course", "teacher", "month_start")
         .agg(
-            F.sum(F.when(is_own_month, F.col("n")).otherwise(0)).alias("visits"),
-            F.sum(F.when(~is_own_month, F.col("n")).otherwise(0)).alias("previous_visits"),
+            F.sum(F.when(is_own_month, F.col("visits")).otherwise(0)).alias("visits"),
+            F.sum(F.when(~is_own_month, F.col("visits")).otherwise(0)).alias("previous_visits"),
         )
         .withColumn("difference", F.col("visits") - F.col("previous_visits"))
     )

@@ -12,7 +12,7 @@ from tallyloom.jobs.lists import export_in_order, save_coalesced, save_repartiti
 from tallyloom.operators import custom, sketches
 from tallyloom.operators.folds import ADD, SUBTRACT, Fold, aggregate_all, fold_all
 from tallyloom.operators.joins import intersection
-from tallyloom.operators.ordering import first_rows, with_place, with_slice
+from tallyloom.operators.ordering import first_rows, with_slice
 from tallyloom.plans.numbers import look_up, scaled
 from tallyloom.sources.partition_files import partition_file_sink
 from tallyloom.sources.tables import read_as, read_table, table_path
@@ -178,9 +178,7 @@ FROM number_list WHERE num IS NOT NULL QUALIFY place <= 2
 def ordered_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the numbers times ten as files in list order, and return each with its place there."""
     source = table_path(tables_dir, "number_list")
-    export_in_order(spark, source, work_folder(spark, "ordered-export"), factor=10)
-    placed = with_place(read_as(spark, source, "number_list"), ["pos"])
-    return scaled(placed, 10).select("place", "scaled")
+    return export_in_order(spark, source, work_folder(spark, "ordered-export"), factor=10)
 
 
 ORDERED_EXPORT_SQL = """

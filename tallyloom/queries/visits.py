@@ -68,7 +68,8 @@ VISIT_ROWS_SQL = f"WITH {VISITS_CTE} SELECT file_name, line_no, course, teacher
 def flatten_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visits under a composite key of course and teacher, unpacked into plain columns."""
     key = F.struct("course", "teacher").alias("key")
-    counts = _visits(spark, tables_dir).groupBy(key).agg(F.count("*").alias("visits"))
+    tallies = visits.tally_lines(read_table(spark, tables_dir, "visit_lines"))
+    counts = visits.parse_visits(tallies).groupBy(key).agg(F.sum("visits").alias("visits"))
     return counts.select("key.*", "visits")
 
 
@@ -77,7 +78,7 @@ TEACHER_VISITS_SQL = f"WITH {VISITS_CTE} SELECT * FROM counts"
 
 def top_teachers_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most visited teachers of each course."""
-    return visits.top_teachers(visits.teacher_visits(_visits(spark, tables_dir)), 3)
+    return visits.top_teachers(_counts(spark, tables_dir), 3)
 
 
 TEACHER_RANKING_SQL = f"""
@@ -98,7 +99,7 @@ def course_reports_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def course_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each course's visits and teachers, its share of the site and that of its top teacher."""
-    return visits.course_summary(visits.teacher_visits(_visits(spark, tables_dir)))
+    return visits.course_summary(_counts(spark, tables_dir))
 
 
 COURSE_SUMMARY_SQL = f"""
@@ -112,7 +113,7 @@ FROM counts GROUP BY course
 
 def teacher_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each teacher's visits per course and month, beside those of the month before."""
-    return visits.monthly_change(_visits(spark, tables_dir))
+    return visits.monthly_change(read_table(spark, tables_dir, "visit_lines"))
 
 
 TEACHER_MONTHLY_CHANGE_SQL = f"""
@@ -161,7 +162,7 @@ FROM fit
 
 def courses_sharing_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairs of courses with teachers in common, and how far their staff overlaps."""
-    return course_links.course_overlaps(_visits(spark, tables_dir))
+    return course_links.course_overlaps(_counts(spark, tables_dir).drop("visits"))
 
 
 COURSES_SHARING_TEACHERS_SQL = f"""
@@ -177,7 +178,7 @@ GROUP BY a.course, b.course, a.teachers, b.teachers
 
 def linked_course_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each course with its group: all courses that chains of shared teachers lead to."""
-    return course_links.course_groups(_visits(spark, tables_dir))
+    return course_links.course_groups(_counts(spark, tables_dir).drop("visits"))
 
 
 LINKED_COURSE_GROUPS_SQL = f"""
@@ -200,8 +201,9 @@ SELECT course, group_course, n_courses, n_teachers FROM grouped JOIN sizes USING
 
 def approx_busiest_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The course and teacher pairs with 0.5% of all visits or more, from one small summary."""
-    return busiest_teachers(_visits(spark, tables_dir), min_share=0.005)
+    lines = read_table(spark, tables_dir, "visit_lines")
+    return busiest_teachers(visits.parse_visits(lines), min_share=0.005)
 
 
-def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.parse_visits(read_table(spark, tables_dir, "visit_lines"))
+def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.visit_counts(read_table(spark, tables_dir, "visit_lines"))

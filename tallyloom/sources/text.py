@@ -5,8 +5,6 @@ Writers make one file per non-empty partition and fail if the folder exists.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
@@ -14,7 +12,6 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 from tallyloom.folders import list_names
 from tallyloom.functions.columns import computed_once
 from tallyloom.operators.layout import at_least_partitions
-from tallyloom.session import task_count
 from tallyloom.sources.local_lists import from_rows
 
 NULL_TEXT = "null"
@@ -23,8 +20,6 @@ _BYTE_ORDER_MARK = "\ufeff"
 _SAVED_COUNT = r"(?s)\A\((.*),([0-9]+)\)\z"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _IDS_PER_PARTITION = 1 << 33
-# Spark pads part numbers to five digits, so more files than this would not sort by name.
-_MAX_ORDERED_FILES = 100_000
 
 
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
@@ -72,15 +67,6 @@ def write_lines(df: DataFrame, path: str) -> None:
     _write(df, F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line), path)
 
 
-def write_in_order(df: DataFrame, order: Sequence[str], column: str, path: str) -> None:
-    """Write ``column`` so that the files, read in name order, give its values in ``order``."""
-    if task_count(df.sparkSession) <= _MAX_ORDERED_FILES:
-        ranges = df.repartitionByRange(*order)
-    else:
-        ranges = df.repartitionByRange(_MAX_ORDERED_FILES, *order)
-    write_lines(ranges.sortWithinPartitions(*order).select(column), path)
-
-
 def write_tuples(df: DataFrame, path: str) -> None:
     """Write each row as ``(a,b,...)``, an array as ``[1,2]`` and a null as ``null``, unescaped."""
     line = _tuple_text([_value_text(df[field.name], field.dataType) for field in df.schema])

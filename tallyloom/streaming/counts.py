@@ -8,7 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.visits import parse_visits, split_urls, teacher_visits
+from tallyloom.plans.visits import (
+    malformed_urls,
+    parse_visits,
+    split_urls,
+    tally_lines,
+    teacher_visits,
+)
 from tallyloom.plans.words import count_words, token_rows
 from tallyloom.sources.stored_tables import AppendOnlyTable
 from tallyloom.sources.tables import LOG_LINES
@@ -31,9 +37,9 @@ def keep_teacher_visits(lines: DataFrame, folder: str, every: str | None = None)
     table = count_table(lines.sparkSession, folder, "course string, teacher string", "visits")
 
     def store(batch_id: str, batch: DataFrame) -> None:
-        urls, is_malformed = split_urls(batch), F.col("course").isNull()
-        malformed.append(batch_id, urls.where(is_malformed).select(*batch.columns))
-        table.merge(batch_id, teacher_visits(urls.where(~is_malformed)))
+        malformed.append(batch_id, malformed_urls(batch))
+        tallies = split_urls(tally_lines(batch)).where(F.col("course").isNotNull())
+        table.merge(batch_id, teacher_visits(tallies))
 
     return StreamJob(start_batches(lines, store, folder, every), table.read)
 

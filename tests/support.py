@@ -23,6 +23,7 @@ from tallyloom import folders
 from tallyloom.sources.tables import SCHEMAS, table_path
 
 LANDED = datetime(2024, 3, 1, 2, 0)
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -99,7 +100,7 @@ def largest_partition_share(df: DataFrame, where: Column | None = None) -> float
     """The share of the rows, or of those picked by ``where``, that the busiest task gives."""
     picked = F.lit(True) if where is None else where
     tagged = df.withColumns({"_task": F.spark_partition_id(), "_picked": picked})
-    with settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(df.sparkSession, MANY_PARTITIONS):
         sizes = Counter(row["_task"] for row in tagged.toArrow().to_pylist() if row["_picked"])
     return max(sizes.values()) / sizes.total()
 

@@ -17,6 +17,7 @@ from tallyloom.queries import numbers
 from tests import support
 from tests.support import (
     LANDED,
+    MANY_PARTITIONS,
     assert_matches_sql,
     log_rows,
     plan_of,
@@ -27,7 +28,6 @@ from tests.support import (
 )
 
 HELLO_COUNTS = ["(hello,6)", "(spark,3)", "(world,3)"]
-MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 @pytest.fixture
@@ -279,3 +279,11 @@ def test_a_lookup_is_pushed_into_the_stored_index(spark, tmp_path):
     found = word_index.files_with_word(spark, f"{tmp_path}/i", "a")
     assert sorted(found.collect()) == [("a", "one", 3, 2), ("a", "two", 1, 1)]
     assert "EqualTo(word,a)" in plan_of(found)
+
+
+def test_copies_of_a_common_malformed_line_are_written_by_several_tasks(spark, tmp_path):
+    (tmp_path / "log").write_text("junk\n" * 300_000 + "art/ann\n")
+    counts = visit_log.count_visits(spark, f"{tmp_path}/log", f"{tmp_path}/aside")
+    assert counts.collect() == [("art", "ann", 1)]
+    assert Counter(saved_lines(tmp_path / "aside")) == {"junk": 300_000}
+    assert max(map(len, support.text_files(tmp_path / "aside"))) < 200_000

@@ -16,7 +16,7 @@ from tallyloom.operators.ordering import (
     with_slice,
 )
 from tallyloom.sources.local_lists import from_list, from_rows
-from tests.support import largest_partition_share, plan_of, rows_of
+from tests.support import MANY_PARTITIONS, largest_partition_share, plan_of, rows_of, settings
 
 POSITIONS = {
     "one row": [7],
@@ -73,7 +73,8 @@ def test_places_follow_an_order_of_several_columns(spark):
     rows = [(n, word) for n in range(3) for word in words]
     in_order = sorted(rows, key=lambda row: (-row[0], row[1] is not None, row[1]))
     df = from_rows(spark, rows, "n int, word string")
-    placed = with_place(df, [-F.col("n"), "word"], min_block_rows=1)
+    with settings(spark, MANY_PARTITIONS):
+        placed = with_place(df, [-F.col("n"), "word"])
     assert rows_of(placed) == Counter((*row, place) for place, row in enumerate(in_order))
 
 
@@ -84,6 +85,22 @@ def test_a_hot_key_is_totalled_by_many_tasks(spark):
     assert totals.agg(F.max("n")).first()[0] == 30_000
 
 
+def test_blocks_are_the_same_in_every_run(spark):
+    def blocks() -> Counter:
+        totals = with_running_totals(spark.range(5000), ["id"], {"n": F.lit(1)}, min_block_rows=100)
+        return rows_of(totals.withColumn("block", F.spark_partition_id()))
+
+    assert blocks() == blocks()
+
+
+def test_placed_rows_come_in_order_without_another_shuffle(spark):
+    with settings(spark, MANY_PARTITIONS):
+        placed = with_place(spark.range(1000), [-F.col("id")])
+    assert "Exchange" not in plan_of(placed)
+    assert placed.collect() == [(999 - place, place) for place in range(1000)]
+    assert largest_partition_share(placed) < 0.2
+
+
 def test_first_rows_in_list_order_and_by_value(spark):
     numbers = from_list(spark, [5, 7, 8, 6, 9, 1, 2, 9, 4], "num int", slices=2)
     numbers = numbers.withColumnRenamed("place", "pos")
