@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
 
-_USER_DAY = r"\A[^,]++,(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_USER_DAY = rf"\A[^,]++,(?!0000){_DATE}\z"
 
 
 def user_of(line: ColumnOrName) -> Column:
@@ -21,6 +22,18 @@ def day_of(line: ColumnOrName) -> Column:
     return F.when(as_column(line).rlike(_USER_DAY), day)
 
 
+def fault_of(line: ColumnOrName) -> Column:
+    """The first reason why :func:`day_of` finds no date in a line; null for a valid line."""
+    line = as_column(line)
+    return (
+        F.when(F.trim(line) == "", "blank")
+        .when(F.size(F.split(line, ",", 3)) != 2, "not two fields")
+        .when(line.startswith(","), "no user")
+        .when(~line.rlike(rf",{_DATE}\z"), "other date format")
+        .when(day_of(line).isNull(), "impossible date")
+    )
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.weekday(day))

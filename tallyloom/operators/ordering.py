@@ -1,4 +1,4 @@
-"""Places, running totals, slices and top rows of ordered data.
+"""Places, running totals, medians, slices and top rows of ordered data.
 
 A window over a whole list, or over a hot key, runs in a single task. These operators cut the
 order into blocks of similar size instead. Each block is worked on by its own task and learns
@@ -89,15 +89,39 @@ def with_running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    in_block = {f"_own_{name}": F.sum(value).over(so_far) for name, value in totals.items()}
+    summed = blocked.repartitionById(len(borders) + 1, block).withColumns(in_block)
     sums = (
-        (F.zeroifnull(F.sum(value).over(so_far)) + F.zeroifnull(f"_before.{name}")).alias(name)
-        for name, value in totals.items()
+        (F.zeroifnull(f"_own_{name}") + F.zeroifnull(f"_before.{name}")).alias(name)
+        for name in totals
     )
-    by_block = blocked.repartitionById(len(borders) + 1, block)
-    with_carried = null_safe_join(by_block, F.broadcast(carried), ["_block", *keys], "left")
+    with_carried = null_safe_join(summed, F.broadcast(carried), ["_block", *keys], "left")
     return with_carried.select(*df.columns, *sums)
 
 
+def median_by_key(
+    df: DataFrame, keys: Sequence[str], value: str, min_block_rows: int = MIN_TASK_ROWS
+) -> DataFrame:
+    """The exact ``median`` of each key's non-null values; a key without any has no row.
+
+    Spark's own median holds all distinct values of a key in one task. Here a running balance, the
+    rows up to a value less the rows after it, is kept in blocks. It crosses zero at the median.
+    """
+    # A key's subtotal has a null value, so it comes first and opens the balance.
+    step = F.when(F.grouping(value) == 1, -1).otherwise(2) * F.count("*")
+    steps = checkpoint(
+        df.where(F.col(value).isNotNull())
+        .groupingSets([[*keys, value], list(keys)], *keys, value)
+        .agg(step.alias("_step"))
+    )
+    return (
+        with_running_totals(steps, [value], {"_balance": "_step"}, keys, min_block_rows)
+        .where(F.col("_balance").between(0, F.col("_step")))
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
+    )
+
+
 def with_place(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows by ``order`` and add each one's zero-based ``place``.
 

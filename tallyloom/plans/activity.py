@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import element, neighbours
 from tallyloom.functions.columns import computed_once
-from tallyloom.functions.days import day_of, longest_gap, streaks, user_of, week_start
+from tallyloom.functions.days import day_of, fault_of, longest_gap, streaks, user_of, week_start
 
 
 def parse_user_days(lines: DataFrame) -> DataFrame:
@@ -25,6 +25,15 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return lines.where(day_of("line").isNull())
 
 
+def faults_by_file(lines: DataFrame) -> DataFrame:
+    """Count each file's invalid lines by their ``fault``, with the ``first_line`` that shows it."""
+    return (
+        invalid_lines(lines)
+        .groupBy("file_name", fault_of("line").alias("fault"))
+        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line"))
+    )
+
+
 def calendars(user_days: DataFrame) -> DataFrame:
     """One row per user, with the sorted array of their distinct active ``days``.
 

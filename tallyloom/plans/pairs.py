@@ -56,5 +56,31 @@ def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def heavy_keys(left: DataFrame, right: DataFrame, min_share: float) -> DataFrame:
+    """The keys with at least ``min_share`` of the left rows, the right rows or the joined rows.
+
+    Run it before a join or cogroup to learn what these will cost. ``share`` is the largest of the
+    key's three shares, and there are at most 3 / ``min_share`` such keys.
+    """
+    left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    figures = {
+        "left_rows": left_rows,
+        "right_rows": right_rows,
+        "joined_rows": left_rows.cast("decimal(19,0)") * right_rows,
+    }
+    sizes = (
+        _both(left, right)
+        .groupBy("pair_key")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    totals = sizes.agg(F.struct(*(F.sum(name).alias(name) for name in figures))).scalar()
+    shares = (F.try_divide(F.col(name).cast("double"), f"totals.{name}") for name in figures)
+    return (
+        sizes.withColumn("totals", totals)
+        .select(*sizes.columns, F.greatest(*shares).alias("share"))
+        .where(F.col("share") >= min_share)
+    )
+
+
 def _both(left: DataFrame, right: DataFrame) -> DataFrame:
     return side_by_side(left.select("pair_key", "amount"), right.select("pair_key", "amount"))

@@ -36,7 +36,15 @@ def topic_mixes(
     A word says nothing about topics if it is in one file only or in most files. A file with no
     other words gets an even mix and no main topic.
     """
-    files = _file_vectors(lines, slots)
+    counts = checkpoint(
+        lines.select("file_name", F.explode_outer(words("line")).alias("word"))
+        .groupBy("file_name", "word")
+        .agg(F.count("*").alias("n"))
+    ).withColumn("slot", F.pmod(F.hash("word"), F.lit(slots)))
+    most_files = max(2, lines.select("file_name").distinct().count() // 2)
+    is_telling = F.col("word").isNotNull() & F.col("files").between(2, most_files)
+
+    files = _file_vectors(counts, is_telling)
     model = _first_topics(files, topics, slots)
     for _ in range(iterations):
         model = _improved_topics(files, model)
@@ -50,30 +58,21 @@ def topic_mixes(
     return (
         files.withColumn("topic_mix", mix_of("slots", "counts"))
         .withColumn("main_topic", F.when(F.size("slots") > 0, heaviest))
-        .join(F.broadcast(_topic_words(files, model)), "main_topic", "left")
+        .join(F.broadcast(_topic_words(counts, is_telling, model)), "main_topic", "left")
         .select("file_name", "topic_mix", "main_topic", "topic_words")
     )
 
 
-def _file_vectors(lines: DataFrame, slots: int) -> DataFrame:
-    """The ``slots`` of each file's telling words, with their ``counts`` and top ``words``."""
-    counts = checkpoint(
-        lines.select("file_name", F.explode_outer(words("line")).alias("word"))
-        .groupBy("file_name", "word")
-        .agg(F.count("*").alias("n"))
-    )
-    most_files = lines.agg(F.greatest(F.count_distinct("file_name") / 2, F.lit(2))).scalar()
-    is_telling = F.col("word").isNotNull() & F.col("files").between(2, most_files)
-    slot = F.when(is_telling, F.pmod(F.hash("word"), F.lit(slots))).alias("slot")
-    entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "n", "word")))
+def _file_vectors(counts: DataFrame, is_telling: Column) -> DataFrame:
+    """The ``slots`` of each file's telling words, with their ``counts``."""
+    entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "n")))
     return checkpoint(
         with_key_aggregate(counts, ["word"], {"files": F.count("*")}, spread_by="file_name")
-        .select("file_name", slot, "n", "word")
-        .groupBy("file_name", "slot")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "word"))["word"].alias("word"))
+        .groupBy("file_name", F.when(is_telling, F.col("slot")).alias("slot"))
+        .agg(F.sum("n").alias("n"))
         .repartition("file_name")
         .groupBy("file_name")
-        .agg(entries.slot.alias("slots"), entries.n.alias("counts"), entries.word.alias("words"))
+        .agg(entries.slot.alias("slots"), entries.n.alias("counts"))
     )
 
 
@@ -122,14 +121,16 @@ def _improved_topics(files: DataFrame, model: np.ndarray) -> np.ndarray:
     return _as_distributions(summed.reshape(model.shape))
 
 
-def _topic_words(files: DataFrame, model: np.ndarray) -> DataFrame:
+def _topic_words(counts: DataFrame, is_telling: Column, model: np.ndarray) -> DataFrame:
     """One row per topic, with the most frequent word of each of its heaviest slots."""
     ranked = np.argsort(-model, axis=1, kind="stable")[:, :_LABEL_WORDS]
     places = [(topic, place, slot) for (topic, place), slot in np.ndenumerate(ranked)]
-    heaviest = from_rows(files.sparkSession, places, "main_topic int, place int, slot int")
+    heaviest = from_rows(counts.sparkSession, places, "main_topic int, place int, slot int")
     return (
-        files.select(F.inline(F.arrays_zip("slots", "counts", "words")).alias("slot", "n", "word"))
-        .join(F.broadcast(heaviest), "slot")
+        counts.join(F.broadcast(heaviest), "slot")
+        .groupBy("main_topic", "place", "word")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("files"))
+        .where(is_telling)
         .groupBy("main_topic", "place")
         .agg(F.max(F.struct("n", "word"))["word"].alias("word"))
         .groupBy("main_topic")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import computed_once
-from tallyloom.functions.text import consists_of, split_fields, trim_trailing
+from tallyloom.functions.text import consists_of, plain_spelling, split_fields, trim_trailing
 from tallyloom.operators.ordering import first_rows_per_key, with_running_totals
 from tallyloom.operators.reuse import checkpoint
 
@@ -68,6 +68,28 @@ def visit_counts(lines: DataFrame, *by: str) -> DataFrame:
     return teacher_visits(parse_visits(tally_lines(lines, *by)), *by)
 
 
+def cleaned_visit_counts(lines: DataFrame) -> DataFrame:
+    """Count the ``visits`` of each teacher's page over all ``spellings`` of its URL.
+
+    Outer spaces, ASCII case, the scheme, ``www.``, a query, a fragment and trailing slashes make
+    no difference. The course is the first label of the host however deep the path is. A last field
+    with a dot, such as ``favicon.ico``, is a file and not a teacher.
+    """
+    address = F.substring_index(F.substring_index("line", "?", 1), "#", 1)
+    bare = F.regexp_replace(plain_spelling(address), r"\A(https?://)?(www\.)?", "")
+    path = F.col("path")
+    host, teacher = F.substring_index(path, "/", 1), F.substring_index(path, "/", -1)
+    course = F.substring_index(host, ".", 1)
+    return (
+        tally_lines(lines)
+        .select("visits", bare.alias("bare"))
+        .select("visits", computed_once(path=trim_trailing("bare", "/")))
+        .where(path.contains("/") & host.contains(".") & (course != "") & ~teacher.contains("."))
+        .groupBy(course.alias("course"), teacher.alias("teacher"))
+        .agg(F.sum("visits").alias("visits"), F.count("*").alias("spellings"))
+    )
+
+
 def top_teachers(counts: DataFrame, n: int) -> DataFrame:
     """The ``n`` most visited teachers of each course. Ties go to the smaller name."""
     ranked = first_rows_per_key(counts, ["course"], [F.desc("visits"), "teacher"], n)

@@ -16,8 +16,8 @@ from tallyloom.operators.custom import Aggregator, combine_by_key
 from tallyloom.operators.folds import ADD, LARGEST, Fold
 from tallyloom.operators.grouping import cogroup, cogroup_in_pages, group_rows, group_values
 from tallyloom.operators.joins import join_on_key
-from tallyloom.operators.ordering import first_rows_per_key, with_running_totals
-from tallyloom.plans.pairs import join_totals, reconcile
+from tallyloom.operators.ordering import first_rows_per_key, median_by_key, with_running_totals
+from tallyloom.plans.pairs import heavy_keys, join_totals, reconcile
 from tallyloom.sources.tables import read_table, table_path
 
 _SLICED_PAIRS = """
@@ -300,6 +300,36 @@ FROM left_pairs
 """
 
 
+def median_amount_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact median of each key's amounts, found without gathering any key in one place."""
+    return median_by_key(read_table(spark, tables_dir, "left_pairs"), ["pair_key"], "amount")
+
+
+MEDIAN_AMOUNT_BY_KEY_SQL = """
+SELECT pair_key, median(amount::DOUBLE) AS median
+FROM left_pairs WHERE amount IS NOT NULL GROUP BY pair_key
+"""
+
+
+def heavy_pair_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys with 1% or more of the rows of either list or of their join."""
+    return heavy_keys(*_both_lists(spark, tables_dir), min_share=0.01)
+
+
+HEAVY_PAIR_KEYS_SQL = f"""
+WITH {_BOTH_SIDES}, sizes AS (
+    SELECT pair_key, count(*) FILTER (is_left) AS left_rows,
+           count(*) FILTER (NOT is_left) AS right_rows,
+           (left_rows * right_rows)::DECIMAL(38, 0) AS joined_rows
+    FROM both_sides GROUP BY pair_key
+)
+SELECT *, greatest(left_rows / nullif(sum(left_rows) OVER (), 0),
+                   right_rows / nullif(sum(right_rows) OVER (), 0),
+                   joined_rows / nullif(sum(joined_rows) OVER (), 0)) AS share
+FROM sizes QUALIFY share >= 0.01
+"""
+
+
 def _both_lists(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "left_pairs"), read_table(spark, tables_dir, "right_pairs")
 

@@ -49,6 +49,25 @@ FROM valid_lines GROUP BY user_id, active_day
 """
 
 
+def user_log_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why lines of each file are invalid, how many are, and where to find the first of them."""
+    return activity.faults_by_file(read_table(spark, tables_dir, "user_day_lines"))
+
+
+USER_LOG_FAULTS_SQL = """
+WITH cut AS (SELECT *, string_split(line, ',') AS fields FROM user_day_lines)
+SELECT file_name,
+       CASE WHEN trim(line, ' ') = '' THEN 'blank'
+            WHEN len(fields) <> 2 THEN 'not two fields'
+            WHEN fields[1] = '' THEN 'no user'
+            WHEN fields[2] NOT SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' THEN 'other date format'
+            WHEN fields[2] LIKE '0000%' OR try_cast(fields[2] AS DATE) IS NULL
+                THEN 'impossible date' END AS fault,
+       count(*) AS n_lines, min(line_no) AS first_line
+FROM cut WHERE fault IS NOT NULL GROUP BY ALL
+"""
+
+
 def user_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run of consecutive days on which a user was active."""
     return activity.streak_rows(_calendars(spark, tables_dir))

@@ -76,6 +76,27 @@ def flatten_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEACHER_VISITS_SQL = f"WITH {VISITS_CTE} SELECT * FROM counts"
 
 
+def cleaned_teacher_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visits of each teacher's page, with the many spellings of its URL counted as one."""
+    return visits.cleaned_visit_counts(read_table(spark, tables_dir, "visit_lines"))
+
+
+CLEANED_TEACHER_VISITS_SQL = """
+WITH addresses AS (
+    SELECT line, translate(trim(regexp_extract(line, '^[^?#]*'), ' '),
+                           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    FROM visit_lines
+), cut AS (
+    SELECT line,
+           string_split(rtrim(regexp_replace(address, '^(https?://)?(www[.])?', ''), '/'), '/') AS f
+    FROM addresses
+)
+SELECT string_split(f[1], '.')[1] AS course, f[-1] AS teacher, count(*) AS visits,
+       count(DISTINCT line) AS spellings
+FROM cut WHERE len(f) > 1 AND strpos(f[1], '.') > 1 AND strpos(f[-1], '.') = 0 GROUP BY ALL
+"""
+
+
 def top_teachers_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most visited teachers of each course."""
     return visits.top_teachers(_counts(spark, tables_dir), 3)

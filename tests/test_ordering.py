@@ -1,8 +1,9 @@
-"""Places, running totals, slices and top rows, against plain Python."""
+"""Places, running totals, medians, slices and top rows, against plain Python."""
 
 from __future__ import annotations
 
 import random
+import statistics
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ordering import (
     first_rows,
     first_rows_per_key,
+    median_by_key,
     with_place,
     with_running_totals,
     with_slice,
@@ -24,6 +26,9 @@ POSITIONS = {
     "dense": list(range(-500, 500)),
     "clustered": [-(2**63), *range(10**12, 10**12 + 3000, 3), 2**40, 2**63 - 1],
 }
+WORDS = [None, "", '"', "\\", "\uff76", "\U0001f34b", *(f"w{n}" for n in range(100))]
+COUNTED_WORDS = [(n, word) for n in range(3) for word in WORDS]
+RANKED_WORDS = sorted(COUNTED_WORDS, key=lambda row: (-row[0], row[1] is not None, row[1]))
 
 
 @pytest.mark.parametrize("slices", [1, 2, 5, 300])
@@ -68,14 +73,34 @@ def test_running_totals_per_key(spark, min_block_rows):
     assert rows_of(totals) == expected
 
 
+@pytest.mark.parametrize("min_block_rows", [1, 10_000])
+def test_medians_are_exact_for_keys_cut_into_blocks(spark, min_block_rows):
+    rng = random.Random(2)
+    values = {
+        "odd": [rng.randrange(-300, 300) for _ in range(901)],
+        "even": rng.sample(range(10**6), 600),
+        "two runs": [1, 1, 4, 4],
+        "all equal": [7] * 50,
+        "wide": [2**31 - 1, 2**31 - 2],
+        None: [3],
+    }
+    rows = [(key, value) for key in values for value in [None, *values[key]]] + [("empty", None)]
+    df = from_rows(spark, rows, "key string, value int")
+    medians = median_by_key(df, ["key"], "value", min_block_rows)
+    assert rows_of(medians) == Counter((key, statistics.median(values[key])) for key in values)
+
+
+def test_running_totals_follow_an_order_of_several_columns(spark):
+    df = from_rows(spark, COUNTED_WORDS, "n int, word string")
+    counted = with_running_totals(df, [-F.col("n"), "word"], {"rank": F.lit(1)}, min_block_rows=1)
+    assert rows_of(counted) == Counter((*row, rank) for rank, row in enumerate(RANKED_WORDS, 1))
+
+
 def test_places_follow_an_order_of_several_columns(spark):
-    words = [None, "", '"', "\\", "\uff76", "\U0001f34b", *(f"w{n}" for n in range(100))]
-    rows = [(n, word) for n in range(3) for word in words]
-    in_order = sorted(rows, key=lambda row: (-row[0], row[1] is not None, row[1]))
-    df = from_rows(spark, rows, "n int, word string")
+    df = from_rows(spark, COUNTED_WORDS, "n int, word string")
     with settings(spark, MANY_PARTITIONS):
         placed = with_place(df, [-F.col("n"), "word"])
-    assert rows_of(placed) == Counter((*row, place) for place, row in enumerate(in_order))
+    assert rows_of(placed) == Counter((*row, place) for place, row in enumerate(RANKED_WORDS))
 
 
 def test_a_hot_key_is_totalled_by_many_tasks(spark):

@@ -42,9 +42,12 @@ QUERIES = [
     (pairs.reconcile_pairs, pairs.RECONCILE_PAIRS_SQL),
     (pairs.top_amounts_per_key, pairs.TOP_AMOUNTS_PER_KEY_SQL),
     (pairs.running_total_by_key, pairs.RUNNING_TOTAL_BY_KEY_SQL),
+    (pairs.median_amount_by_key, pairs.MEDIAN_AMOUNT_BY_KEY_SQL),
+    (pairs.heavy_pair_keys, pairs.HEAVY_PAIR_KEYS_SQL),
     (visits.url_fields, visits.URL_FIELDS_SQL),
     (visits.custom_row_function, visits.VISIT_ROWS_SQL),
     (visits.flatten_key, visits.TEACHER_VISITS_SQL),
+    (visits.cleaned_teacher_visits, visits.CLEANED_TEACHER_VISITS_SQL),
     (visits.top_teachers_per_course, visits.TOP_TEACHERS_PER_COURSE_SQL),
     (visits.course_reports_saved, visits.TEACHER_RANKING_SQL),
     (visits.course_summary, visits.COURSE_SUMMARY_SQL),
@@ -53,6 +56,7 @@ QUERIES = [
     (visits.courses_sharing_teachers, visits.COURSES_SHARING_TEACHERS_SQL),
     (visits.linked_course_groups, visits.LINKED_COURSE_GROUPS_SQL),
     (users.user_days_load, users.USER_DAYS_SQL),
+    (users.user_log_faults, users.USER_LOG_FAULTS_SQL),
     (users.user_streaks, users.USER_STREAKS_SQL),
     (users.user_activity_summary, users.USER_ACTIVITY_SUMMARY_SQL),
     (users.daily_active_users, users.DAILY_ACTIVE_USERS_SQL),
