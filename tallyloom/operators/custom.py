@@ -11,7 +11,7 @@ from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, groupby, islice
+from itertools import chain, compress, groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -54,11 +54,21 @@ def map_rows(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The ``keep`` columns and ``mapping(value)`` of each row whose ``column`` passes ``test``."""
+    selected, added, result = _prepared(df, column, schema, keep)
+    row_type = pa.struct(added)
 
-    def expand(value: Any) -> tuple:
-        return (mapping(value),) if test is None or test(value) else ()
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            *kept, tested = batch.columns
+            values = _to_values(tested)
+            if test is not None:
+                passed = list(map(bool, map(test, values)))
+                mask = pa.array(passed, pa.bool_())
+                kept, values = [array.filter(mask) for array in kept], compress(values, passed)
+            mapped = pa.array(list(map(mapping, values)), row_type)
+            yield pa.RecordBatch.from_arrays(kept + mapped.flatten(), names=result.names)
 
-    return expand_rows(df, column, expand, schema, keep)
+    return selected.mapInArrow(run, result)
 
 
 def expand_rows(
@@ -69,10 +79,8 @@ def expand_rows(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each tuple that ``expand(value)`` yields, after its row's ``keep`` columns."""
-    selected = df.select(*keep, F.col(column).alias("_value"))
-    added = StructType.fromDDL(schema)
-    result = StructType(selected.schema.fields[:-1] + added.fields)
-    numbered = to_arrow_schema(added).insert(0, pa.field("origin", pa.int32()))
+    selected, added, result = _prepared(df, column, schema, keep)
+    numbered = added.insert(0, pa.field("origin", pa.int32()))
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -167,6 +175,15 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
 
+def _prepared(
+    df: DataFrame, column: str, schema: str, keep: Sequence[str]
+) -> tuple[DataFrame, pa.Schema, StructType]:
+    """The columns to send to Python, the schema of those it adds, and that of the result."""
+    selected = df.select(*keep, F.col(column).alias("_value"))
+    added = StructType.fromDDL(schema)
+    return selected, to_arrow_schema(added), StructType(selected.schema.fields[:-1] + added.fields)
+
+
 def _to_rows(batches: Batches) -> Iterator[tuple]:
     return chain.from_iterable(zip(*map(_to_values, batch.columns)) for batch in batches)
 

@@ -19,6 +19,9 @@ from tallyloom.functions.columns import ColumnOrName, as_column
 from tallyloom.operators.ordering import with_running_totals
 from tallyloom.operators.reuse import checkpoint
 
+# One run may cover more pages than an array holds, so its pages are listed in lots.
+_PAGES_PER_LOT = 4096
+
 
 def group_values(
     df: DataFrame,
@@ -73,8 +76,12 @@ def cogroup_in_pages(
         F.call_function("div", place, F.lit(page_size)) for place in (start, end - 1)
     )
     page_start = F.col("page_no") * page_size
-    on_pages = runs.withColumn("page_no", F.explode(F.sequence(first_page, last_page))).withColumn(
-        "_copies", F.least(end, page_start + page_size) - F.greatest(start, page_start)
+    lots = F.sequence(first_page, last_page, F.lit(_PAGES_PER_LOT))
+    pages = F.sequence("_lot", F.least(last_page, F.col("_lot") + _PAGES_PER_LOT - 1))
+    on_pages = (
+        runs.withColumn("_lot", F.explode(lots))
+        .withColumn("page_no", F.explode(pages))
+        .withColumn("_copies", F.least(end, page_start + page_size) - F.greatest(start, page_start))
     )
     return _spell_out(on_pages, [*keys, "page_no"], source_of)
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import math
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +32,8 @@ _MAX_BLOCKS = 32_768
 _PROBES_PER_BLOCK = 64
 # Bounds each histogram that is fetched while looking for the start of a slice.
 _MAX_BINS = 1 << 17
+# Ranges are tested one after another, so many bins are cheaper to look up in a set.
+_MAX_RANGES = 16
 
 
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
@@ -212,8 +216,16 @@ def _slice_starts(df: DataFrame, position: Column, slices: int) -> list[int]:
             return bins[holding].tolist()
 
         is_kept = np.isin(bins, bins[holding])
-        inside = df.where(F.shiftright(position, shift).isin(bins[is_kept].tolist()))
+        inside = df.where(_in_bins(position, bins[is_kept].tolist(), shift))
         places -= np.where(is_kept, 0, sizes).cumsum()[holding]
         if sizes[holding].max() <= 1 << bits:
             # So few rows remain that each can have its own bin.
             shift = 0
+
+
+def _in_bins(position: Column, bins: list[int], shift: int) -> Column:
+    """Whether a position is in one of ``bins``. As ranges, they let a scan skip row groups."""
+    if len(bins) > _MAX_RANGES:
+        return F.shiftright(position, shift).isin(bins)
+    ranges = (position.between(number << shift, ((number + 1) << shift) - 1) for number in bins)
+    return reduce(operator.or_, ranges)

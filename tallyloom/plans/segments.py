@@ -15,6 +15,15 @@ Centres = list[list[float]]
 _WEEKDAYS = range(7)
 # How far a centre may lie from the mean of its users.
 _TOLERANCE = 0.005
+# As SQL, this takes one call to the JVM in each iteration instead of one per operator.
+_NEAREST = """
+array_min(transform(centres, (centre, segment) -> named_struct(
+    'distance', aggregate(
+        zip_with(shares, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap
+    ),
+    'segment', segment,
+    'centre', centre
+)))"""
 
 
 def weekday_segments(users: DataFrame, segments: int) -> DataFrame:
@@ -67,14 +76,6 @@ def _k_means(habits: DataFrame, segments: int) -> Centres:
 
 def _with_nearest(df: DataFrame, centres: Centres) -> DataFrame:
     """Add the ``segment`` nearest to ``shares``, its ``centre`` and the squared ``distance``."""
-
-    def candidate(centre: Column, segment: Column) -> Column:
-        squares = F.zip_with("shares", centre, lambda share, at: F.pow(share - at, 2))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(
-            distance.alias("distance"), segment.alias("segment"), centre.alias("centre")
-        )
-
     constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    nearest = F.array_min(F.transform(constant, candidate))
-    return df.withColumn("nearest", nearest).select(*df.columns, "nearest.*")
+    with_centres = df.withColumn("centres", constant)
+    return with_centres.withColumn("nearest", F.expr(_NEAREST)).select(*df.columns, "nearest.*")

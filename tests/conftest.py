@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import AWKWARD_ROWS
 from tests.support import write_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +22,8 @@ def spark():
         .appName("tallyloom-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Most plans run once on a few rows, which never repays the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

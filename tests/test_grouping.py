@@ -70,3 +70,10 @@ def test_pages_are_the_whole_arrays_cut_up(spark, page_size):
 
     inputs = {"left": from_rows(spark, left, PAIRS), "right": from_rows(spark, right, PAIRS)}
     assert rows_of(cogroup_in_pages(inputs, ["key"], "value", page_size)) == bag(expected)
+
+
+def test_one_repeated_value_may_fill_any_number_of_pages(spark):
+    rows = spark.range(20_001).select(F.lit("hot").alias("key"), F.lit(1).alias("value"))
+    pages = cogroup_in_pages({"values": rows}, ["key"], "value", page_size=2)
+    full_pages = [("hot", page_no, [1, 1]) for page_no in range(10_000)]
+    assert rows_of(pages) == bag([*full_pages, ("hot", 10_000, [1])])
