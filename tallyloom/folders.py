@@ -82,6 +82,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name. Fail if that name is taken."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """Return the text of a small bookkeeping file."""
     file_system, location = _locate(spark, path)

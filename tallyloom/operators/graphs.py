@@ -36,9 +36,10 @@ def component_roots(
     spark = links.sparkSession
     root_folder = checkpoint_root(spark)
     saved = OwnedPaths(spark, root_folder)
-    schema = links.toDF("node", "root").schema.toDDL()
+    between_two = links.toDF("node", "root").where(F.col("node") != F.col("root"))
     # From here on, each link points from its larger node to its smaller one.
-    pending = map_partitions(links, partial(_local_stars, at_once=links_at_once), schema)
+    local_stars = partial(_local_stars, at_once=links_at_once)
+    pending = map_partitions(between_two, local_stars, between_two.schema.toDDL())
     while True:
         # A written table has true size statistics; those of a checkpoint multiply with each join.
         name = saved.new_name("components")

@@ -44,9 +44,9 @@ def join_on_key(
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, got {how!r}")
-    if how in ("inner", "left") and _fits(right, broadcast_bytes):
+    if how in ("inner", "left") and fits(right, broadcast_bytes):
         return null_safe_join(_spread_if_small(left), F.broadcast(right), keys, how)
-    if how in ("inner", "right") and _fits(left, broadcast_bytes):
+    if how in ("inner", "right") and fits(left, broadcast_bytes):
         return null_safe_join(F.broadcast(left), _spread_if_small(right), keys, how)
 
     hot_keys = _hot_keys(left, right, keys, hot_rows)
@@ -78,7 +78,7 @@ def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _fits(df: DataFrame, limit: int) -> bool:
+def fits(df: DataFrame, limit: int) -> bool:
     """Whether the rows take at most ``limit`` bytes once they are unpacked.
 
     Spark's estimate rules out large inputs for free. It is the size of compressed files, though,
