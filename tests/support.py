@@ -122,8 +122,9 @@ def stop_at_commit(number: int) -> Iterator[None]:
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(table_path(tables_dir, table)).create_view(table)
+        for path in Path(tables_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
