@@ -58,13 +58,24 @@ class BytePairCodec:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of a whole text; none for null or empty. No string is a special token."""
-        encoder = self._encoder
-        return sliced_udf(lambda texts: encoder.get().encode(texts), "array<int>")(text_of(text))
+        return sliced_udf(self.encode_array, "array<int>")(text_of(text))
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that token ids spell; none for null. A null or unknown id spells U+FFFD."""
-        spellings = self._spellings
-        return sliced_udf(lambda lists: _spelled(lists, spellings.get()), "binary")(ids)
+        return sliced_udf(self.decode_array, "binary")(ids)
+
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """``encode`` for code that already runs in a Python worker, on texts that are not null."""
+        return self._encoder.get().encode(texts)
+
+    def decode_array(self, id_lists: pa.Array) -> pa.Array:
+        """``decode`` for code that already runs in a Python worker."""
+        spellings = self._spellings.get()
+        unknown = len(spellings) - 1
+        ids = id_lists.flatten().fill_null(unknown).to_numpy()
+        tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        return pc.binary_join(as_lists(tokens, lengths), b"")
 
 
 def parse_ranks(content: bytes) -> dict[str, int]:
@@ -171,11 +182,3 @@ def _spellings(ranks: dict[str, int]) -> pa.Array:
     for token, rank in ranks.items():
         spellings[rank] = token.encode("latin-1")
     return pa.array(spellings, pa.binary())
-
-
-def _spelled(lists: pa.Array, spellings: pa.Array) -> pa.Array:
-    unknown = len(spellings) - 1
-    ids = lists.flatten().fill_null(unknown).to_numpy()
-    tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.binary_join(as_lists(tokens, lengths), b"")

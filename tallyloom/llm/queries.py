@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.folders import work_folder
 from tallyloom.llm.bpe import BytePairCodec
-from tallyloom.llm.frames import saved, word_count
+from tallyloom.llm.frames import saved, text_of, word_count
 from tallyloom.llm.impact_search import quantised, top_inner_products
 from tallyloom.llm.mixing import Mix, cycled_weights, plan_mix
 from tallyloom.llm.near_duplicates import near_duplicate_classes
@@ -31,7 +31,7 @@ from tallyloom.llm.toxicity import ToxicityModel, with_toxicity
 from tallyloom.llm.toxicity_training import fit_toxicity
 from tallyloom.llm.vocabularies import vocabulary_path
 from tallyloom.llm.warc import read_archives, with_original, write_archives
-from tallyloom.llm.workers import sliced_udf
+from tallyloom.llm.workers import as_list, sliced_udf
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -55,20 +55,27 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids) in the multilingual vocabulary."""
     codec = BytePairCodec(docs.sparkSession, vocabulary_path(RANKS_FILE))
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+
+    # One function for both ways, because each further one takes another worker process per task.
+    def round_trip(texts: pa.Array) -> pa.Array:
+        id_lists = codec.encode_array(texts)
+        ids = id_lists.flatten().to_numpy().astype("<u4")
+        packed = (ids[start:end] for start, end in pairwise(id_lists.offsets.to_pylist()))
+        columns = {
+            "n_tokens": id_lists.value_lengths(),
+            "ids_sha256": _digests(packed),
+            "decoded_sha256": _digests(as_list(codec.decode_array(id_lists))),
+            "token_ids": id_lists,
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string, token_ids array<int>"
+    both_ways = sliced_udf(round_trip, fields)(text_of("text"))
+    return docs.select("doc_id", both_ways.alias("coded")).select("doc_id", "coded.*")
 
 
-def _id_digests(lists: pa.Array) -> list[str]:
-    """The SHA-256 of each list of ids, as little-endian unsigned 32-bit integers."""
-    ids = lists.flatten().to_numpy().astype("<u4")
-    borders = np.append(0, lists.value_lengths().to_numpy().cumsum())
-    return [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(borders)]
+def _digests(contents: Iterable) -> list[str]:
+    return [hashlib.sha256(content).hexdigest() for content in contents]
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,15 +67,16 @@ def sliced_udf(compute: Callable[..., pa.Array | list], returns: str) -> Callabl
     """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def typed(values: pa.Array | list) -> pa.Array:
-        return pa.array(values, arrow_type) if isinstance(values, list) else values.cast(arrow_type)
-
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in slices(columns[0]))
-        return pa.concat_arrays([typed([]), *map(typed, parts)])
+    def run(batches):
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(columns[0]):
+                part = compute(*(column[rows] for column in columns))
+                is_plain = isinstance(part, list)
+                yield pa.array(part, arrow_type) if is_plain else part.cast(arrow_type)
 
     # The results are repeatable. The mark stops Catalyst from copying the call into every use.
-    return F.arrow_udf(run, returns).asNondeterministic()
+    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
 
 
 def map_large_rows(
