@@ -13,10 +13,9 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyloom.folders import OwnedPaths, checkpoint_root
 from tallyloom.operators.custom import map_partitions
 from tallyloom.operators.keys import HOT_KEY_ROWS, with_key_aggregate
-from tallyloom.operators.reuse import checkpoint, kept
+from tallyloom.operators.reuse import checkpoint, kept, rolling_checkpoint
 from tallyloom.session import task_count, tasks_for
 
 LINKS_AT_ONCE = 500_000
@@ -33,18 +32,13 @@ def component_roots(
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), alternate, so
     even a long chain takes only about a logarithmic number of iterations.
     """
-    spark = links.sparkSession
-    root_folder = checkpoint_root(spark)
-    saved = OwnedPaths(spark, root_folder)
+    save = rolling_checkpoint(links.sparkSession, "components")
     between_two = links.toDF("node", "root").where(F.col("node") != F.col("root"))
     # From here on, each link points from its larger node to its smaller one.
     local_stars = partial(_local_stars, at_once=links_at_once)
     pending = map_partitions(between_two, local_stars, between_two.schema.toDDL())
     while True:
-        # A written table has true size statistics; those of a checkpoint multiply with each join.
-        name = saved.new_name("components")
-        current = checkpoint(pending.distinct(), f"{root_folder}/{name}")
-        saved.remove_all_but({name})
+        current = save(pending.distinct())
         if _is_star_forest(current):
             return current
         pending = _small_star(_large_star(current, hot_rows), hot_rows)
@@ -88,10 +82,11 @@ def page_rank(
         if node_count == 0:
             return nodes.withColumn("score", F.lit(0.0))
         state, base = idle, 1 / node_count
+        save = rolling_checkpoint(nodes.sparkSession, "scores")
         for _ in range(iterations):
             passed_on = Observation()
             received = _pass_scores(state, base + damping * F.col("received"), shares, idle)
-            state = checkpoint(received.observe(passed_on, F.sum("received").alias("total")))
+            state = save(received.observe(passed_on, F.sum("received").alias("total")))
             # Whatever did not travel along a link is spread evenly.
             base = (1 - damping * passed_on.get["total"]) / node_count
     return state.select("node", (base + damping * F.col("received")).alias("score"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.folders import checkpoint_root
+from tallyloom.folders import OwnedPaths, checkpoint_root
 
 IN_MEMORY = StorageLevel.MEMORY_AND_DISK_DESER
 
@@ -39,3 +39,20 @@ def checkpoint(df: DataFrame, folder: str | None = None) -> DataFrame:
         return df.checkpoint()
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def rolling_checkpoint(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """Return a ``checkpoint`` for the steps of a loop, which removes each when the next is saved.
+
+    The steps are written tables, whose size statistics are true and do not multiply with each join.
+    """
+    root = checkpoint_root(spark)
+    owned = OwnedPaths(spark, root)
+
+    def save(df: DataFrame) -> DataFrame:
+        name = owned.new_name(label)
+        current = checkpoint(df, f"{root}/{name}")
+        owned.remove_all_but({name})
+        return current
+
+    return save

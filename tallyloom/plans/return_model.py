@@ -1,9 +1,16 @@
-"""Learning how likely a user is to come back."""
+"""Learning how likely a user is to come back.
+
+The chance is a logistic curve in the logarithm of a user's absence. Absence is the days since the
+last activity plus less than one more, the more the rarer the user came in the weeks before. So
+regularity ranks the users of one last day, and never overrules recency: a short or unusual log can
+misjudge how steep the curve is, but not the order of the users.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +18,21 @@ from tallyloom.operators.reuse import checkpoint
 from tallyloom.plans.activity import calendars, parse_user_days
 from tallyloom.sources.local_lists import from_rows
 
-_FEATURES = ("days_away", "active_in_week", "active_in_month", "days_known")
-# Beyond these, a longer absence or acquaintance says nothing new.
-_MAX_DAYS_AWAY = 365
-_MAX_DAYS_KNOWN = 28
-# Users are learned from as they stood one, two and three horizons before the cutoff.
-_SNAPSHOTS = 3
+_HABIT_DAYS = 28
+# The chance falls with absence at least this steeply, whatever the log says.
+_MAX_SLOPE = -0.05
 # One regular who returns and one long-gone user who does not. This weak prior keeps the fit
 # defined for a log that is too short to show both outcomes.
-_PRIOR_EXAMPLES = [(0, 7, 28, 28, True, 1), (_MAX_DAYS_AWAY, 0, 0, 28, False, 1)]
+_PRIOR_EXAMPLES = [(0.0, True, 1), (365.0, False, 1)]
 
 
-def return_scores(lines: DataFrame, horizon_days: int) -> DataFrame:
+def return_scores(lines: DataFrame, horizon_days: int, snapshots: int = 3) -> DataFrame:
     """Score each user's chance of being active in the last ``horizon_days`` of the user log.
 
     The cutoff lies that many days before the latest ``landed_at``. The result has the users known
-    by then, whether they ``returned`` and their ``score``. The logistic regression and its inputs
-    see nothing dated after the cutoff, so ``returned`` is a held-out outcome.
+    by then, whether they ``returned`` and their ``score``. The model learns from all users as they
+    stood one, two and up to ``snapshots`` horizons before the cutoff. It sees nothing dated after
+    the cutoff, so ``returned`` is a held-out outcome.
     """
     last_landed = lines.agg(F.max(F.unix_date(F.col("landed_at").cast("date")))).first()[0]
     cutoff = (last_landed or 0) - horizon_days
@@ -42,50 +47,44 @@ def return_scores(lines: DataFrame, horizon_days: int) -> DataFrame:
             F.exists(days, lambda day: day.between(1, horizon_days)).alias("returned"),
         )
     )
-    weights, bias = _fit(_examples(users, horizon_days))
-    logit = sum((weight * value for weight, value in zip(weights, _inputs())), F.lit(bias))
-    return users.withColumns(_features("past")).select(
-        "user_id", "returned", (1 / (1 + F.exp(-logit))).alias("score")
-    )
-
-
-def _features(past: str) -> dict[str, Column]:
-    """Describe a user by their active days up to day 0."""
-    values = (
-        F.least(-F.array_max(past), F.lit(_MAX_DAYS_AWAY)),
-        F.size(F.filter(past, lambda day: day > -7)),
-        F.size(F.filter(past, lambda day: day > -28)),
-        F.least(-F.array_min(past), F.lit(_MAX_DAYS_KNOWN)),
-    )
-    return dict(zip(_FEATURES, values, strict=True))
+    slope, bias = _fit(_examples(users, horizon_days, snapshots))
+    logit = bias + slope * F.log1p(_absence("past"))
+    return users.select("user_id", "returned", (1 / (1 + F.exp(-logit))).alias("score"))
 
 
-def _inputs() -> list[Column]:
-    return [F.log1p(name) for name in _FEATURES]
+def _absence(past: str) -> Column:
+    """A user's absence at day 0, from their active days up to then."""
+    habit = F.size(F.filter(past, lambda day: day > -_HABIT_DAYS))
+    return -F.array_max(past) + 1 / (habit + 2)
 
 
-def _examples(users: DataFrame, horizon_days: int) -> DataFrame:
-    """Count users by features and outcome, so the training set does not grow with the users."""
-    earlier = F.lit([horizon_days * (n + 1) for n in range(_SNAPSHOTS)])
+def _examples(users: DataFrame, horizon_days: int, snapshots: int) -> DataFrame:
+    """Count users by absence and outcome, so the training set does not grow with the users."""
+    earlier = F.lit([horizon_days * (n + 1) for n in range(snapshots)])
     shifted = F.transform("past", lambda day: day + F.col("shift"))
-    snapshots = (
+    return (
         users.withColumn("shift", F.explode(earlier))
         .where(F.get("past", 0) + F.col("shift") <= 0)
         .select(
             F.filter(shifted, lambda day: day <= 0).alias("then"),
             F.exists(shifted, lambda day: day.between(1, horizon_days)).alias("outcome"),
         )
+        .select(_absence("then").alias("absence"), "outcome")
+        .groupBy("absence", "outcome")
+        .count()
     )
-    return snapshots.withColumns(_features("then")).groupBy(*_FEATURES, "outcome").count()
 
 
-def _fit(examples: DataFrame) -> tuple[list[float], float]:
+def _fit(examples: DataFrame) -> tuple[float, float]:
     prior = from_rows(examples.sparkSession, _PRIOR_EXAMPLES, examples.schema.toDDL())
     training = checkpoint(examples.union(prior)).select(
-        array_to_vector(F.array(*_inputs())).alias("features"),
+        array_to_vector(F.array(F.log1p("absence"))).alias("features"),
         F.col("outcome").cast("double").alias("label"),
         "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5).fit(training)
+    falling = Matrices.dense(1, 1, [_MAX_SLOPE])
+    model = LogisticRegression(
+        weightCol="count", regParam=0.001, tol=1e-5, upperBoundsOnCoefficients=falling
+    ).fit(training)
     # The last digits depend on the order in which tasks finish, and would make reruns differ.
-    return [round(float(weight), 6) for weight in model.coefficients], round(model.intercept, 6)
+    return round(float(model.coefficients[0]), 6), round(model.intercept, 6)

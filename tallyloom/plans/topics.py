@@ -1,158 +1,132 @@
-"""Learning the topics of text files by probabilistic latent semantic analysis (Hofmann, 1999).
+"""Learning the topics of text files by concept decomposition (Dhillon and Modha, 2001).
 
-A topic is a distribution over slots, into which words are hashed. That bounds the model, a matrix
-of topics by slots, and each file's vector, whatever the size of the vocabulary. Every learning
-step is one pass over the file vectors. Topics start from dissimilar files, because random starts,
-as in MLlib's LDA, often merge two topics for good.
+A file is a unit vector of TF-IDF weights, in which every word counts and common ones count little.
+A topic is the direction of the sum of its files. Files move to their nearest topic until that no
+longer helps. The model is a table with one row per word and one column per topic, so it grows with
+the vocabulary across the cluster, and every step is a join and a sum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
-from tallyloom.operators.custom import Batches
 from tallyloom.operators.keys import with_key_aggregate
-from tallyloom.operators.reuse import checkpoint
+from tallyloom.operators.ordering import first_rows_per_key
+from tallyloom.operators.reuse import checkpoint, rolling_checkpoint
 from tallyloom.sources.local_lists import from_rows
 
 _LABEL_WORDS = 5
-_MAX_MIX_STEPS = 25
-_MIX_TOLERANCE = 0.001
-# Keeps every slot possible in every topic.
-_PSEUDO_COUNT = 0.01
+# A file this close to the start of a topic is a copy of it, and starts none of its own.
+_SAME_DIRECTION = 1 - 1e-9
 
 
-def topic_mixes(
-    lines: DataFrame, topics: int, iterations: int = 5, slots: int = 8192
-) -> DataFrame:
+def topic_mixes(lines: DataFrame, topics: int, tolerance: float = 1e-3) -> DataFrame:
     """One row per file: its ``topic_mix``, its ``main_topic`` and that topic's ``topic_words``.
 
-    A word says nothing about topics if it is in one file only or in most files. A file with no
-    other words gets an even mix and no main topic.
+    Learning stops when the files' total similarity to their topics grows by less than the share
+    ``tolerance``. A file's mix then shares out the weight of each of its words among the topics
+    that have it. Only a file without any word has an even mix and no main topic.
     """
-    counts = checkpoint(
-        lines.select("file_name", F.explode_outer(words("line")).alias("word"))
-        .groupBy("file_name", "word")
-        .agg(F.count("*").alias("n"))
-    ).withColumn("slot", F.pmod(F.hash("word"), F.lit(slots)))
-    most_files = max(2, lines.select("file_name").distinct().count() // 2)
-    is_telling = F.col("word").isNotNull() & F.col("files").between(2, most_files)
-
-    files = _file_vectors(counts, is_telling)
-    model = _first_topics(files, topics, slots)
-    for _ in range(iterations):
-        model = _improved_topics(files, model)
-
-    @F.arrow_udf("array<double>")
-    def mix_of(file_slots: pa.Array, counts: pa.Array) -> pa.Array:
-        mixes = [_mix(model[:, held], n) for held, n in _vectors(file_slots, counts)]
-        return pa.array(mixes, pa.list_(pa.float64()))
+    files = checkpoint(lines.select("file_name").distinct())
+    cells = checkpoint(_unit_vectors(lines, files.count()))
+    starts = [(name, topic) for topic, name in enumerate(_dissimilar_files(cells, topics))]
+    members = from_rows(lines.sparkSession, starts, "file_name string, topic int")
+
+    save, cohesion = rolling_checkpoint(lines.sparkSession, "topics"), 0.0
+    while True:
+        before, (model, cohesion) = cohesion, _directions(cells, members, topics, save)
+        if cohesion <= before * (1 + tolerance):
+            break
+        nearness = _sums_by_file(cells, model, [F.col("weight") * t for t in _columns(topics)])
+        members = nearness.select("file_name", _largest("sums").alias("topic"))
 
-    heaviest = F.array_position("topic_mix", F.array_max("topic_mix")).cast("int") - 1
+    in_all_topics = sum(_columns(topics))
+    shares = [F.col("weight") ** 2 * topic / in_all_topics for topic in _columns(topics)]
+    mixes = _sums_by_file(cells, model, shares).withColumn("main_topic", _largest("sums"))
+    mix = F.coalesce("sums", F.lit([1 / topics] * topics)).alias("topic_mix")
     return (
-        files.withColumn("topic_mix", mix_of("slots", "counts"))
-        .withColumn("main_topic", F.when(F.size("slots") > 0, heaviest))
-        .join(F.broadcast(_topic_words(counts, is_telling, model)), "main_topic", "left")
-        .select("file_name", "topic_mix", "main_topic", "topic_words")
+        files.join(mixes, "file_name", "left")
+        .join(F.broadcast(_topic_words(model, topics)), "main_topic", "left")
+        .select("file_name", mix, "main_topic", "topic_words")
     )
 
 
-def _file_vectors(counts: DataFrame, is_telling: Column) -> DataFrame:
-    """The ``slots`` of each file's telling words, with their ``counts``."""
-    entries = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "n")))
-    return checkpoint(
-        with_key_aggregate(counts, ["word"], {"files": F.count("*")}, spread_by="file_name")
-        .groupBy("file_name", F.when(is_telling, F.col("slot")).alias("slot"))
-        .agg(F.sum("n").alias("n"))
-        .repartition("file_name")
-        .groupBy("file_name")
-        .agg(entries.slot.alias("slots"), entries.n.alias("counts"))
+def _unit_vectors(lines: DataFrame, file_count: int) -> DataFrame:
+    """The ``weight`` of each word in each file, beside the ``size`` of that file."""
+    counts = (
+        lines.select("file_name", F.explode(words("line")).alias("word"))
+        .groupBy("file_name", "word")
+        .agg(F.count("*").alias("n"))
     )
-
-
-def _first_topics(files: DataFrame, topics: int, slots: int) -> np.ndarray:
-    """Start each topic from the file that is largest and least like the earlier ones."""
-    starts = np.zeros((topics, slots))
-    for start in starts:
-        directions = starts / np.linalg.norm(starts, axis=1, keepdims=True).clip(min=1)
-        best = files.select("slots", "counts").orderBy(_unlike(directions).desc(), "file_name")
-        for held, counts in best.take(1):
-            start[held] = counts
-    return _as_distributions(starts)
-
-
-def _unlike(directions: np.ndarray) -> Column:
-    """A file's size times the square of its cosine distance from the nearest direction."""
-
-    @F.arrow_udf("double")
-    def unlike(file_slots: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                n.sum() * (1 - (directions[:, held] @ n).max() / max(np.linalg.norm(n), 1)) ** 2
-                for held, n in _vectors(file_slots, counts)
-            ],
-            pa.float64(),
+    spread = with_key_aggregate(counts, ["word"], {"files": F.count("*")}, spread_by="file_name")
+    raw = F.col("n") * F.ln((file_count + 1) / F.col("files"))
+    totals = {"squares": F.sum(F.col("raw") ** 2), "size": F.sum("n")}
+    weighed = with_key_aggregate(spread.withColumn("raw", raw), ["file_name"], totals, "word")
+    weight = (F.col("raw") / F.sqrt("squares")).alias("weight")
+    return weighed.select("file_name", "word", "size", weight)
+
+
+def _dissimilar_files(cells: DataFrame, topics: int) -> list[str]:
+    """Pick, one by one, the large file least like those before. Random starts merge topics."""
+    starts: list[str] = []
+    while len(starts) < topics:
+        picked = cells.where(F.col("file_name").isin(starts)).select(
+            "word", F.col("file_name").alias("start"), F.col("weight").alias("start_weight")
         )
-
-    return unlike("slots", "counts")
+        product = F.col("weight") * F.col("start_weight")
+        cosines = (F.sum(F.when(F.col("start") == name, product)) for name in starts)
+        best = (
+            cells.join(picked, "word", "left")
+            .groupBy("file_name", "size")
+            .agg(F.array_max(F.array(F.lit(0.0), *cosines)).alias("cosine"))
+            .where(F.col("cosine") < _SAME_DIRECTION)
+            .orderBy(F.round(F.sqrt("size") * (1 - F.col("cosine")) ** 2, 6).desc(), "file_name")
+            .first()
+        )
+        if best is None:
+            break
+        starts.append(best.file_name)
+    return starts
 
 
-def _improved_topics(files: DataFrame, model: np.ndarray) -> np.ndarray:
-    """Share out each file's counts among the topics, and make new topics of the shares."""
+def _directions(
+    cells: DataFrame, members: DataFrame, topics: int, save: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, float]:
+    """The unit vector of each topic's ``members``, and their total similarity to those vectors."""
+    sums = (
+        F.sum(F.when(F.col("topic") == topic, F.col("weight")).otherwise(0)).alias(f"topic_{topic}")
+        for topic in range(topics)
+    )
+    summed = save(cells.join(members, "file_name").groupBy("word").agg(*sums))
+    found = summed.agg(*(F.sqrt(F.zeroifnull(F.sum(t**2))) for t in _columns(topics))).first()
+    scaled = {f"topic_{t}": F.col(f"topic_{t}") / (length or 1) for t, length in enumerate(found)}
+    return summed.withColumns(scaled), sum(found)
 
-    def share_out(batches: Batches) -> Batches:
-        shares = np.zeros_like(model)
-        for batch in batches:
-            for held, counts in _vectors(*batch.columns):
-                joint = _mix(model[:, held], counts)[:, None] * model[:, held]
-                shares[:, held] += joint / joint.sum(axis=0) * counts
-        cells = np.flatnonzero(shares)
-        yield pa.record_batch({"cell": cells, "share": shares.flat[cells]})
 
-    parts = files.select("slots", "counts").mapInArrow(share_out, "cell bigint, share double")
-    cells, totals = parts.groupBy("cell").sum("share").toArrow().columns
-    summed = np.bincount(cells.to_numpy(), totals.to_numpy(), minlength=model.size)
-    return _as_distributions(summed.reshape(model.shape))
+def _sums_by_file(cells: DataFrame, model: DataFrame, terms: list[Column]) -> DataFrame:
+    sums = F.array(*map(F.sum, terms)).alias("sums")
+    return cells.join(model, "word").groupBy("file_name").agg(sums)
 
 
-def _topic_words(counts: DataFrame, is_telling: Column, model: np.ndarray) -> DataFrame:
-    """One row per topic, with the most frequent word of each of its heaviest slots."""
-    ranked = np.argsort(-model, axis=1, kind="stable")[:, :_LABEL_WORDS]
-    places = [(topic, place, slot) for (topic, place), slot in np.ndenumerate(ranked)]
-    heaviest = from_rows(counts.sparkSession, places, "main_topic int, place int, slot int")
+def _topic_words(model: DataFrame, topics: int) -> DataFrame:
+    """One row per topic, with its heaviest words."""
+    by_topic = F.posexplode(F.array(*_columns(topics)))
+    weights = model.select("word", by_topic.alias("main_topic", "w"))
+    heaviest_first = [F.round("w", 9).desc(), "word"]
     return (
-        counts.join(F.broadcast(heaviest), "slot")
-        .groupBy("main_topic", "place", "word")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("files"))
-        .where(is_telling)
-        .groupBy("main_topic", "place")
-        .agg(F.max(F.struct("n", "word"))["word"].alias("word"))
+        first_rows_per_key(weights.where("w > 0"), ["main_topic"], heaviest_first, _LABEL_WORDS)
         .groupBy("main_topic")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words"))
     )
 
 
-def _vectors(file_slots: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for held, n in zip(file_slots, counts, strict=True):
-        yield held.values.to_numpy(), n.values.to_numpy()
-
-
-def _mix(chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The mix of topics that best explains a file, given each topic's chances of its slots."""
-    mix = np.full(len(chances), 1 / len(chances))
-    for _ in range(_MAX_MIX_STEPS if counts.size else 0):
-        before, mix = mix, mix * (chances @ (counts / (mix @ chances))) / counts.sum()
-        if (mix - before).max() < _MIX_TOLERANCE:
-            break
-    return mix
+def _columns(topics: int) -> list[Column]:
+    return [F.col(f"topic_{topic}") for topic in range(topics)]
 
 
-def _as_distributions(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + _PSEUDO_COUNT
-    return smoothed / smoothed.sum(axis=1, keepdims=True)
+def _largest(values: str) -> Column:
+    return F.array_position(values, F.array_max(values)).cast("int") - 1

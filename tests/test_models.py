@@ -12,13 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.days import day_of
+from tallyloom.plans.activity import parse_user_days
 from tallyloom.plans.return_model import return_scores
 from tallyloom.plans.segments import weekday_segments
 from tallyloom.plans.topics import topic_mixes
 from tallyloom.queries import users, words
 from tallyloom.sources.local_lists import from_rows
 from tallyloom.sources.tables import read_table
-from tests.support import run_sql
+from tests.support import LANDED, run_sql
 
 
 def active_days(tables: str) -> dict[str, list[date]]:
@@ -56,6 +57,29 @@ def test_scores_rank_held_out_returns_as_well_as_recency(spark, sample_tables):
     assert np.mean(scores) == pytest.approx(np.mean(returned), abs=0.1)
 
 
+def assert_ranks_as_well_as_recency(lines) -> None:
+    cutoff = lines.agg(F.max("landed_at")).first()[0].date() - timedelta(14)
+    known = parse_user_days(lines).where(F.col("active_day") <= cutoff)
+    last_days = dict(known.groupBy("user_id").agg(F.max(F.unix_date("active_day"))).collect())
+    user_ids, returned, scores = zip(*return_scores(lines, 14).collect())
+    recency = [last_days[user] for user in user_ids]
+    assert area_under_roc(scores, returned) >= area_under_roc(recency, returned) - 0.02
+
+
+@pytest.mark.parametrize("days", [20, 30, 31, 45])
+def test_a_short_log_ranks_as_well_as_recency(spark, data_dir, days):
+    lines = read_table(spark, str(data_dir / "sf0.1"), "user_day_lines")
+    end = date(2023, 11, 6) + timedelta(days)
+    assert_ranks_as_well_as_recency(lines.where(F.col("landed_at").cast("date") < end))
+
+
+def test_users_absent_for_over_a_year_are_still_told_apart(spark):
+    lines = [f"u{n},{date(2022, 12, 1) - timedelta(n)}" for n in range(300)]
+    lines += [f"u{n},2024-02-25" for n in range(150)]
+    log = [(line, LANDED) for line in lines]
+    assert_ranks_as_well_as_recency(from_rows(spark, log, "line string, landed_at timestamp_ntz"))
+
+
 def test_activity_after_the_cutoff_changes_no_score(spark, sample_tables):
     lines = read_table(spark, sample_tables, "user_day_lines")
     is_later = day_of("line") > F.lit(cutoff_of(sample_tables))
@@ -101,11 +125,14 @@ def test_segments_are_fewer_only_if_habits_are(spark, users_per_weekday):
 
 def test_every_file_gets_a_mix(spark, tables):
     files = run_sql("SELECT DISTINCT file_name FROM word_lines", tables)[0].to_pylist()
+    worded = "SELECT DISTINCT file_name FROM word_lines WHERE trim(line, ' ') <> ''"
+    with_words = run_sql(worded, tables)[0].to_pylist()
     rows = words.file_topics(spark, tables).collect()
     assert sorted(row.file_name for row in rows) == sorted(files)
     for row in rows:
         assert sum(row.topic_mix) == pytest.approx(1)
         assert min(row.topic_mix) >= 0
+        assert (row.main_topic is not None) == (row.file_name in with_words)
         assert row.topic_mix[row.main_topic or 0] == max(row.topic_mix)
 
 
@@ -126,3 +153,18 @@ def test_planted_topics_are_found_without_their_labels(spark):
         themes_of_topic[row.main_topic][theme] += 1
         assert {word.partition("-")[0] for word in row.topic_words} == {theme}
     assert all(len(found) == 1 for found in themes_of_topic.values())
+
+
+def test_a_theme_of_most_files_and_one_of_a_single_file_in_a_large_vocabulary(spark):
+    # Made-up prose with 10,000 possible words for each theme.
+    rng, files_of = random.Random(1), {"sea": 12, "sky": 7, "soil": 1}
+    lines = [
+        (f"{theme}-{n}", " ".join(f"{theme}-{rng.randrange(10_000)} the" for _ in range(3000)))
+        for theme, files in files_of.items()
+        for n in range(files)
+    ]
+    rows = topic_mixes(from_rows(spark, lines, "file_name string, line string"), topics=3).collect()
+    themes = Counter((row.file_name.partition("-")[0], row.main_topic) for row in rows)
+    assert {theme: files for (theme, _), files in themes.items()} == files_of
+    assert {topic for _, topic in themes} == {0, 1, 2}
+    assert all(max(row.topic_mix) > 0.5 for row in rows)
