@@ -6,8 +6,9 @@ and return in Arrow batches of bounded size, so neither a partition nor a key is
 
 from __future__ import annotations
 
+import math
 import pickle
-from collections import defaultdict, namedtuple
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegralType, StringType, StructField, StructType
+
+from tallyloom.session import task_count
 
 Batches = Iterator[pa.RecordBatch]
 Sink = Callable[[int, Iterator[tuple]], None]
@@ -146,19 +149,22 @@ def combine_by_key(
 
     Each task folds its rows into one state per key before the shuffle, so a hot key moves a few
     states and none of its rows. A task hands on its states whenever it holds ``max_open_states``.
+    Keys may be nested, and are equal as in a ``groupBy``: null equals null and NaN equals NaN.
     """
     pairs = df.select(*keys, F.col(value).alias("_value"))
     key_fields = pairs.schema.fields[:-1]
     partial = StructType([*key_fields, StructField("_state", BinaryType())])
     result = StructType([*key_fields, *StructType.fromDDL(aggregator.schema)])
     partial_arrow, result_arrow = to_arrow_schema(partial), to_arrow_schema(result)
+    is_plain = all(isinstance(field.dataType, (StringType, IntegralType)) for field in key_fields)
+    comparable = tuple if is_plain else _comparable
 
     def update(batches: Batches) -> Batches:
-        states = _partial_states(_to_rows(batches), aggregator, max_open_states)
+        states = _partial_states(_to_rows(batches), aggregator, comparable, max_open_states)
         return to_batches(((*key, pickle.dumps(state)) for key, state in states), partial_arrow)
 
     def merge(batches: Batches) -> Batches:
-        return to_batches(_merged_rows(_to_rows(batches), aggregator), result_arrow)
+        return to_batches(_merged_rows(_to_rows(batches), aggregator, comparable), result_arrow)
 
     return (
         pairs.mapInArrow(update, partial)
@@ -168,6 +174,31 @@ def combine_by_key(
     )
 
 
+def combine_all(df: DataFrame, value: str, aggregator: Aggregator) -> DataFrame:
+    """Exactly one row, with what ``aggregator`` makes of all values, nulls included.
+
+    Each task folds its rows into one state, and the states are merged in two levels. So rows are
+    never shuffled, and no task merges more than a small share of the states.
+    """
+    start = pickle.dumps(aggregator.start)
+
+    def update(rows: Iterator[tuple]) -> Iterator[tuple]:
+        values = (value for (value,) in rows)
+        yield (pickle.dumps(reduce(aggregator.update, values, pickle.loads(start))),)
+
+    def merged(rows: Iterator[tuple]) -> Any:
+        states = (pickle.loads(state) for (state,) in rows)
+        return reduce(aggregator.merge, states, pickle.loads(start))
+
+    spark, schema = df.sparkSession, "state binary"
+    states = map_partitions(df.select(value), update, schema)
+    branches = states.repartition(math.isqrt(task_count(spark)))
+    fewer = map_partitions(branches, lambda rows: [(pickle.dumps(merged(rows)),)], schema)
+    # The neutral state makes the last task run even if there are no rows.
+    last = fewer.union(spark.range(0, 1, 1, 1).select(F.lit(start))).repartition(1)
+    return map_partitions(last, lambda rows: [aggregator.finish(merged(rows))], aggregator.schema)
+
+
 def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
     """Pack tuples into Arrow batches of bounded size."""
     remaining, row_type = iter(rows), pa.struct(schema)
@@ -197,21 +228,36 @@ def _to_values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
-def _partial_states(
-    rows: Iterator[tuple], aggregator: Aggregator, max_open_states: int
-) -> Iterator[tuple[tuple, Any]]:
-    start = pickle.dumps(aggregator.start)
-    states: dict[tuple, Any] = defaultdict(lambda: pickle.loads(start))
-    for row in rows:
-        key = row[:-1]
-        states[key] = aggregator.update(states[key], row[-1])
-        if len(states) >= max_open_states:
-            yield from states.items()
-            states.clear()
-    yield from states.items()
+def _comparable(value: Any) -> Any:
+    """A hashable stand-in for a key, equal for exactly the keys that Spark groups together."""
+    if isinstance(value, dict):
+        return tuple(map(_comparable, value.values()))
+    if isinstance(value, (list, tuple)):
+        return tuple(map(_comparable, value))
+    return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
 
-def _merged_rows(sorted_states: Iterator[tuple], aggregator: Aggregator) -> Iterator[tuple]:
-    for key, rows in groupby(sorted_states, key=lambda row: row[:-1]):
-        state = reduce(aggregator.merge, (pickle.loads(row[-1]) for row in rows))
+def _partial_states(
+    rows: Iterator[tuple], aggregator: Aggregator, comparable: Callable, max_open_states: int
+) -> Iterator[list]:
+    """Yield [key, state] pairs that together cover all rows."""
+    start, entries = pickle.dumps(aggregator.start), {}
+    for row in rows:
+        key = comparable(row[:-1])
+        if (entry := entries.get(key)) is None:
+            if len(entries) >= max_open_states:
+                yield from entries.values()
+                entries.clear()
+            entry = entries[key] = [row[:-1], pickle.loads(start)]
+        entry[1] = aggregator.update(entry[1], row[-1])
+    yield from entries.values()
+
+
+def _merged_rows(
+    sorted_states: Iterator[tuple], aggregator: Aggregator, comparable: Callable
+) -> Iterator[tuple]:
+    for _, rows in groupby(sorted_states, key=lambda row: comparable(row[:-1])):
+        *key, first = next(rows)
+        others = (pickle.loads(row[-1]) for row in rows)
+        state = reduce(aggregator.merge, others, pickle.loads(first))
         yield (*key, *aggregator.finish(state))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyloom.functions.columns import ColumnOrName, as_column
 
@@ -60,6 +61,11 @@ class Fold:
         gathered = self.within.gather(F.when(is_inside, as_column(self.value)))
         return self.within(_seed_column(self.seed), gathered)
 
+    def accumulator_type(self, df: DataFrame) -> DataType:
+        """The one type that holds the seed, a partial of the values of ``df`` and their merge."""
+        partial = self.partial(F.lit(True))
+        return df.agg(self.across(partial, partial)).schema[0].dataType
+
 
 def fold_all(
     df: DataFrame, value: ColumnOrName, seed: object, slices: int, rule: Rule = ADD
@@ -72,7 +78,7 @@ def fold_all(
     if slices < 1:
         raise ValueError(f"slices must be positive, got {slices}")
     start = _seed_column(seed)
-    all_seeds = F.aggregate(F.array_repeat(start, slices), start, rule.apply)
+    all_seeds = _merged(F.array_repeat(start, slices), start, Fold(value, seed, rule, rule), df)
     return df.agg(rule(all_seeds, rule.gather(as_column(value))).alias("total"))
 
 
@@ -90,7 +96,7 @@ def aggregate_all(sliced: DataFrame, fold: Fold, slices: int) -> DataFrame:
         lambda slice_no: F.coalesce(F.try_element_at("by_slice", slice_no), seed),
     )
     return by_slice.select(partials.alias("partials")).withColumn(
-        "total", _merge_in_order(F.col("partials"), seed, fold.across)
+        "total", _merged(F.col("partials"), seed, fold, sliced)
     )
 
 
@@ -106,7 +112,7 @@ def aggregate_by_key(
     return _partials(sliced, keys, folds, slices).select(
         *keys,
         *(
-            _merge_in_order(rest[name], first[name], fold.across).alias(name)
+            _merged(rest[name], first[name], fold, sliced).alias(name)
             for name, fold in folds.items()
         ),
     )
@@ -132,8 +138,10 @@ def _partials(
     )
 
 
-def _merge_in_order(partials: Column, start: Column, merge: Merge) -> Column:
-    return F.aggregate(partials, start, lambda merged, partial: merge(merged, partial))
+def _merged(partials: Column, start: Column, fold: Fold, rows: DataFrame) -> Column:
+    """Merge in order. Decimals widen with every sum, so each step is cast back to one type."""
+    kind = fold.accumulator_type(rows)
+    return F.aggregate(partials, start.cast(kind), lambda a, b: fold.across(a, b).cast(kind))
 
 
 def _seed_column(seed: object) -> Column:

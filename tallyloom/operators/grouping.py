@@ -2,6 +2,7 @@
 
 Equal values are counted map-side and cross the shuffle once, as a run of (value, copies). They
 are spelled out only in the last step. Arrays are ascending with nulls first and keep repeats.
+Values that have no order, such as maps, come in any.
 
 A whole group is one row, and a Spark row ends at 2 GB. :func:`cogroup_in_pages` gives the same
 values for groups of any size. Where values are only going to be reduced, aggregate them directly.
@@ -9,6 +10,7 @@ values for groups of any size. Where values are only going to be reduced, aggreg
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -36,7 +38,12 @@ def group_values(
 
 def group_rows(df: DataFrame, key: Column, key_name: str, name: str) -> DataFrame:
     """One row per value of the computed ``key``, with the array ``name`` of its whole rows."""
-    return group_values(df.withColumn(key_name, key), [key_name], F.struct(*df.columns), name)
+    return group_values(keyed_rows(df, key, key_name, name), [key_name], name, name)
+
+
+def keyed_rows(df: DataFrame, key: Column, key_name: str, name: str) -> DataFrame:
+    """Each row's computed ``key`` beside the struct ``name`` of the row as it was."""
+    return df.select(key.alias(key_name), F.struct("*").alias(name))
 
 
 def cogroup(
@@ -65,12 +72,12 @@ def cogroup_in_pages(
     if page_size < 1:
         raise ValueError(f"page_size must be positive, got {page_size}")
     sources, source_of = _distinct_sources(inputs)
-    runs = with_running_totals(
-        checkpoint(_runs(sources, keys, value)),
-        order=_value_columns(len(sources)),
-        totals={"_end": "_copies"},
-        keys=[*keys, "_source"],
-    )
+    counted = checkpoint(_runs(sources, keys, value))
+    order = [
+        column if _has_order(counted, column) else F.to_json(F.struct(column))
+        for column in _value_columns(len(sources))
+    ]
+    runs = with_running_totals(counted, order, {"_end": "_copies"}, keys=[*keys, "_source"])
     start, end = F.col("_end") - F.col("_copies"), F.col("_end")
     first_page, last_page = (
         F.call_function("div", place, F.lit(page_size)) for place in (start, end - 1)
@@ -120,16 +127,22 @@ def _spell_out(
     # Runs are distinct already, so they are cheaper to shuffle as rows than as partial lists.
     by_key = runs.repartition(*keys) if partitions is None else runs.repartition(partitions, *keys)
     grouped = by_key.groupBy(*keys).agg(
-        *(_sorted_values(source, column).alias(column) for source, column in enumerate(columns))
+        *(_values(runs, source, column).alias(column) for source, column in enumerate(columns))
     )
     return grouped.select(
         *keys, *(F.col(columns[source]).alias(name) for name, source in source_of.items())
     )
 
 
-def _sorted_values(source: int, column: str) -> Column:
+def _has_order(df: DataFrame, column: str) -> bool:
+    return not re.search(r"\bmap<|\bvariant\b(?!:)", df.schema[column].dataType.simpleString())
+
+
+def _values(runs: DataFrame, source: int, column: str) -> Column:
     too_many = F.raise_error(F.lit("a group does not fit in one row; use cogroup_in_pages"))
     copies = F.coalesce(F.col("_copies").try_cast("int"), too_many)
     run = F.struct(F.col(column).alias("value"), copies.alias("copies"))
-    own_runs = F.sort_array(F.collect_list(F.when(F.col("_source") == source, run)))
+    own_runs = F.collect_list(F.when(F.col("_source") == source, run))
+    if _has_order(runs, column):
+        own_runs = F.sort_array(own_runs)
     return F.flatten(F.transform(own_runs, lambda run: F.array_repeat(run.value, run.copies)))

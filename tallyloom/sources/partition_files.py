@@ -21,15 +21,21 @@ def partition_file_sink(spark: SparkSession, folder: str, schema: StructType) ->
 
     An attempt writes under a hidden name of its own, and renames the file after its partition
     when it is complete. A broken attempt is never read, and a repeated one lands on the same name.
+    Workers open the folder with Arrow's default settings for its scheme. For other credentials, or
+    a scheme that only Hadoop knows, use :func:`arrow_file_sink`.
     """
     require_new(spark, folder)
     make_folder(spark, folder)
     # Workers reach the folder through Arrow, which has its own name for Hadoop's S3 scheme.
     uri = quote(qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    return lambda index, rows: arrow_file_sink(*FileSystem.from_uri(uri), schema)(index, rows)
+
+
+def arrow_file_sink(file_system: FileSystem, root: str, schema: StructType) -> Sink:
+    """The same sink for an existing folder ``root`` on the caller's own Arrow file system."""
     arrow_schema = to_arrow_schema(schema)
 
     def store(index: int, rows: Iterator[tuple]) -> None:
-        file_system, root = FileSystem.from_uri(uri)
         draft = f"{root}/_draft-{uuid.uuid4().hex}"
         with pq.ParquetWriter(draft, arrow_schema, filesystem=file_system) as writer:
             for batch in to_batches(rows, arrow_schema):

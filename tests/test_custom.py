@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections import Counter
 from datetime import date
 
@@ -102,3 +103,20 @@ def test_a_mutable_state_is_never_shared_between_keys(spark, partitions, max_ope
     with settings(spark, SMALL_BATCHES):
         result = rows_of(combined)
     assert result == Counter([(None, 1, 2, 2), ("", 1, 1, 1), ("a", 0, 3, 20), ("a", 1, 3, 20)])
+
+
+COUNTING = custom.Aggregator(0, lambda n, _: n + 1, operator.add, lambda n: (n,), "count long")
+
+
+@pytest.mark.parametrize("key", ["x", "struct(x, 'a' AS y)", "array(x, NULL)"])
+def test_nan_and_nested_keys_group_as_in_spark(spark, key):
+    doubles = "array(double('NaN'), 0.0d, -0.0d, NULL, 1.5d)[id % 5] AS x"
+    rows = spark.range(0, 40, 1, 3).selectExpr("id", doubles).selectExpr("id", f"{key} AS key")
+    counted = custom.combine_by_key(rows, ["key"], "id", COUNTING, max_open_states=3)
+    assert counted.count() == 4
+    assert counted.exceptAll(rows.groupBy("key").count()).isEmpty()
+
+
+@pytest.mark.parametrize("rows", [0, 1, 1000])
+def test_a_whole_list_is_combined_into_exactly_one_row(spark, rows):
+    assert custom.combine_all(spark.range(0, rows, 1, 7), "id", COUNTING).collect() == [(rows,)]

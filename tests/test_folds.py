@@ -96,3 +96,12 @@ def test_few_slices_need_one_shuffle(spark):
     pairs = from_rows(spark, SLICED_PAIRS, PAIRS)
     totals = aggregate_by_key(pairs, ["key"], {"total": Fold("amount", 10)}, 3)
     assert plan_of(totals).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("kind", ["decimal(10,2)", "decimal(38,2)", "double"])
+def test_fractional_values_with_a_whole_seed(spark, kind):
+    value = (F.col("id") + 0.25).cast(kind).alias("v")
+    rows = spark.range(4).select(F.lit("k").alias("key"), F.expr("int(id % 2) AS slice_no"), value)
+    assert fold_all(rows, "v", 10, slices=3).first().total == 47
+    assert aggregate_all(rows, Fold("v", 10, ADD, SUBTRACT), slices=3).first().total == -27
+    assert aggregate_by_key(rows, ["key"], {"t": Fold("v", 1, LARGEST)}, 3).first().t == 5.5

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.grouping import cogroup, cogroup_in_pages, group_rows, group_values
 from tallyloom.operators.layout import partition_count
 from tallyloom.sources.local_lists import from_rows
-from tests.support import bag, plan_of, rows_of
+from tests.support import bag, largest_partition_share, plan_of, rows_of
 
 PAIRS = "key string, value int"
 
@@ -77,3 +77,20 @@ def test_one_repeated_value_may_fill_any_number_of_pages(spark):
     pages = cogroup_in_pages({"values": rows}, ["key"], "value", page_size=2)
     full_pages = [("hot", page_no, [1, 1]) for page_no in range(10_000)]
     assert rows_of(pages) == bag([*full_pages, ("hot", 10_000, [1])])
+
+
+def test_a_key_named_like_a_column_leaves_the_rows_as_they_were(spark):
+    rows = from_rows(spark, [("A", 1)], PAIRS)
+    assert rows_of(group_rows(rows, F.lower("key"), "key", "members")) == bag([("a", [("A", 1)])])
+
+
+def test_maps_are_grouped_whole_and_in_pages(spark):
+    rows = spark.range(5).select(F.lit("k").alias("key"), F.expr("map('n', id % 2)").alias("value"))
+    whole = group_values(rows, ["key"], "value", "maps")
+    for groups in (whole, cogroup_in_pages({"maps": rows}, ["key"], "value", page_size=2)):
+        assert sorted(m["n"] for row in groups.collect() for m in row.maps) == [0, 0, 0, 1, 1]
+
+
+def test_the_pages_of_one_key_are_built_by_several_tasks(spark):
+    rows = spark.range(50_000).select(F.lit("hot").alias("key"), (F.col("id") % 3).alias("value"))
+    assert largest_partition_share(cogroup_in_pages({"v": rows}, ["key"], "value", 100)) < 0.25
