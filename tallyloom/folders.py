@@ -83,7 +83,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name. Fail if that name is taken."""
+    """Give a file or folder another name. Fail if that name is taken."""
     file_system, location = _locate(spark, path)
     _, new_location = _locate(spark, new_path)
     if file_system.exists(new_location) or not file_system.rename(location, new_location):

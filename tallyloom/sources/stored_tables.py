@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from urllib.parse import quote
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,8 @@ class KeyedTable:
 
     ``combine`` makes one row of the rows of each key, in any order and grouping; by default keys
     never repeat. ``remember`` limits how many of the latest batch ids are kept. ``arrange`` lays
-    rows out before they are written. A writer removes the old versions that it wrote itself, and
+    rows out before they are written, in a folder for each value of the last columns, if they are
+    named as ``partition_by``. A writer removes the old versions that it wrote itself, and
     :meth:`obsolete_paths` lists those of earlier runs.
     """
 
@@ -55,6 +56,7 @@ class KeyedTable:
         combine: Transform = lambda rows: rows,
         remember: int | None = None,
         arrange: Transform = lambda rows: rows,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
@@ -62,6 +64,7 @@ class KeyedTable:
         self._combine = combine
         self._remember = remember
         self._arrange = arrange
+        self._partition_by = list(partition_by)
         self._own_paths = folders.OwnedPaths(spark, path)
         self._own_commits: deque[_Commit] = deque(maxlen=_READABLE_VERSIONS)
 
@@ -106,12 +109,14 @@ class KeyedTable:
 
     def _read(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{part}" for part in parts]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return self._combine(rows) if len(paths) > 1 else rows
+        reader = self._spark.read.schema(self._schema)
+        if len(paths) <= 1:
+            return reader.parquet(*paths)
+        return self._combine(reduce(DataFrame.union, map(reader.parquet, paths)))
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         part = self._own_paths.new_name("data/rows")
-        self._arrange(rows).write.parquet(f"{self._path}/{part}")
+        self._arrange(rows).write.partitionBy(self._partition_by).parquet(f"{self._path}/{part}")
         return {part: folders.size_of(self._spark, f"{self._path}/{part}")}
 
     def _publish(self, commit: _Commit) -> None:
@@ -121,28 +126,9 @@ class KeyedTable:
         self._own_paths.remove_all_but(in_use)
 
 
-class AppendOnlyTable:
-    """A table that grows by whole batches of rows. It is empty until something is written."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        spark, commits = self._spark, f"{self._path}/commits"
-        # Each commit is one line, which names the folder of its batch.
-        batches = spark.read.text(commits).collect() if folders.exists(spark, commits) else []
-        paths = (f"{self._path}/{folder}" for (folder,) in batches)
-        return spark.read.schema(self._schema).parquet(*paths)
+class AppendOnlyTable(KeyedTable):
+    """A table that grows by whole batches of rows, which are compacted but never combined."""
 
     def append(self, batch_id: str, rows: DataFrame) -> bool:
         """Add a batch. Return False if it is already in."""
-        commit = f"{self._path}/commits/batch-{quote(batch_id, safe='')}.txt"
-        if folders.exists(self._spark, commit):
-            return False
-        folder = folders.unused_name("data/rows")
-        rows.write.parquet(f"{self._path}/{folder}")
-        folders.publish_small_file(self._spark, commit, folder)
-        return True
+        return self.merge(batch_id, rows)

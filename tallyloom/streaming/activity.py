@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.jobs.user_log import merge_user_states, user_state_table
@@ -12,26 +12,34 @@ from tallyloom.plans.activity import parse_user_days
 from tallyloom.sources.stored_tables import KeyedTable
 from tallyloom.streaming.runs import BATCHES_REMEMBERED, StreamJob, count_table, start_batches
 
-_SEEN = "active_day date, user_id string, first_batch string"
-# A batch with lines for more days than this is checked against all that was seen.
-_MAX_DAYS_IN_FILTER = 1000
+_SEEN = "active_day date, user_id string, first_batch string, day_no int"
 
 
 def keep_daily_users(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the exact number of distinct users of each day current.
 
-    The user days seen so far are stored in order of day, so a batch reads only the days it has
+    The user days seen so far are stored in a folder per day, so a batch opens only the days it has
     lines for, however long the history is. What it does not find there is new, and is counted.
     """
     spark = lines.sparkSession
     counts = count_table(spark, folder, "active_day date", "active_users")
-    seen = KeyedTable(spark, f"{folder}/seen", _SEEN, remember=BATCHES_REMEMBERED, arrange=_by_day)
+    seen = KeyedTable(
+        spark,
+        f"{folder}/seen",
+        _SEEN,
+        remember=BATCHES_REMEMBERED,
+        # Rebalancing gives a small day one file and splits a large one.
+        arrange=lambda rows: rows.hint("rebalance", "day_no"),
+        partition_by=["day_no"],
+    )
 
     def store(batch_id: str, batch: DataFrame) -> None:
-        unseen = _unseen(batch, seen.read()).withColumn("first_batch", F.lit(batch_id))
-        seen.merge(batch_id, unseen)
+        in_batch = _on_days_of(batch)
+        unseen = batch.distinct().join(seen.read().where(in_batch), batch.columns, "left_anti")
+        added = {"first_batch": F.lit(batch_id), "day_no": F.unix_date("active_day")}
+        seen.merge(batch_id, unseen.withColumns(added))
         # Counted from what was stored, so a stop between the two tables loses nothing.
-        new = seen.read().where(F.col("first_batch") == batch_id)
+        new = seen.read().where(in_batch & (F.col("first_batch") == batch_id))
         counts.merge(batch_id, new.groupBy("active_day").agg(F.count("*").alias("active_users")))
 
     user_days = parse_user_days(lines).select("active_day", "user_id")
@@ -46,17 +54,8 @@ def keep_user_streaks(lines: DataFrame, folder: str, every: str | None = None) -
     return StreamJob(query, lambda: table.read().select(*columns))
 
 
-def _by_day(user_days: DataFrame) -> DataFrame:
-    """Cluster rows by day in files of a good size. Rebalancing splits a day that is too large."""
-    return user_days.hint("rebalance", "active_day").sortWithinPartitions("active_day")
-
-
-def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    if seen.isEmpty():
-        return arrived.distinct()
-    # Days travel as numbers, because Python dates before 1583 do not survive as literals.
-    numbers = arrived.select(F.unix_date("active_day")).distinct().take(_MAX_DAYS_IN_FILTER + 1)
-    if len(numbers) <= _MAX_DAYS_IN_FILTER:
-        days = [F.date_from_unix_date(F.lit(number)) for (number,) in numbers]
-        seen = seen.where(F.col("active_day").isin(days))
-    return arrived.distinct().join(seen, arrived.columns, "left_anti")
+def _on_days_of(arrived: DataFrame) -> Column:
+    """Whether a seen row has a day that ``arrived`` has. The calendar bounds the list of those."""
+    # Days travel as numbers, because dates before 1583 do not survive as literals in a filter.
+    days = arrived.select(F.unix_date("active_day")).distinct().collect()
+    return F.expr(f"day_no IN ({', '.join(str(number) for (number,) in days) or 'NULL'})")

@@ -18,7 +18,7 @@ from tallyloom.plans.visits import (
 from tallyloom.plans.words import count_words, token_rows
 from tallyloom.sources.stored_tables import AppendOnlyTable
 from tallyloom.sources.tables import LOG_LINES
-from tallyloom.streaming.runs import StreamJob, count_table, start_batches
+from tallyloom.streaming.runs import BATCHES_REMEMBERED, StreamJob, count_table, start_batches
 
 
 def keep_word_counts(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -46,7 +46,7 @@ def keep_teacher_visits(lines: DataFrame, folder: str, every: str | None = None)
 
 def malformed_lines(spark: SparkSession, folder: str) -> AppendOnlyTable:
     """The lines that :func:`keep_teacher_visits` has set aside, with their origin where known."""
-    return AppendOnlyTable(spark, f"{folder}/malformed", LOG_LINES)
+    return AppendOnlyTable(spark, f"{folder}/malformed", LOG_LINES, remember=BATCHES_REMEMBERED)
 
 
 def keep_daily_visits(lines: DataFrame, folder: str, every: str | None = None) -> StreamJob:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import join_on_key
+from tallyloom import folders
+from tallyloom.operators.joins import BROADCAST_BYTES, fits, join_on_key
 from tallyloom.operators.keys import null_safe_join
 from tallyloom.plans.lines import SHORT_LINE_CHARS, long_lines
+from tallyloom.session import task_count
 from tallyloom.sources.stored_tables import AppendOnlyTable
-from tallyloom.sources.text import read_lines
-from tallyloom.streaming.runs import StreamJob, start, start_batches
+from tallyloom.sources.text import write_lines
+from tallyloom.streaming.runs import BATCHES_REMEMBERED, StreamJob, start_batches
 
 
 def keep_long_lines(
@@ -19,12 +23,21 @@ def keep_long_lines(
 ) -> StreamJob:
     """Append the long lines of a stream to the text folder ``lines`` inside the job's folder.
 
-    Spark's file sink logs the files of finished batches, and its readers see no others.
+    Each batch is written under a hidden name and then renamed after its number, so readers see it
+    whole, and a batch that is repeated after a stop is recognized.
     """
-    output = f"{folder}/lines"
-    text = long_lines(lines, longer_than).select("line")
-    query = start(text.writeStream.format("text").option("path", output), folder, every)
-    return StreamJob(query, lambda: read_lines(lines.sparkSession, output))
+    spark, output = lines.sparkSession, f"{folder}/lines"
+    folders.make_folder(spark, output)
+
+    def store(batch_id: str, batch: DataFrame) -> None:
+        finished = f"{output}/batch-{batch_id:0>12}"
+        if not folders.exists(spark, finished):
+            draft = f"{output}/{folders.unused_name('_draft')}"
+            write_lines(batch, draft)
+            folders.rename(spark, draft, finished)
+
+    query = start_batches(long_lines(lines, longer_than).select("line"), store, folder, every)
+    return StreamJob(query, lambda: spark.read.text(output, recursiveFileLookup=True).toDF("line"))
 
 
 def keep_looked_up(
@@ -33,16 +46,39 @@ def keep_looked_up(
     keys: Sequence[str],
     folder: str,
     every: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> StreamJob:
     """Append each arriving row with every matching row of ``lookup``, or with nulls if none.
 
-    Each batch is joined on its own, so it gets the size check and the hot-key splitting of
-    ``join_on_key``.
+    The lookup is measured once, and broadcast if it has at most ``broadcast_bytes``. A larger one
+    is laid out by key once. Each batch sends only its distinct keys there, and is then joined to
+    their rows with the hot-key splitting of ``join_on_key``.
     """
-    schema = null_safe_join(stream, lookup, keys, "left").schema
-    table = AppendOnlyTable(stream.sparkSession, f"{folder}/rows", schema.toDDL())
+    spark, schema = stream.sparkSession, null_safe_join(stream, lookup, keys, "left").schema
+    table = AppendOnlyTable(spark, f"{folder}/rows", schema.toDDL(), remember=BATCHES_REMEMBERED)
+    by_key = None if fits(lookup, broadcast_bytes) else laid_out(lookup, keys)
 
     def store(batch_id: str, batch: DataFrame) -> None:
-        table.append(batch_id, join_on_key(batch, lookup, keys, "left"))
+        if by_key is None:
+            joined = null_safe_join(batch, F.broadcast(lookup), keys, "left")
+        else:
+            joined = join_on_key(batch, rows_for(by_key, batch, keys), keys, "left")
+        table.append(batch_id, joined)
+
+    return StreamJob(start_batches(stream, store, folder, every), table.read, by_key)
+
+
+def laid_out(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep ``lookup`` sorted by key on the executors' disks. Spark rebuilds what is lost."""
+    keyed = lookup.withColumn("_key", F.struct(*keys))
+    spread = keyed.repartition(task_count(lookup.sparkSession), "_key")
+    kept = spread.sortWithinPartitions("_key").persist(StorageLevel.DISK_ONLY)
+    # Spark relies on the layout only once it has been built.
+    kept.count()
+    return kept
+
 
-    return StreamJob(start_batches(stream, store, folder, every), table.read)
+def rows_for(by_key: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a laid-out lookup whose key is in ``batch``. In a struct, null equals null."""
+    wanted = batch.select(F.struct(*keys).alias("_key")).distinct()
+    return by_key.join(wanted.hint("merge"), "_key", "left_semi").drop("_key")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyloom.folders import is_file
 from tallyloom.session import task_count
@@ -27,14 +27,22 @@ _BATCH_BYTES_PER_TASK = 512 * 1024 * 1024
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started job: its ``query``, and ``result()`` to read what it has stored so far."""
+    """A started job: its ``query``, and ``result()`` to read what it has stored so far.
+
+    ``kept`` is what the job holds on the executors until it is finished.
+    """
 
     query: StreamingQuery
     result: Callable[[], DataFrame]
+    kept: DataFrame | None = None
 
     def finish(self) -> DataFrame:
         """Wait until the query ends, and return the stored result."""
-        self.query.awaitTermination()
+        try:
+            self.query.awaitTermination()
+        finally:
+            if self.kept is not None:
+                self.kept.unpersist()
         return self.result()
 
 
@@ -53,24 +61,19 @@ def arriving_lines(spark: SparkSession, path: str, files_per_batch: int | None =
     return _reader(spark, files_per_batch).text(path).select(F.col("value").alias("line"))
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a stream with its progress in ``folder``.
+def start_batches(
+    stream: DataFrame, store: Callable[[str, DataFrame], object], folder: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream that calls ``store(batch_id, rows)`` and keeps its progress in ``folder``.
 
     With an interval such as ``"1 minute"`` it keeps looking for files. Without one it works off
     the files that have arrived, and ends.
     """
+    writer = stream.writeStream.foreachBatch(lambda rows, number: store(str(number), rows))
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
-def start_batches(
-    stream: DataFrame, store: Callable[[str, DataFrame], object], folder: str, every: str | None
-) -> StreamingQuery:
-    """Start a stream that calls ``store(batch_id, rows)`` for each batch."""
-    writer = stream.writeStream.foreachBatch(lambda rows, number: store(str(number), rows))
-    return start(writer, folder, every)
-
-
 def count_table(spark: SparkSession, folder: str, keys: str, count: str) -> KeyedTable:
     """A job's table of the columns ``keys``, given as a schema, and a ``count`` that adds up."""
 

@@ -43,6 +43,7 @@ URLS = [
 ]
 
 USER_DAYS = [
+    "\N{ZERO WIDTH NO-BREAK SPACE}marked,2024-02-27",
     "u1,2024-02-27",
     "u1,2024-02-28",
     "u1,2024-02-28",

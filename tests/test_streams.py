@@ -19,9 +19,16 @@ from tallyloom.streaming.counts import (
     keep_word_counts,
     malformed_lines,
 )
-from tallyloom.streaming.rows import keep_long_lines, keep_looked_up
+from tallyloom.streaming.rows import keep_long_lines, keep_looked_up, laid_out, rows_for
 from tallyloom.streaming.runs import arriving_lines, arriving_rows
-from tests.support import assert_matches_sql, log_rows, run_sql, stop_at_commit, write_table
+from tests.support import (
+    assert_matches_sql,
+    log_rows,
+    plan_of,
+    run_sql,
+    stop_at_commit,
+    write_table,
+)
 
 MANY_DAYS = [f"{year}-01-01" for year in range(1000, 2200)]
 JOBS = [
@@ -64,12 +71,15 @@ def test_an_interrupted_stream_equals_one_run(spark, tables, tmp_path, start, ta
     assert_matches_sql(run_interrupted(spark, start, table, tables, tmp_path), sql, tables)
 
 
-def test_an_interrupted_lookup_appends_each_row_once(spark, awkward_tables, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_an_interrupted_lookup_appends_each_row_once(
+    spark, awkward_tables, tmp_path, broadcast_bytes
+):
     stored = read_table(spark, awkward_tables, "right_pairs").toDF("pair_key", "right_amount")
 
     def start(stream, folder):
         pairs = stream.withColumnRenamed("amount", "left_amount")
-        return keep_looked_up(pairs, stored, ["pair_key"], folder)
+        return keep_looked_up(pairs, stored, ["pair_key"], folder, broadcast_bytes=broadcast_bytes)
 
     result = run_interrupted(spark, start, "left_pairs", awkward_tables, tmp_path)
     in_order = result.select("pos", "pair_key", "left_amount", "right_amount")
@@ -128,3 +138,33 @@ def test_a_running_job_picks_up_matching_files_however_old(spark, tmp_path):
     finally:
         job.query.stop()
     assert sorted(job.result().collect()) == [("a", 2), ("b", 1)]
+
+
+def test_a_byte_order_mark_that_opens_a_batch_survives_a_restart(spark, tmp_path):
+    line = "\N{ZERO WIDTH NO-BREAK SPACE}a,2024-01-01"
+    for name in ("1", "2"):
+        write_table(tmp_path / "inbox" / name, "user_day_lines", log_rows([line, line]))
+        lines = arriving_rows(spark, f"{tmp_path}/inbox", "user_day_lines")
+        kept = keep_long_lines(lines, f"{tmp_path}/job").finish()
+        forget_last_batch(tmp_path / "job")
+    assert kept.collect() == [(line,)] * 4
+
+
+def test_a_small_batch_opens_no_file_of_the_other_days(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    inbox.mkdir()
+    (inbox / "1").write_text("".join(f"u{n},2023-{1 + n % 12:02}-01\n" for n in range(12_000)))
+    follow.daily_users(spark, str(inbox), str(folder))
+    # All days but the last are corrupted on purpose, so opening one would fail the job.
+    for path in sorted(folder.glob("seen/data/*/day_no=*/*.parquet"))[:-1]:
+        path.write_bytes(bytes(path.stat().st_size))
+    (inbox / "2").write_text("u11,2023-12-01\nnew,2023-12-01\n")
+    assert max(follow.daily_users(spark, str(inbox), str(folder)).collect()).active_users == 1001
+
+
+def test_a_laid_out_lookup_is_not_shuffled_for_a_batch(spark, sample_tables):
+    lookup, batch = (read_table(spark, sample_tables, t) for t in ("right_pairs", "left_pairs"))
+    by_key = laid_out(lookup, ["pair_key"])
+    plan = plan_of(rows_for(by_key, batch, ["pair_key"]))
+    by_key.unpersist()
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
