@@ -10,7 +10,7 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.folders import require_new
-from tallyloom.jobs import lists, text_files, user_log, visit_log, word_index
+from tallyloom.jobs import lists, text_files, user_log, visit_archive, visit_log, word_index
 from tallyloom.operators.folds import ADD, LARGEST, SMALLEST, SUBTRACT, Merge, Rule
 from tallyloom.queries import numbers, pairs, streams, users, visits, words
 from tallyloom.session import job_session
@@ -33,6 +33,7 @@ JOBS = {
     "save-long-lines": text_files.save_long_lines,
     "build-index": word_index.build_index,
     "files-with-word": word_index.files_with_word,
+    "search-files": word_index.search_files,
     "save-token-counts": lists.save_token_counts,
     "save-token-groups": lists.save_token_groups,
     "save-key-totals": lists.save_key_totals,
@@ -41,6 +42,9 @@ JOBS = {
     "export-in-order": lists.export_in_order,
     "count-visits": visit_log.count_visits,
     "save-course-reports": visit_log.save_course_reports,
+    "save-course-ranking": visit_log.save_course_ranking,
+    "archive-visits": visit_archive.archive_visits,
+    "read-archive": visit_archive.read_archive,
     "upsert-visit-counts": visit_log.upsert_visit_counts,
     "load-user-days": user_log.load_user_days,
     "upsert-user-states": user_log.upsert_user_states,

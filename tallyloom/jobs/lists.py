@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.folders import require_new
 from tallyloom.operators.folds import ADD, Fold, Merge, Rule, aggregate_by_key
-from tallyloom.operators.grouping import group_values
 from tallyloom.operators.ordering import with_place, with_slice
 from tallyloom.operators.reuse import checkpoint
 from tallyloom.plans.numbers import scaled
@@ -33,12 +32,18 @@ def save_token_counts(spark: SparkSession, source: str, output: str) -> DataFram
 def save_token_groups(
     spark: SparkSession, source: str, output: str, partitions: int = 4
 ) -> DataFrame:
-    """Save each ``word`` with a 1 per token as ``(word,[1,1])``, in one file per partition."""
+    """Save each ``word`` with a 1 per token as ``(word,[1,1])``, in one file per partition.
+
+    Only counts are shuffled and stored. A group is spelled out where it is written or read.
+    """
     require_new(spark, output)
-    tokens = read_as(spark, source, "token_list")
-    groups = checkpoint(group_values(tokens, ["word"], F.lit(1), "ones", partitions))
-    write_tuples(groups, output)
-    return groups
+    counts = count_words(read_as(spark, source, "token_list"))
+    spread = checkpoint(counts.repartition(partitions, "word"))
+    too_many = F.raise_error(F.lit("a group does not fit in one row; use cogroup_in_pages"))
+    size = F.coalesce(F.col("n").try_cast("int"), too_many)
+    listed = F.concat(F.lit("[1"), F.repeat(F.lit(",1"), size - 1), F.lit("]"))
+    write_tuples(spread.select("word", listed.alias("ones")), output)
+    return spread.select("word", F.array_repeat(F.lit(1), size).alias("ones"))
 
 
 def save_key_totals(

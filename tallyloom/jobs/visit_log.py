@@ -62,6 +62,17 @@ def save_course_reports(spark: SparkSession, source: str, output: str) -> DataFr
     return teacher_ranking(counts)
 
 
+def save_course_ranking(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Save the lines of ``save_course_reports`` as files of even size, to be read in name order.
+
+    A large course runs on over several files, so no task has to sort or write all of it.
+    """
+    require_new(spark, output)
+    counts = checkpoint(visit_counts(read_as(spark, source, "visit_lines")))
+    write_tuples(counts.orderBy("course", F.desc("visits"), "teacher"), output)
+    return teacher_ranking(counts)
+
+
 def visit_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored visits of each course and teacher, with the first and last ``landed_at``."""
     return KeyedTable(spark, path, _VISIT_COUNTS, _add_up_visits)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.folders import require_new
-from tallyloom.plans.words import postings
+from tallyloom.plans.words import best_files, postings
 from tallyloom.sources.tables import read_as
 
 _POSTINGS = "word string, file_name string, n bigint, first_line bigint"
@@ -28,5 +28,10 @@ def files_with_word(spark: SparkSession, index: str, word: str) -> DataFrame:
     return _read_index(spark, index).where(F.col("word") == word)
 
 
+def search_files(spark: SparkSession, source: str, search: str, results: int = 10) -> DataFrame:
+    """Rank the files of Parquet ``word_lines`` for a search of one or more words."""
+    return best_files(read_as(spark, source, "word_lines"), [search], results)
+
+
 def _read_index(spark: SparkSession, index: str) -> DataFrame:
     return spark.read.schema(_POSTINGS).parquet(index)

@@ -121,6 +121,30 @@ def arrival_delays(user_days: DataFrame) -> DataFrame:
     return delays.withColumn("arrived_share", lines.over(by_delay) / lines.over(everything))
 
 
+def lifetime_curve(lines: DataFrame, lost_after_days: int) -> DataFrame:
+    """The Kaplan-Meier ``survival`` of users beyond each lifetime, from first to last active day.
+
+    A user is lost if their last day is over ``lost_after_days`` before the latest ``landed_at``.
+    The others count as at risk up to their lifetime so far, but never as lost.
+    """
+    today = lines.agg(F.max("landed_at").cast("date")).scalar()
+    users = (
+        parse_user_days(lines)
+        .groupBy("user_id")
+        .agg(F.min("active_day").alias("first_day"), F.max("active_day").alias("last_day"))
+        .withColumn("is_lost", F.datediff(today, "last_day") > lost_after_days)
+    )
+    lifetimes = users.groupBy(F.datediff("last_day", "first_day").alias("lifetime_days")).agg(
+        F.count("*").alias("users"), F.count_if("is_lost").alias("lost_users")
+    )
+    # The windows see one row per lifetime, a number that the calendar bounds.
+    at_risk = F.sum("users").over(Window.orderBy(F.desc("lifetime_days"))).alias("at_risk")
+    staying = F.product(1 - F.col("lost_users") / F.col("at_risk"))
+    return lifetimes.select("lifetime_days", at_risk, "lost_users").withColumn(
+        "survival", staying.over(Window.orderBy("lifetime_days"))
+    )
+
+
 def _day_rows(users: DataFrame) -> DataFrame:
     """One row per user and day: (day_no, active_day, days_to_next); the last has no next."""
     pairs = neighbours("days", "day", "next")

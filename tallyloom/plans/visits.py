@@ -116,6 +116,16 @@ def course_summary(counts: DataFrame) -> DataFrame:
     )
 
 
+def daily_figures(archived: DataFrame) -> DataFrame:
+    """For each ``landed_day`` of parsed lines: its files, lines, visits and distinct pages."""
+    return archived.groupBy("landed_day").agg(
+        F.count_distinct("file_name").alias("n_files"),
+        F.count("*").alias("n_lines"),
+        F.count("course").alias("visits"),
+        F.count_distinct("course", "teacher").alias("n_pages"),
+    )
+
+
 def monthly_change(lines: DataFrame) -> DataFrame:
     """Each teacher's visits per course and month of ``landed_at``, beside the month before.
 

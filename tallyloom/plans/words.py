@@ -6,6 +6,8 @@ Tokens are all space-separated fields of a line; words are the non-empty ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ from tallyloom.operators.joins import side_by_side
 from tallyloom.operators.keys import with_key_aggregate
 from tallyloom.operators.ordering import first_rows_per_key, with_running_totals
 from tallyloom.operators.reuse import checkpoint
+from tallyloom.sources.local_lists import from_rows
+
+# The usual constants of BM25: how soon repeats stop counting, and how much file length matters.
+_SATURATION = 1.2
+_LENGTH_EFFECT = 0.75
 
 
 def token_rows(lines: DataFrame) -> DataFrame:
@@ -76,6 +83,39 @@ def keywords(lines: DataFrame, n: int) -> DataFrame:
     return best.select("file_name", "place", "word", "n", "score")
 
 
+def best_files(lines: DataFrame, searches: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` files with the highest BM25 ``score`` for each search, among those with its words.
+
+    Only searched words are counted apart. All others merely add to their file's length, so the
+    shuffle has a few rows per file. Scores are compared at nine decimals, and then by file name.
+    """
+    terms = sorted({(search, word) for search in searches for word in search.split(" ") if word})
+    searched = F.when(F.col("word").isin([word for _, word in terms]), F.col("word"))
+    counts = checkpoint(
+        lines.select("file_name", F.explode_outer(words("line")).alias("word"))
+        .groupBy("file_name", searched.alias("term"))
+        .agg(F.count("word").alias("n"))
+    )
+    lengths = counts.groupBy("file_name").agg(F.sum("n").alias("length"))
+    files, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
+
+    # Both broadcast sides have at most one row per word of a search.
+    holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
+    wanted = from_rows(lines.sparkSession, terms, "search string, term string")
+    rarity = F.log1p((files - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    size = 1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.col("length") / (mean_length or 1)
+    strength = (_SATURATION + 1) * F.col("n") / (F.col("n") + _SATURATION * size)
+    scored = (
+        counts.join(F.broadcast(wanted), "term")
+        .join(F.broadcast(holders), "term")
+        .join(lengths, "file_name")
+        .groupBy("search", "file_name")
+        .agg(F.sum(rarity * strength).alias("score"))
+    )
+    best = first_rows_per_key(scored, ["search"], [F.round("score", 9).desc(), "file_name"], n)
+    return best.select("search", "place", "file_name", "score")
+
+
 def next_words(lines: DataFrame) -> DataFrame:
     """Count each ``word`` and ``next_word`` of a line, with its ``share`` of the word's pairs."""
     pairs = _word_pairs(lines).where(F.col("next_word").isNotNull())

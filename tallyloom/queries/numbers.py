@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,33 @@ def reduce_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 REDUCE_SUM_SQL = "SELECT sum(num)::BIGINT AS total FROM number_list"
 
 
+def custom_aggregate_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count, exact sums, mean and variance of the list, by Python update and merge code."""
+
+    def merge(one: tuple, other: tuple) -> tuple:
+        return one[0] + other[0], one[1] + other[1], one[2] + other[2]
+
+    def update(state: tuple, num: int | None) -> tuple:
+        return state if num is None else merge(state, (1, num, num * num))
+
+    def finish(state: tuple) -> tuple:
+        n, total, squares = state
+        moments = (total / n, (n * squares - total**2) / n**2) if n else (None, None)
+        return n, total, Decimal(squares), *moments
+
+    schema = "n bigint, total bigint, square_sum decimal(38,0), mean double, variance double"
+    summary = custom.Aggregator((0, 0, 0), update, merge, finish, schema)
+    return custom.combine_all(read_table(spark, tables_dir, "number_list"), "num", summary)
+
+
+LIST_SUMMARY_SQL = """
+SELECT n, total::BIGINT AS total, squares::DECIMAL(38, 0) AS square_sum,
+       total / nullif(n, 0) AS mean, (n * squares - total * total) / nullif(n * n, 0) AS variance
+FROM (SELECT count(num) AS n, coalesce(sum(num), 0) AS total,
+             coalesce(sum(num::HUGEINT * num), 0) AS squares FROM number_list)
+"""
+
+
 def fold_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sum of the list from the seed 100, which enters in each of 2 slices and at the merge."""
     return fold_all(read_table(spark, tables_dir, "number_list"), "num", seed=100, slices=2)

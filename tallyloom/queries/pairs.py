@@ -14,7 +14,13 @@ from tallyloom.functions.text import plain_spelling
 from tallyloom.jobs.lists import save_key_totals
 from tallyloom.operators.custom import Aggregator, combine_by_key
 from tallyloom.operators.folds import ADD, LARGEST, Fold
-from tallyloom.operators.grouping import cogroup, cogroup_in_pages, group_rows, group_values
+from tallyloom.operators.grouping import (
+    cogroup,
+    cogroup_in_pages,
+    group_rows,
+    group_values,
+    keyed_rows,
+)
 from tallyloom.operators.joins import join_on_key
 from tallyloom.operators.ordering import first_rows_per_key, median_by_key, with_running_totals
 from tallyloom.plans.pairs import heavy_keys, join_totals, reconcile
@@ -157,6 +163,34 @@ FROM right_pairs GROUP BY group_key
 """
 
 
+def group_values_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's sorted amounts in pages of 1,000, for keys too large for a single row."""
+    pairs = read_table(spark, tables_dir, "left_pairs")
+    return cogroup_in_pages({"amounts": pairs}, ["pair_key"], "amount", page_size=1000)
+
+
+_IN_PAGES = """
+SELECT {key}, page_no, {values}[1000 * page_no + 1 : 1000 * page_no + 1000] AS {values}
+FROM (SELECT *, unnest(range((len({values}) + 999) // 1000)) AS page_no FROM ({groups}))
+"""
+
+GROUP_VALUES_PAGED_SQL = _IN_PAGES.format(
+    key="pair_key", values="amounts", groups=GROUP_VALUES_BY_KEY_SQL
+)
+
+
+def group_rows_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The right rows by their key's plain spelling, in pages of 1,000."""
+    pairs = read_table(spark, tables_dir, "right_pairs")
+    rows = keyed_rows(pairs, plain_spelling("pair_key"), "group_key", "member")
+    return cogroup_in_pages({"members": rows}, ["group_key"], "member", page_size=1000)
+
+
+GROUP_ROWS_PAGED_SQL = _IN_PAGES.format(
+    key="group_key", values="members", groups=GROUP_ROWS_BY_COMPUTED_KEY_SQL
+)
+
+
 def cogroup_two(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key of either list, with its left and its right amounts as sorted arrays."""
     left, right = _both_lists(spark, tables_dir)

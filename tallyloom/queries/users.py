@@ -160,6 +160,25 @@ FROM delays
 """
 
 
+def user_lifetime_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of users who stay beyond each number of days; two silent weeks mean lost."""
+    return activity.lifetime_curve(read_table(spark, tables_dir, "user_day_lines"), 14)
+
+
+USER_LIFETIME_CURVE_SQL = f"""
+WITH {USER_DAYS_CTE}, users AS (
+    SELECT (max(active_day) - min(active_day))::INT AS lifetime_days,
+           max(active_day) < (SELECT max(landed_at)::DATE - 14 FROM user_day_lines) AS is_lost
+    FROM user_days GROUP BY user_id
+), lifetimes AS (
+    SELECT lifetime_days, sum(count(*)) OVER (ORDER BY lifetime_days DESC)::BIGINT AS at_risk,
+           count(*) FILTER (is_lost) AS lost_users
+    FROM users GROUP BY lifetime_days
+)
+SELECT *, product(1 - lost_users / at_risk) OVER (ORDER BY lifetime_days) AS survival FROM lifetimes
+"""
+
+
 def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a sketch of each day's users, and estimate each month's users from those alone."""
     sketches = work_folder(spark, "daily-sketches")

@@ -5,12 +5,15 @@ A visit is a line that names a course; see ``plans.visits.split_urls`` for how a
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.folders import work_folder
-from tallyloom.jobs.visit_log import save_course_reports
-from tallyloom.operators.custom import map_rows
+from tallyloom.jobs.visit_archive import archive_visits, read_archive
+from tallyloom.jobs.visit_log import save_course_ranking, save_course_reports
+from tallyloom.operators.custom import Aggregator, combine_by_key, map_rows
 from tallyloom.plans import course_links, visits
 from tallyloom.plans.estimates import busiest_teachers
 from tallyloom.sources.tables import read_table, table_path
@@ -76,6 +79,59 @@ def flatten_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEACHER_VISITS_SQL = f"WITH {VISITS_CTE} SELECT * FROM counts"
 
 
+def custom_aggregate_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visits and the busiest day under a nested key of course and teacher, by Python code."""
+
+    def update(tally: dict, day: date, visits: int = 1) -> dict:
+        tally[day] = tally.get(day, 0) + visits
+        return tally
+
+    def merge(tally: dict, other: dict) -> dict:
+        for entry in other.items():
+            update(tally, *entry)
+        return tally
+
+    def finish(tally: dict) -> tuple:
+        peak_day = max(sorted(tally), key=tally.get)
+        return sum(tally.values()), len(tally), peak_day, tally[peak_day]
+
+    schema = "visits bigint, n_days int, peak_day date, peak_visits bigint"
+    dated = visits.parse_visits(read_table(spark, tables_dir, "visit_lines")).select(
+        F.struct("course", "teacher").alias("key"), F.col("landed_at").cast("date").alias("day")
+    )
+    peaks = combine_by_key(dated, ["key"], "day", Aggregator({}, update, merge, finish, schema))
+    return peaks.select("key.*", *peaks.columns[1:])
+
+
+BUSIEST_DAYS_SQL = f"""
+WITH {VISITS_CTE}, daily AS (
+    SELECT course, teacher, landed_at::DATE AS day, count(*) AS n FROM visit_rows GROUP BY ALL
+)
+SELECT course, teacher, sum(n)::BIGINT AS visits, count(*)::INT AS n_days,
+       first(day ORDER BY n DESC, day) AS peak_day, max(n) AS peak_visits
+FROM daily GROUP BY course, teacher
+"""
+
+
+def visit_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the parsed log by day, load its latest day again, and sum up each stored day."""
+    source, archive = table_path(tables_dir, "visit_lines"), work_folder(spark, "visit-archive")
+    archive_visits(spark, source, archive)
+    latest = read_archive(spark, archive).agg(F.max("landed_day").cast("string")).first()[0]
+    if latest is not None:
+        archive_visits(spark, source, archive, day=latest)
+    return visits.daily_figures(read_archive(spark, archive))
+
+
+DAILY_FIGURES_SQL = f"""
+WITH {URL_FIELDS_CTE}
+SELECT landed_at::DATE AS landed_day, count(DISTINCT file_name) AS n_files, count(*) AS n_lines,
+       count(*) FILTER (course <> '') AS visits,
+       count(DISTINCT (course, teacher)) FILTER (course <> '') AS n_pages
+FROM url_fields GROUP BY landed_day
+"""
+
+
 def cleaned_teacher_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visits of each teacher's page, with the many spellings of its URL counted as one."""
     return visits.cleaned_visit_counts(read_table(spark, tables_dir, "visit_lines"))
@@ -118,6 +174,12 @@ def course_reports_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_course_reports(spark, source, work_folder(spark, "course-reports"))
 
 
+def course_ranking_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save and return the ranking of all teachers, in even files however large a course is."""
+    source = table_path(tables_dir, "visit_lines")
+    return save_course_ranking(spark, source, work_folder(spark, "course-ranking"))
+
+
 def course_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each course's visits and teachers, its share of the site and that of its top teacher."""
     return visits.course_summary(_counts(spark, tables_dir))
@@ -186,8 +248,8 @@ def courses_sharing_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return course_links.course_overlaps(_counts(spark, tables_dir).drop("visits"))
 
 
-COURSES_SHARING_TEACHERS_SQL = f"""
-WITH {VISITS_CTE}, staff AS (
+_STAFF_OVERLAPS = """
+staff AS (
     SELECT course, teacher, count(*) OVER (PARTITION BY course) AS teachers FROM counts
 )
 SELECT a.course AS course_a, b.course AS course_b, count(*) AS shared_teachers,
@@ -196,6 +258,17 @@ FROM staff a JOIN staff b ON a.teacher = b.teacher AND a.course < b.course
 GROUP BY a.course, b.course, a.teachers, b.teachers
 """
 
+COURSES_SHARING_TEACHERS_SQL = f"WITH {VISITS_CTE}, {_STAFF_OVERLAPS}"
+
+
+def cleaned_course_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The courses with real teachers in common; files such as an icon tie no courses together."""
+    staff = cleaned_teacher_visits(spark, tables_dir).select("course", "teacher")
+    return course_links.course_overlaps(staff)
+
+
+CLEANED_COURSE_OVERLAPS_SQL = f"WITH counts AS ({CLEANED_TEACHER_VISITS_SQL}), {_STAFF_OVERLAPS}"
+
 
 def linked_course_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each course with its group: all courses that chains of shared teachers lead to."""

@@ -11,6 +11,7 @@ from tallyloom.folders import work_folder
 from tallyloom.jobs.lists import save_token_counts, save_token_groups
 from tallyloom.jobs.word_index import build_index
 from tallyloom.operators.custom import expand_rows
+from tallyloom.operators.grouping import cogroup_in_pages
 from tallyloom.operators.ordering import first_rows
 from tallyloom.plans import words
 from tallyloom.plans.estimates import vocabulary_sizes
@@ -164,6 +165,52 @@ FROM file_words GROUP BY word
 """
 
 
+def word_postings_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word's files in pages of 1,000, for words that are in too many files for one row."""
+    postings = {"postings": words.postings(read_table(spark, tables_dir, "word_lines"))}
+    return cogroup_in_pages(postings, ["word"], F.struct("file_name", "n", "first_line"), 1000)
+
+
+WORD_POSTINGS_PAGED_SQL = f"""
+WITH {_POSTINGS_CTE}, paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY word ORDER BY file_name) - 1) // 1000 AS page_no
+    FROM file_words
+)
+SELECT word, page_no, list(struct_pack(file_name, n, first_line) ORDER BY file_name) AS postings
+FROM paged GROUP BY word, page_no
+"""
+
+_SEARCHES = ["vomoja", "bri buthutu nunoba", "fibrire seluwe fibrire", "Jaflira qqq"]
+
+
+def ranked_file_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten files that best match each of four searches, by BM25."""
+    return words.best_files(read_table(spark, tables_dir, "word_lines"), _SEARCHES, 10)
+
+
+RANKED_FILE_SEARCH_SQL = f"""
+WITH {_POSTINGS_CTE}, terms AS (
+    SELECT DISTINCT search, unnest(string_split(search, ' ')) AS word
+    FROM (SELECT unnest({_SEARCHES}) AS search)
+), measured AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS holders,
+           (SELECT count(DISTINCT file_name) FROM word_lines) AS files,
+           sum(n) OVER (PARTITION BY file_name) / sum(n) OVER () AS length_share
+    FROM file_words
+), scored AS (
+    SELECT search, file_name,
+           sum(ln(1 + (files - holders + 0.5) / (holders + 0.5))
+               * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * length_share * files))) AS score
+    FROM measured JOIN terms USING (word) GROUP BY search, file_name
+)
+SELECT search,
+       row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, file_name)::INT
+           AS place,
+       file_name, score
+FROM scored QUALIFY place <= 10
+"""
+
+
 def next_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each word follows another within a line, and how likely it is to."""
     return words.next_words(read_table(spark, tables_dir, "word_lines"))
@@ -239,6 +286,19 @@ def token_groups_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOKEN_GROUPS_SQL = "SELECT word, list(1) AS ones FROM token_list GROUP BY word"
 
 
+def token_groups_paged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed token with a 1 for each of its rows, in pages of 1,000."""
+    tokens = read_table(spark, tables_dir, "token_list")
+    return cogroup_in_pages({"ones": tokens}, ["word"], F.lit(1), page_size=1000)
+
+
+TOKEN_GROUPS_PAGED_SQL = """
+SELECT word, page_no, list(1) AS ones
+FROM (SELECT word, (row_number() OVER (PARTITION BY word) - 1) // 1000 AS page_no FROM token_list)
+GROUP BY word, page_no
+"""
+
+
 def approx_vocabulary_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words and the estimated distinct words of each file, and of all files together."""
     return vocabulary_sizes(read_table(spark, tables_dir, "word_lines"))

@@ -16,6 +16,7 @@ QUERIES = [
     (numbers.intersect_numbers, numbers.INTERSECT_NUMBERS_SQL),
     (numbers.count_rows, numbers.COUNT_ROWS_SQL),
     (numbers.reduce_sum, numbers.REDUCE_SUM_SQL),
+    (numbers.custom_aggregate_all, numbers.LIST_SUMMARY_SQL),
     (numbers.fold_seeded, numbers.FOLD_SEEDED_SQL),
     (numbers.aggregate_seeded, numbers.AGGREGATE_SEEDED_SQL),
     (numbers.tag_slice_index, numbers.TAG_SLICE_INDEX_SQL),
@@ -34,6 +35,8 @@ QUERIES = [
     (pairs.cogroup_two, pairs.COGROUP_TWO_SQL),
     (pairs.cogroup_four, pairs.COGROUP_FOUR_SQL),
     (pairs.cogroup_paged, pairs.COGROUP_PAGED_SQL),
+    (pairs.group_values_paged, pairs.GROUP_VALUES_PAGED_SQL),
+    (pairs.group_rows_paged, pairs.GROUP_ROWS_PAGED_SQL),
     (pairs.join_inner, pairs.JOIN_INNER_SQL),
     (pairs.join_left, pairs.JOIN_LEFT_SQL),
     (pairs.join_right, pairs.JOIN_RIGHT_SQL),
@@ -45,15 +48,19 @@ QUERIES = [
     (pairs.median_amount_by_key, pairs.MEDIAN_AMOUNT_BY_KEY_SQL),
     (pairs.heavy_pair_keys, pairs.HEAVY_PAIR_KEYS_SQL),
     (visits.url_fields, visits.URL_FIELDS_SQL),
+    (visits.visit_log_archive, visits.DAILY_FIGURES_SQL),
     (visits.custom_row_function, visits.VISIT_ROWS_SQL),
     (visits.flatten_key, visits.TEACHER_VISITS_SQL),
+    (visits.custom_aggregate_composite_key, visits.BUSIEST_DAYS_SQL),
     (visits.cleaned_teacher_visits, visits.CLEANED_TEACHER_VISITS_SQL),
     (visits.top_teachers_per_course, visits.TOP_TEACHERS_PER_COURSE_SQL),
     (visits.course_reports_saved, visits.TEACHER_RANKING_SQL),
+    (visits.course_ranking_saved, visits.TEACHER_RANKING_SQL),
     (visits.course_summary, visits.COURSE_SUMMARY_SQL),
     (visits.teacher_monthly_change, visits.TEACHER_MONTHLY_CHANGE_SQL),
     (visits.course_visit_trend, visits.COURSE_VISIT_TREND_SQL),
     (visits.courses_sharing_teachers, visits.COURSES_SHARING_TEACHERS_SQL),
+    (visits.cleaned_course_overlaps, visits.CLEANED_COURSE_OVERLAPS_SQL),
     (visits.linked_course_groups, visits.LINKED_COURSE_GROUPS_SQL),
     (users.user_days_load, users.USER_DAYS_SQL),
     (users.user_log_faults, users.USER_LOG_FAULTS_SQL),
@@ -63,6 +70,7 @@ QUERIES = [
     (users.rolling_weekly_active_users, users.ROLLING_WEEKLY_ACTIVE_USERS_SQL),
     (users.weekly_cohort_retention, users.WEEKLY_COHORT_RETENTION_SQL),
     (users.late_user_days, users.LATE_USER_DAYS_SQL),
+    (users.user_lifetime_curve, users.USER_LIFETIME_CURVE_SQL),
     (words.word_count, words.WORD_COUNT_SQL),
     (words.flat_map_words, words.TOKEN_ROWS_SQL),
     (words.line_token_profile, words.LINE_TOKEN_PROFILE_SQL),
@@ -71,12 +79,15 @@ QUERIES = [
     (words.word_frequency_ranking, words.WORD_FREQUENCY_RANKING_SQL),
     (words.file_keywords, words.FILE_KEYWORDS_SQL),
     (words.inverted_word_index, words.INVERTED_WORD_INDEX_SQL),
+    (words.word_postings_paged, words.WORD_POSTINGS_PAGED_SQL),
+    (words.ranked_file_search, words.RANKED_FILE_SEARCH_SQL),
     (words.next_word_counts, words.NEXT_WORD_COUNTS_SQL),
     (words.word_graph_rank, words.WORD_GRAPH_RANK_SQL),
     (words.vocabulary_compare, words.VOCABULARY_COMPARE_SQL),
     (words.map_to_pair, words.MAP_TO_PAIR_SQL),
     (words.token_counts_saved, words.TOKEN_COUNTS_SQL),
     (words.token_groups_saved, words.TOKEN_GROUPS_SQL),
+    (words.token_groups_paged, words.TOKEN_GROUPS_PAGED_SQL),
     (streams.stream_word_count, streams.WILDCARD_WORD_COUNT_SQL),
     (streams.stream_course_teacher_counts, streams.COURSE_TEACHER_COUNTS_SQL),
     (streams.stream_course_daily_visits, streams.COURSE_DAILY_VISITS_SQL),
