@@ -93,9 +93,9 @@ class BacktrackingEncoder:
     def __init__(self, ranks: dict[str, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._split = regex.compile(pattern).findall
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        self._automaton = ahocorasick.Automaton()
         for token in ranks:
-            self._automaton.add_word(token)
+            self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._histories = Memo(self._merge_history)
         self._fits = Memo(self._is_compatible)
@@ -118,17 +118,17 @@ class BacktrackingEncoder:
         piece = raw.decode("latin-1")
         if piece in self._ranks:
             return [self._ranks[piece]]
-        # The lengths of the tokens that begin at each place and have not been tried, longest last.
+        # The tokens that begin at each place and have not been tried, longest last.
         untried = [[] for _ in piece]
-        for last, length in self._automaton.iter(piece):
-            untried[last + 1 - length].append(length)
+        for last, token in self._automaton.iter(piece):
+            untried[last + 1 - len(token)].append(token)
 
         tokens, place = [""], 0
         while place < len(piece):
             if not untried[place]:
                 place -= len(tokens.pop())
                 continue
-            token = piece[place : place + untried[place].pop()]
+            token = untried[place].pop()
             if self._fits[tokens[-1], token]:
                 tokens.append(token)
                 place += len(token)

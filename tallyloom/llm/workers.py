@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sized
 from functools import partial
@@ -22,7 +23,8 @@ Built = TypeVar("Built")
 _SLICE_SIZE = 2 * 1024 * 1024
 # Counted for every row, so that a slice of tiny values is bounded too.
 _ROW_SIZE = 512
-_MEMO_ENTRIES = 500_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MEMO_ENTRIES = 300_000
 _MEMO_KEY_LENGTH = 64
 
 
@@ -64,19 +66,25 @@ def sliced_udf(compute: Callable[..., pa.Array | list], returns: str) -> Callabl
     """Make a column function of ``compute``, which maps Arrow arrays to one value per row.
 
     It is called on slices in which the first argument, a text or a list, has a bounded size.
+    Unless the session limits the bytes of an Arrow batch itself, that is set to two slices.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
+    _use_small_batches(SparkSession.active())
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and what an earlier step cached in one would otherwise stay there.
+        gc.collect()
         for batch in batches:
+            # Several arguments come as a tuple of arrays.
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0]):
                 part = compute(*(column[rows] for column in columns))
                 is_plain = isinstance(part, list)
                 yield pa.array(part, arrow_type) if is_plain else part.cast(arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # The results are repeatable. The mark stops Catalyst from copying the call into every use.
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def map_large_rows(
@@ -117,3 +125,9 @@ def as_list(values: pa.Array) -> list:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given ``lengths``."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times over, in the JVM and in the worker, and outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * _SLICE_SIZE)
