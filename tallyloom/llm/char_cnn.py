@@ -39,7 +39,7 @@ class CharCnn:
     layers: dict[str, np.ndarray]
 
     def logits(self, snippets: Sequence[Snippet]) -> np.ndarray:
-        """One score per snippet. A long value is read in several windows, and the highest counts."""
+        """One score per snippet. A long value is read in several windows; the highest counts."""
         windows, owners = _windows(snippets)
         scores = np.full(len(snippets), -np.inf)
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):

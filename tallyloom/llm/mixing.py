@@ -146,13 +146,14 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
 
 def _thresholds(sized: DataFrame, targets: DataFrame, save: Save) -> DataFrame:
     """(source, share, threshold): the tickets below it weigh as nearly as possible the ``rest``."""
-    searching = targets.where("rest > 0").select("source", "share", "rest", F.lit(0).alias("bucket"))
+    searching = targets.where("rest > 0").selectExpr("source", "share", "rest", "0 AS bucket")
+    counted = sized.where("size > 0")
     rest, mass = F.col("rest"), F.col("mass")
     up_to_here = Window.partitionBy("source", "share").orderBy("bucket")
     found = []
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         histogram = (
-            null_safe_join(sized.where("size > 0"), broadcast_if_small(searching), ["source"], "inner")
+            null_safe_join(counted, broadcast_if_small(searching), ["source"], "inner")
             .where(F.shiftright("ticket", shift + _BUCKET_BITS) == F.col("bucket"))
             .groupBy("source", "share", "rest", F.shiftright("ticket", shift).alias("bucket"))
             .agg(

@@ -91,7 +91,7 @@ _HARMLESS = (
     "//www.{word:5-9}.com/{word:4-8}/{digit:2-6}",
     "{upper:2-4}-{digit:4}-{digit:3-6}",
 )
-_ENDINGS = (" {prose:8}", " {prose:8}", "\n{prose:8}", '", {prose:6}', "@{word:8}", ". {prose:6}", "")
+_ENDINGS = (" {prose:8}",) * 2 + ("\n{prose:8}", '", {prose:6}', "@{word:8}", ". {prose:6}", "")
 
 # The leads, the values and whether such a finding is a secret.
 _KINDS = (

@@ -49,7 +49,9 @@ DENSE_WINDOW_WORDS = 50
 
 _OPENS, _CLOSES, _REPORTS, _DENIES, _ADDRESSES = (1 << bit for bit in range(5))
 _CUE_WORDS = {
-    _REPORTS: "said says called calls calling wrote quote quoted quotes word words term slur insult",
+    _REPORTS: (
+        "said says called calls calling wrote quote quoted quotes word words term slur insult"
+    ),
     _DENIES: "not never isn aren wasn weren",
     _ADDRESSES: "you your yourself yourselves",
 }

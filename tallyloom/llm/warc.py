@@ -182,7 +182,8 @@ def _page_records(
         return
 
     block, size = _RESPONSE_HEAD + chunked(payload, layout.chunk_bytes), layout.segment_bytes
-    yield record_bytes(first | {"WARC-Segment-Number": 1 if len(block) > size else None}, block[:size])
+    numbering = {"WARC-Segment-Number": 1} if len(block) > size else {}
+    yield record_bytes(first | numbering, block[:size])
     for segment, start in enumerate(range(size, len(block), size), start=2):
         continuation = {
             "WARC-Type": "continuation",
@@ -201,7 +202,7 @@ def _record_id(*parts: object) -> str:
 
 
 def _member_without_last_zero(record: bytes, level: int) -> bytes:
-    """A gzip member ends with the top byte of its length. If that is not 0, an empty one follows."""
+    """A gzip member ends with the top byte of its length. If that is not 0, add an empty one."""
     member = gzip.compress(record, level, mtime=0)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 

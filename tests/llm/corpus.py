@@ -77,7 +77,7 @@ def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """Add a column for each name that an operator uses inside, and two awkward ones."""
     extra = {name: F.lit("mine") for name in _INNER_NAMES if name not in df.columns}
-    return df.withColumns(extra | {"a.b c": F.lit("mine"), "tags": F.create_map(F.lit(1), F.lit(2))})
+    return df.withColumns(extra | {"a.b c": F.lit("mine"), "tags": F.expr("map(1, 2)")})
 
 
 def assert_keeps_clashing_columns(result: DataFrame, replaced: tuple[str, ...] = ()) -> None:

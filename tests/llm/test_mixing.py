@@ -75,7 +75,8 @@ def test_the_mix_is_a_filter_without_sort_or_python(sized, mix):
     wanted = {(key,): row["copies"] for key, row in by_id(mix.with_copies(sized, 1.5)).items()}
     assert rows_of(mixed.select("doc_id")) == {key: n for key, n in wanted.items() if n}
     assert mixed.columns == sized.columns
-    assert not any(step in plan_of(mixed) for step in ("Sort", "Python", "Arrow", "hashpartitioning"))
+    plan = plan_of(mixed)
+    assert not any(step in plan for step in ("Sort", "Python", "Arrow", "hashpartitioning"))
     with pytest.raises(ValueError, match="not planned"):
         mix.mixed(sized, 0.2)
 

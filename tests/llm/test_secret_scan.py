@@ -43,7 +43,8 @@ NOISE = "".join(Random(1).choices(ascii_letters + digits, k=36))
 
 @pytest.fixture(scope="module")
 def model(spark, sample_tables):
-    return fit_secret_model(findings_labelled_by_rule(read_corpus(spark, sample_tables, "documents")))
+    docs = read_corpus(spark, sample_tables, "documents")
+    return fit_secret_model(findings_labelled_by_rule(docs))
 
 
 @pytest.mark.parametrize(
@@ -71,7 +72,8 @@ def test_gradients_equal_finite_differences():
     wanted = np.array(labels, float)[owners]
 
     def loss(name: str, change: np.ndarray) -> float:
-        logits = CharCnn(network.layers | {name: network.layers[name] + change}).forward(windows)[-1]
+        changed = CharCnn(network.layers | {name: network.layers[name] + change})
+        logits = changed.forward(windows)[-1]
         return np.mean(np.logaddexp(0, logits) - wanted * logits)
 
     for name, slope in network.gradients(windows, wanted).items():

@@ -27,7 +27,9 @@ TEXTS = st.lists(st.text() | st.text(" \n\t▁'sa1éс.😀"), max_size=5)
 
 def tiktoken_of(ranks: dict[str, int]) -> tiktoken.Encoding:
     by_bytes = {token.encode("latin-1"): rank for token, rank in ranks.items()}
-    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=by_bytes, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=by_bytes, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,8 @@ def processor() -> sentencepiece.SentencePieceProcessor:
 @pytest.fixture(scope="module")
 def lookup(spark) -> TwoTierLookup:
     path = vocabulary_path(PIECE_MODEL_FILE)
-    counter = TokenCounter(frame(spark, [*ODD_TEXTS, "s a 1 é sa a1 \n ▁a  a"] * 2), path, slots=4096)
+    docs = frame(spark, [*ODD_TEXTS, "s a 1 é sa a1 \n ▁a  a"] * 2)
+    counter = TokenCounter(docs, path, slots=4096)
     return TwoTierLookup(counter.table, Path(path).read_bytes())
 
 
