@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.folders import list_names, rename, require_new
-from tallyloom.llm.frames import broadcast_if_small, scratch_tables, unused_column
+from tallyloom.llm.frames import broadcast_if_small, saved, scratch_tables, unused_column
 from tallyloom.llm.warc_format import (
     DamagedRecord,
     chunked,
@@ -139,15 +139,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def with_original(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``original``: the ``columns`` of the record that a revisit refers to.
 
-    It is null for other records and if that record is missing. ``records`` is read twice, so it
-    should be a stored table.
+    It is null for other records and if that record is missing. ``records`` is read several times,
+    so it should be a stored table.
     """
     name = unused_column(records, "_target")
-    targets = (
+    referred = records.select(F.col("refers_to").alias("record_id")).dropna().distinct()
+    targets = saved(
         records.where(F.col("record_type") != "revisit")
+        .join(referred, "record_id", "left_semi")
         .groupBy("record_id")
         .agg(F.max(F.struct(*columns)).alias("values"))
-        .select(F.struct("*").alias(name))
+        .select(F.struct("*").alias(name)),
+        "revisited",
     )
     # Other records pose as referring to themselves, since all nulls would go to one task.
     wanted = F.coalesce("refers_to", "record_id")
