@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.folders import OwnedPaths, checkpoint_root, work_folder
 from tallyloom.functions.columns import ColumnOrName, as_column
-from tallyloom.operators.joins import fits
+from tallyloom.operators.joins import fits, join_on_key
+from tallyloom.operators.keys import HOT_KEY_ROWS
 from tallyloom.operators.reuse import checkpoint
 
 Save = Callable[[DataFrame, str], DataFrame]
@@ -48,11 +49,40 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored frame for broadcast if it is measured at ``BROADCAST_BYTES`` or less.
 
-    A larger one is shuffled, and adaptive execution then splits the join's hot partitions.
+    A larger one is shuffled as it is. Where many rows may share a key, use ``join_stored``.
     """
     return F.broadcast(stored) if fits(stored, BROADCAST_BYTES) else stored
 
 
+def join_stored(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Join ``rows`` to a stored frame on a ``key`` that is never null and may be very common.
+
+    The frame is broadcast if it is measured at ``BROADCAST_BYTES`` or less. Otherwise the keys
+    that make over ``hot_rows`` rows are salted over many tasks.
+    """
+    if fits(stored, BROADCAST_BYTES):
+        return rows.join(F.broadcast(stored), key, how)
+    return join_on_key(rows, stored, [key], how, broadcast_bytes=0, hot_rows=hot_rows)
+
+
+def with_entry(
+    rows: DataFrame, key: str, stored: DataFrame, stored_key: str, name: str, how: str = "left"
+) -> DataFrame:
+    """Add as the struct ``name`` the row of ``stored`` whose ``stored_key`` equals ``key``.
+
+    This is ``join_stored`` for frames with any column names, and null matches null.
+    """
+
+    def packed(df: DataFrame, column: str, whole: str) -> DataFrame:
+        never_null = F.struct(F.col(column).alias("value"))
+        return df.select(never_null.alias("key"), F.struct("*").alias(whole))
+
+    joined = join_stored(packed(rows, key, "row"), packed(stored, stored_key, "entry"), "key", how)
+    return joined.select("row.*", F.col("entry").alias(name))
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder, and read that."""
     return checkpoint(df, work_folder(df.sparkSession, label))

@@ -5,7 +5,8 @@ documents whose hash lies below a threshold. That threshold is read off a histog
 hash bucket, and only the bucket in which the target falls is looked at more closely. A document's
 hash is the same for every budget, so the mix of a smaller budget lies inside that of a larger one.
 
-Only histograms are shuffled, after map-side sums, so a source may be as large as it likes.
+Only histograms are shuffled, after map-side sums, so a source may be as large as it likes. If the
+sources are too many to broadcast, documents are shuffled to them and the large ones are salted.
 """
 
 from __future__ import annotations
@@ -18,14 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, as_column
-from tallyloom.llm.frames import (
-    Save,
-    broadcast_if_small,
-    saved,
-    scratch_tables,
-    unused_column,
-    with_fields,
-)
+from tallyloom.llm.frames import Save, saved, scratch_tables, unused_column, with_entry, with_fields
 from tallyloom.operators.keys import null_safe_join
 from tallyloom.operators.ordering import with_place
 
@@ -77,7 +71,7 @@ class Mix:
 
     def _with_quota(self, docs: DataFrame, share: float) -> tuple[DataFrame, str]:
         name = unused_column(docs, "_quota")
-        plans = self.table.where(F.col("share") == share).select(F.struct("*").alias(name))
+        plans = self.table.where(F.col("share") == share)
         if plans.isEmpty() and not self.table.isEmpty():
             raise ValueError(f"the mix was not planned for the share {share}")
         plan = F.col(name)
@@ -87,9 +81,7 @@ class Mix:
             plan["target"].alias("target"),
             copies.cast("int").alias("copies"),
         )
-        same_source = F.equal_null(self.source, plan["source"])
-        joined = docs.join(broadcast_if_small(plans), same_source, "left")
-        return joined.withColumn(name, quota), name
+        return with_entry(docs, self.source, plans, "source", name).withColumn(name, quota), name
 
 
 def plan_mix(
@@ -153,7 +145,8 @@ def _thresholds(sized: DataFrame, targets: DataFrame, save: Save) -> DataFrame:
     found = []
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         histogram = (
-            null_safe_join(counted, broadcast_if_small(searching), ["source"], "inner")
+            with_entry(counted, "source", searching, "source", "search", "inner")
+            .select("ticket", "size", "search.*")
             .where(F.shiftright("ticket", shift + _BUCKET_BITS) == F.col("bucket"))
             .groupBy("source", "share", "rest", F.shiftright("ticket", shift).alias("bucket"))
             .agg(

@@ -30,6 +30,7 @@ from tallyloom.llm.bagminhash import band_keys, shingle_bags, signatures
 from tallyloom.llm.frames import (
     Save,
     broadcast_if_small,
+    join_stored,
     saved,
     scratch_tables,
     text_of,
@@ -73,7 +74,7 @@ def near_duplicate_classes(
     """
     with scratch_tables(docs.sparkSession) as save:
         rows, classes = _classes(docs, matching, key, text, save)
-        classed = rows.join(broadcast_if_small(classes), "digest", "left").select(
+        classed = join_stored(rows, classes, "digest", "left").select(
             F.col("id").alias(key),
             F.coalesce("class_id", "id").alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -93,7 +94,7 @@ def drop_near_duplicates(
         rows, classes = _classes(docs, matching, key, text, save)
         stays = F.col("leads") & F.equal_null("id", "class_id")
         verdicts = saved(
-            rows.join(broadcast_if_small(classes), "digest")
+            join_stored(rows, classes, "digest")
             .groupBy("id", "digest", stays.alias("stays"))
             .count()
             .where(~F.col("stays") | (F.col("count") > 1))
@@ -179,7 +180,7 @@ def _housing(nodes: DataFrame, matching: Matching, save: Save) -> tuple[DataFram
     """The nodes that share a bucket, each with its block, and their (bucket, node, block)."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = save(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = save(entries.join(broadcast_if_small(shared), "bucket"), "members")
+    members = save(join_stored(entries, shared, "bucket"), "members")
     largest = F.max(F.struct("count", "bucket"))["bucket"]
     homes = members.groupBy("node").agg(largest.alias("home"))
     at_home = nodes.select("node", "digest", "first_id", "weight").join(homes, "node")
@@ -226,13 +227,12 @@ def _unsettled(
     )
     involved = mixed.groupBy("node").agg(F.max("travels").alias("travels"))
     rivals = save(residents.join(involved, "node"), "rivals")
-    spared = save(_beyond_reach(rivals, matching), "spared")
+    spared = save(_beyond_reach(rivals, matching, save), "spared")
 
     hopeful = mixed.join(broadcast_if_small(spared), "node", "left_anti")
     hosts = hopeful.groupBy("bucket", F.col("block").alias("host")).agg(F.max("rank").alias("top"))
     visits = (
-        hopeful.where("travels")
-        .join(hosts, "bucket")
+        join_stored(hopeful.where("travels"), save(hosts, "hosts"), "bucket")
         .where((F.col("rank") < F.col("top")) & (F.col("block") != F.col("host")))
         .select("node", F.col("host").alias("block"))
         .distinct()
@@ -240,15 +240,16 @@ def _unsettled(
     return rivals, save(visits, "visits")
 
 
-def _beyond_reach(rivals: DataFrame, matching: Matching) -> DataFrame:
+def _beyond_reach(rivals: DataFrame, matching: Matching, save: Save) -> DataFrame:
     """The travelling nodes with too few shingles in other classes to be linked to any of them."""
     tokens = rivals.select(
         "node", "root", "weight", "travels", F.explode(_tokens(matching)).alias("token")
     )
-    crossing = tokens.groupBy("token").agg((F.min("root") != F.max("root")).alias("crosses"))
+    crosses = (F.min("root") != F.max("root")).alias("crosses")
+    crossing = save(tokens.groupBy("token").agg(crosses).where("crosses"), "crossing")
     return (
-        tokens.where("travels")
-        .join(crossing.where("crosses"), "token", "left_anti")
+        join_stored(tokens.where("travels"), crossing, "token", "left")
+        .where(F.col("crosses").isNull())
         .groupBy("node", "weight")
         .count()
         .where((F.col("weight") - F.col("count")) / F.col("weight") < matching.threshold)

@@ -12,6 +12,7 @@ import gzip
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain, groupby, repeat
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.folders import list_names, rename, require_new
-from tallyloom.llm.frames import broadcast_if_small, saved, scratch_tables, unused_column
+from tallyloom.llm.frames import join_stored, saved, scratch_tables, unused_column, with_entry
 from tallyloom.llm.warc_format import (
     DamagedRecord,
     chunked,
@@ -47,6 +48,10 @@ _RESPONSE_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
+# Pages are large rows, so this many copies of one are already spread over several tasks.
+_HOT_PAGES = 2_000
+# On an object store a rename is a copy, which is mostly spent waiting.
+_RENAMES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -102,7 +107,7 @@ def write_archives(
             "originals",
         )
         original = F.when(~F.equal_null("id", "first_id"), F.col("first_id")).cast("string")
-        planned = rows.join(broadcast_if_small(originals), "digest", "left").select(
+        planned = join_stored(rows, originals, "digest", "left", _HOT_PAGES).select(
             F.col("id").cast("string"),
             "url",
             F.when(original.isNull(), F.col("payload")).alias("payload"),
@@ -114,8 +119,7 @@ def write_archives(
         lines.write.options(lineSep="\0", maxRecordsPerFile=layout.file_records).text(
             folder, compression="none"
         )
-    for name in list_names(spark, folder):
-        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(spark, folder)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -148,17 +152,24 @@ def with_original(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         records.where(F.col("record_type") != "revisit")
         .join(referred, "record_id", "left_semi")
         .groupBy("record_id")
-        .agg(F.max(F.struct(*columns)).alias("values"))
-        .select(F.struct("*").alias(name)),
+        .agg(F.max(F.struct(*columns)).alias("values")),
         "revisited",
     )
-    # Other records pose as referring to themselves, since all nulls would go to one task.
-    wanted = F.coalesce("refers_to", "record_id")
-    joined = records.join(broadcast_if_small(targets), wanted == F.col(name)["record_id"], "left")
+    joined = with_entry(records, "refers_to", targets, "record_id", name)
     original = F.when(F.col("record_type") == "revisit", F.col(name)["values"])
     return joined.withColumn("original", original).drop(name)
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that the text writer has just committed their true suffix."""
+
+    def with_suffix(name: str) -> None:
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(with_suffix, list_names(spark, folder)))
+
+
 def _page_records(
     page_id: str | None,
     url: bytes | None,
