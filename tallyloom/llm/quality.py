@@ -1,7 +1,7 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions.
 
 Every measure is taken within its own row, so there is no shuffle and no group that could be hot.
-The costliest step sorts the windows of one text, which takes n log n for n words.
+The costliest step sorts the hashed windows of one text, which takes n log n for n words.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyloom.llm.frames import WORD, with_fields
 
 _WINDOW_WORDS = 3
+# A window is one number: its hash, and below that this many bits for the place of its first word.
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -127,18 +129,21 @@ def _measures(text: Column, words: Column, lines: Column, stop_words: Collection
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words those cover."""
+    """Count the words that repeated windows cover.
 
-    def window_at(start: Column) -> Column:
-        members = (F.get(words, start + offset) for offset in range(_WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
+    Sorting numbers is far cheaper than sorting strings, so hashes first rule out most windows.
+    Those that share a hash are then compared by their words, which keeps the count exact.
+    """
+
+    def members(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(_WINDOW_WORDS)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def is_repeated(window: Column, place: Column) -> Column:
-            neighbours = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return window["words"].isin(*neighbours)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*members(start)).cast("bigint"), _START_BITS) + start
 
-        return F.sort_array(F.filter(windows, is_repeated)["start"])
+    def spelled_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *members(start)).alias("words"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         def up_to_next(start: Column, place: Column) -> Column:
@@ -146,8 +151,23 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, up_to_next), F.lit(0), lambda total, n: total + n)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window_at)
-    return _let(_let(F.sort_array(windows), repeated_starts), words_covered)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hashed)
+    suspects = _sharing_a_key(windows, lambda window: F.shiftright(window, _START_BITS))
+    repeated = _sharing_a_key(F.transform(suspects, spelled_out), lambda window: window["words"])
+    return _let(F.sort_array(repeated["start"]), words_covered)
+
+
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``items`` whose ``key`` another one has too. They must sort by that key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), beside_an_equal)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

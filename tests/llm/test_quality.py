@@ -83,3 +83,11 @@ def test_verdicts_follow_the_labels_in_one_pass_of_built_in_functions(spark, sam
     plan = plan_of(verdicts.where("kept"))
     assert plan.count("Generate") == 1
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    size = 400_000
+    windows = spark.range(size - 2).selectExpr("hash(string(id), string(id + 1), string(id + 2))")
+    assert windows.distinct().count() < size - 2
+    measured = with_quality(frame(spark, [" ".join(map(str, range(size)))]))
+    assert measured.select("n_words", "n_repeat_words").first() == (size, 0)
