@@ -72,16 +72,13 @@ def page_rank(
         .sortWithinPartitions("node", "part")
     )
     with kept(shares):
-        idle = checkpoint(
-            nodes.withColumn("part", F.lit(0))
-            .unionByName(shares.select("node", "part"))
-            .groupBy("node")
-            .agg(F.max("part").alias("last_part"), F.lit(0.0).alias("received"))
-        )
-        node_count = idle.count()
+        state = checkpoint(_first_state(nodes, shares))
+        node_count = state.count()
         if node_count == 0:
             return nodes.withColumn("score", F.lit(0.0))
-        state, base = idle, 1 / node_count
+        # Links bring all other nodes back by themselves, so only these few are added each time.
+        idle = checkpoint(state.where("last_part > 0 OR NOT is_target").drop("is_target"))
+        base = 1 / node_count
         save = rolling_checkpoint(nodes.sparkSession, "scores")
         for _ in range(iterations):
             passed_on = Observation()
@@ -190,8 +187,23 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
 
 
+def _first_state(nodes: DataFrame, shares: DataFrame) -> DataFrame:
+    """Every node once, with the ``last_part`` of its links and whether any link leads to it."""
+    targets = shares.select(F.col("target").alias("node"), F.lit(True).alias("is_target"))
+    return (
+        nodes.unionByName(shares.select("node", "part"), allowMissingColumns=True)
+        .unionByName(targets, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.zeroifnull(F.max("part")).alias("last_part"),
+            F.lit(0.0).alias("received"),
+            (F.count("is_target") > 0).alias("is_target"),
+        )
+    )
+
+
 def _pass_scores(state: DataFrame, score: Column, shares: DataFrame, idle: DataFrame) -> DataFrame:
-    """What every node receives along its links. ``idle`` adds the nodes that receive nothing."""
+    """What every node receives. ``idle`` adds those that receive nothing, and the parts of hubs."""
     senders = state.select(
         "node", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"), score.alias("score")
     )
@@ -203,5 +215,8 @@ def _pass_scores(state: DataFrame, score: Column, shares: DataFrame, idle: DataF
     return (
         idle.unionByName(sent, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.max("last_part").alias("last_part"), F.sum("received").alias("received"))
+        .agg(
+            F.zeroifnull(F.max("last_part")).alias("last_part"),
+            F.sum("received").alias("received"),
+        )
     )
