@@ -17,7 +17,7 @@ from tallyloom.sources.local_lists import from_rows
 NULL_TEXT = "null"
 
 _BYTE_ORDER_MARK = "\ufeff"
-_SAVED_COUNT = r"(?s)\A\((.*),([0-9]+)\)\z"
+_SAVED_COUNT = r"(?s)\A\(.*,([0-9]+)\)\z"
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
@@ -42,12 +42,12 @@ def read_saved_counts(spark: SparkSession, path: str) -> DataFrame:
 
     The count follows the last comma, because a word may hold commas and brackets.
     """
-    parsed = read_lines(spark, path).select(
-        "line",
-        computed_once(
-            word=F.regexp_extract("line", _SAVED_COUNT, 1),
-            n=F.regexp_extract("line", _SAVED_COUNT, 2).try_cast("bigint"),
-        ),
+    digits = computed_once(digits=F.regexp_extract("line", _SAVED_COUNT, 1))
+    word = F.substring("line", 2, F.length("line") - F.length("digits") - len("(,)"))
+    parsed = (
+        read_lines(spark, path)
+        .select("line", digits)
+        .select("line", word.alias("word"), F.col("digits").try_cast("bigint").alias("n"))
     )
     failure = F.raise_error(F.concat(F.lit("not a saved pair: "), "line"))
     return parsed.where(F.when(F.col("n").isNull(), failure).otherwise(True)).drop("line")
