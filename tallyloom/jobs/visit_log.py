@@ -11,7 +11,6 @@ from tallyloom.operators.reuse import checkpoint
 from tallyloom.plans.visits import (
     parse_visits,
     split_urls,
-    tally_lines,
     teacher_ranking,
     teacher_visits,
     visit_counts,
@@ -41,11 +40,12 @@ def count_visits(
     malformed = malformed or work_folder(spark, "malformed-lines")
     require_new(spark, malformed)
     is_malformed = F.col("course").isNull()
-    tallies = checkpoint(split_urls(tally_lines(read_lines(spark, source))))
+    bad_line = F.when(is_malformed, F.col("line")).alias("line")
+    tallies = checkpoint(teacher_visits(split_urls(read_lines(spark, source)), bad_line))
     if strict and (example := tallies.where(is_malformed).first()):
         raise PySparkValueError(f"malformed URL line: {example.line}")
     write_lines(_untallied(tallies.where(is_malformed)), malformed)
-    return teacher_visits(tallies.where(~is_malformed))
+    return tallies.where(~is_malformed).drop("line")
 
 
 def save_course_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -80,12 +80,12 @@ def visit_count_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_visits(table: KeyedTable, batch_id: str, lines: DataFrame) -> bool:
     """Add a batch of log lines to a visit count table. Return False if it was added before."""
-    tallies = lines.groupBy("line").agg(
+    counts = parse_visits(lines).groupBy("course", "teacher").agg(
         F.count("*").alias("visits"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-    return table.merge(batch_id, _add_up_visits(parse_visits(tallies)))
+    return table.merge(batch_id, counts)
 
 
 def upsert_visit_counts(spark: SparkSession, source: str, table: str, batch_id: str) -> DataFrame:

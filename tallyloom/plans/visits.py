@@ -1,8 +1,8 @@
 """Reports on the URL log of a teaching site.
 
 ``lines`` is the raw log, with a column ``line``, and ``counts`` is what :func:`visit_counts` makes
-of it. A log repeats the same URLs, and cutting a line costs more than counting it. Reports that
-shuffle by teacher anyway therefore count equal lines first and cut each distinct line once.
+of it. Lines are cut up before they are counted, so a shuffle grows with the teachers and not with
+the distinct URLs.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import computed_once
+from tallyloom.functions.columns import ColumnOrName, computed_once
 from tallyloom.functions.text import consists_of, plain_spelling, split_fields, trim_trailing
 from tallyloom.operators.ordering import first_rows_per_key, with_running_totals
 from tallyloom.operators.reuse import checkpoint
@@ -53,19 +53,14 @@ def parse_visits(lines: DataFrame) -> DataFrame:
     return split_urls(lines).where(F.col("course") != "").drop("line")
 
 
-def tally_lines(lines: DataFrame, *by: str) -> DataFrame:
-    """Count the ``visits`` of each distinct ``line``, apart for each value of ``by``."""
-    return lines.groupBy("line", *by).agg(F.count("*").alias("visits"))
-
-
-def teacher_visits(tallies: DataFrame, *by: str) -> DataFrame:
-    """Add up the ``visits`` of tallied and split lines by course, teacher and ``by``."""
-    return tallies.groupBy("course", "teacher", *by).agg(F.sum("visits").alias("visits"))
+def teacher_visits(split_lines: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """Count lines that are already split as ``visits`` by course, teacher and ``by``."""
+    return split_lines.groupBy("course", "teacher", *by).agg(F.count("*").alias("visits"))
 
 
 def visit_counts(lines: DataFrame, *by: str) -> DataFrame:
     """Count the ``visits`` of each course and teacher, apart for each value of ``by``."""
-    return teacher_visits(parse_visits(tally_lines(lines, *by)), *by)
+    return teacher_visits(parse_visits(lines), *by)
 
 
 def cleaned_visit_counts(lines: DataFrame) -> DataFrame:
@@ -76,12 +71,15 @@ def cleaned_visit_counts(lines: DataFrame) -> DataFrame:
     with a dot, such as ``favicon.ico``, is a file and not a teacher.
     """
     address = F.substring_index(F.substring_index("line", "?", 1), "#", 1)
-    bare = F.regexp_replace(plain_spelling(address), r"\A(https?://)?(www\.)?", "")
+    # Queries can be thousands of characters long and only tell spellings apart, as a digest does.
+    spelling = F.when(address != F.col("line"), F.unhex(F.sha2("line", 256)))
+    bare = F.regexp_replace(plain_spelling("address"), r"\A(https?://)?(www\.)?", "")
     path = F.col("path")
     host, teacher = F.substring_index(path, "/", 1), F.substring_index(path, "/", -1)
     course = F.substring_index(host, ".", 1)
     return (
-        tally_lines(lines)
+        lines.groupBy(address.alias("address"), spelling)
+        .agg(F.count("*").alias("visits"))
         .select("visits", bare.alias("bare"))
         .select("visits", computed_once(path=trim_trailing("bare", "/")))
         .where(path.contains("/") & host.contains(".") & (course != "") & ~teacher.contains("."))

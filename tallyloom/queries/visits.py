@@ -71,8 +71,8 @@ VISIT_ROWS_SQL = f"WITH {VISITS_CTE} SELECT file_name, line_no, course, teacher
 def flatten_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visits under a composite key of course and teacher, unpacked into plain columns."""
     key = F.struct("course", "teacher").alias("key")
-    tallies = visits.tally_lines(read_table(spark, tables_dir, "visit_lines"))
-    counts = visits.parse_visits(tallies).groupBy(key).agg(F.sum("visits").alias("visits"))
+    parsed = visits.parse_visits(read_table(spark, tables_dir, "visit_lines"))
+    counts = parsed.groupBy(key).agg(F.count("*").alias("visits"))
     return counts.select("key.*", "visits")
 
 

@@ -8,13 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.visits import (
-    malformed_urls,
-    parse_visits,
-    split_urls,
-    tally_lines,
-    teacher_visits,
-)
+from tallyloom.plans.visits import malformed_urls, parse_visits, split_urls, teacher_visits
 from tallyloom.plans.words import count_words, token_rows
 from tallyloom.sources.stored_tables import AppendOnlyTable
 from tallyloom.sources.tables import LOG_LINES
@@ -38,8 +32,8 @@ def keep_teacher_visits(lines: DataFrame, folder: str, every: str | None = None)
 
     def store(batch_id: str, batch: DataFrame) -> None:
         malformed.append(batch_id, malformed_urls(batch))
-        tallies = split_urls(tally_lines(batch)).where(F.col("course").isNotNull())
-        table.merge(batch_id, teacher_visits(tallies))
+        well_formed = split_urls(batch).where(F.col("course").isNotNull())
+        table.merge(batch_id, teacher_visits(well_formed))
 
     return StreamJob(start_batches(lines, store, folder, every), table.read)
 
