@@ -4,16 +4,18 @@ No piece of such a model reaches from a word into the space after it, so a text
 as its pre-tokens, the words with the spaces before them, have together. Their lengths are looked
 up where the texts lie, in two tiers: a broadcast hash table of the frequent ones, which is probed
 for a whole batch at once, and then each worker's cache, which encodes what it has not seen.
+
+All texts vote on which pre-token gets each slot of the table. A task hands on one summary of its
+votes, never larger than the table has slots, and the summaries are merged in a tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 
@@ -23,39 +25,34 @@ from tallyloom.llm.vocabularies import read_vocabulary
 from tallyloom.llm.words import GOLDEN, scrambled, text_bytes
 from tallyloom.llm.workers import Memo, PerWorker, sliced_udf, slices
 from tallyloom.operators.custom import Batches
+from tallyloom.session import task_count
 
 TABLE_SLOTS = 1 << 19
-PROBE_ROWS = 10_000
 
-_PROBE_TASKS = 4
+_SUMMARIES_PER_MERGE = 64
 _SPACE_MARK = "▁"
 # A key holds up to 15 bytes and their number in two 64-bit words, so a hit is never a collision.
 _KEY_BYTES = 15
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_TALLY = pa.schema([("low", pa.int64()), ("high", pa.int64()), ("uses", pa.int64())])
 
 
 class TokenCounter:
     """Counts tokens as the SentencePiece model at ``model_path`` gives them.
 
-    The table has ``slots`` entries of 17 bytes. It is filled from about ``probe_rows`` random rows
-    of ``docs``, which decides how fast texts are counted and never what the count is.
+    The table has ``slots`` entries of 17 bytes. It is filled in one pass over all of ``docs``, and
+    decides how fast texts are counted, never what the count is. So a counter can be used again on
+    other texts, and one made of no rows counts right too.
     """
 
     def __init__(
-        self,
-        docs: DataFrame,
-        model_path: str,
-        text: str = "text",
-        slots: int = TABLE_SLOTS,
-        probe_rows: int = PROBE_ROWS,
+        self, docs: DataFrame, model_path: str, text: str = "text", slots: int = TABLE_SLOTS
     ) -> None:
         spark = docs.sparkSession
         model = read_vocabulary(spark, model_path)
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         _require_additive(processor)
-        frequent = _frequent_keys(docs.select(text_of(text).alias("text")), slots, probe_rows)
-        self.table = LengthTable.of(frequent, processor, slots)
+        low, high, _ = _frequent_keys(docs.select(text_of(text).alias("text")), slots)
+        self.table = LengthTable.of(low, high, processor, slots)
         self._lookup = PerWorker(spark, TwoTierLookup, self.table, model)
 
     def count(self, text: ColumnOrName) -> Column:
@@ -69,7 +66,7 @@ class TokenCounter:
 
 @dataclass(frozen=True)
 class LengthTable:
-    """A hash table without probing: of the pre-tokens that want a slot, the most frequent wins."""
+    """A hash table without probing: each slot has the length of at most one pre-token."""
 
     low: np.ndarray
     high: np.ndarray
@@ -77,14 +74,17 @@ class LengthTable:
 
     @classmethod
     def of(
-        cls, frequent: pa.Table, processor: sentencepiece.SentencePieceProcessor, slots: int
+        cls,
+        low: np.ndarray,
+        high: np.ndarray,
+        processor: sentencepiece.SentencePieceProcessor,
+        slots: int,
     ) -> LengthTable:
-        """Build the table from keys in descending order of use."""
-        low, high = (frequent[half].to_numpy().view(np.uint64) for half in ("low", "high"))
-        taken, winners = np.unique(_slot_of(low, high, slots), return_index=True)
-        keys = np.column_stack([low[winners], high[winners]]).astype("<u8").view(np.uint8)
+        """Build the table from the halves of keys that all have different slots."""
+        taken = _slot_of(low, high, slots)
+        keys = np.column_stack([low, high]).astype("<u8").view(np.uint8)
         table = cls(*(np.zeros(slots, kind) for kind in (np.uint64, np.uint64, np.uint8)))
-        table.low[taken], table.high[taken] = low[winners], high[winners]
+        table.low[taken], table.high[taken] = low, high
         table.lengths[taken] = [len(processor.encode(key[: key[-1]].tobytes())) for key in keys]
         return table
 
@@ -95,6 +95,39 @@ class LengthTable:
         return self.lengths[slot].astype(np.int64), missed
 
 
+class SlotVotes:
+    """A majority vote for each slot of the table, in memory that does not grow with the texts.
+
+    A use of the key that holds a slot adds to its lead, and a use of any other key takes from it.
+    When the lead is overdrawn, one of those others takes the slot.
+    """
+
+    def __init__(self, slots: int) -> None:
+        self._low, self._high = np.zeros((2, slots), np.uint64)
+        self._leads = np.zeros(slots, np.int64)
+
+    def add(self, low: np.ndarray, high: np.ndarray, uses: np.ndarray | int = 1) -> None:
+        """Count the ``uses`` of some keys, which may repeat."""
+        slot = _slot_of(low, high, len(self._leads))
+        holds = (self._low[slot] == low) & (self._high[slot] == high)
+        np.add.at(self._leads, slot, np.where(holds, uses, -uses))
+        rivals = np.flatnonzero(~holds & (self._leads[slot] < 0))
+        lost, first = np.unique(slot[rivals], return_index=True)
+        self._low[lost], self._high[lost] = low[rivals[first]], high[rivals[first]]
+        self._leads[lost] *= -1
+
+    def summary(self) -> pa.RecordBatch:
+        """One row that packs the keys which lead by more than a single use, and their leads."""
+        held = np.column_stack([self._low, self._high, self._leads.view(np.uint64)])
+        return pa.record_batch({"summary": [held[self._leads > 1].astype("<u8").tobytes()]})
+
+    @staticmethod
+    def unpacked(summary: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys and leads of a summary, as ``add`` takes them."""
+        low, high, leads = np.frombuffer(summary.as_py(), "<u8").reshape(-1, 3).T
+        return low, high, leads.astype(np.int64)
+
+
 class TwoTierLookup:
     """Counts the tokens of texts inside a task."""
 
@@ -123,30 +156,33 @@ def _require_additive(processor: sentencepiece.SentencePieceProcessor) -> None:
         raise ValueError("the model must put a space before a text and otherwise leave it as it is")
 
 
-def _frequent_keys(texts: DataFrame, limit: int, probe_rows: int) -> pa.Table:
-    """The most used keys. Each of a few tasks tallies its own and hands on at most ``limit``."""
+def _frequent_keys(texts: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys that win their slot by the votes of all ``texts``, and their leads."""
 
-    def tally(batches: Batches) -> Batches:
-        totals = _TALLY.empty_table()
+    def vote(batches: Batches) -> Batches:
+        votes = SlotVotes(slots)
         for batch in batches:
             for rows in slices(batch["text"]):
                 data, starts, ends, _ = _pre_tokens(batch["text"][rows])
                 fits = ends - starts <= _KEY_BYTES
-                halves = [half.view(np.int64) for half in _keys(data, starts[fits], ends[fits])]
-                seen = pa.table([*halves, np.ones(fits.sum(), np.int64)], schema=_TALLY)
-                totals = _most_used([totals, seen], limit)
-        yield from totals.filter(pc.field("uses") > 1).to_batches()
+                votes.add(*_keys(data, starts[fits], ends[fits]))
+        yield votes.summary()
 
-    share = min(1.0, probe_rows / max(texts.count(), 1))
-    probes = texts.sample(fraction=share, seed=0).repartition(_PROBE_TASKS)
-    tallies = probes.mapInArrow(tally, "low bigint, high bigint, uses bigint").toArrow()
-    return _most_used([tallies], limit)
-
-
-def _most_used(tallies: Iterable[pa.Table], limit: int) -> pa.Table:
-    by_key = pa.concat_tables(tallies).group_by(["low", "high"], use_threads=False)
-    totals = by_key.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"})
-    return totals.sort_by([("uses", "descending")]).slice(0, limit)
+    def merge(batches: Batches) -> Batches:
+        votes = SlotVotes(slots)
+        for batch in batches:
+            for summary in batch["summary"]:
+                votes.add(*SlotVotes.unpacked(summary))
+        yield votes.summary()
+
+    tasks = task_count(texts.sparkSession)
+    summaries = texts.coalesce(tasks).mapInArrow(vote, "summary binary")
+    while tasks > 1:
+        tasks = math.ceil(tasks / _SUMMARIES_PER_MERGE)
+        summaries = summaries.repartition(tasks).mapInArrow(merge, "summary binary")
+    # An input without partitions leaves no summary, and merging none gives an empty one.
+    (last,) = merge(summaries.toArrow().to_batches())
+    return SlotVotes.unpacked(last["summary"][0])
 
 
 def _pre_tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:

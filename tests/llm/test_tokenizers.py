@@ -7,6 +7,7 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -14,9 +15,10 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyloom.llm import token_counts
 from tallyloom.llm.bpe import SPLIT_PATTERN, BacktrackingEncoder, BytePairCodec, parse_ranks
 from tallyloom.llm.queries import PIECE_MODEL_FILE, RANKS_FILE
-from tallyloom.llm.token_counts import TokenCounter, TwoTierLookup
+from tallyloom.llm.token_counts import SlotVotes, TokenCounter, TwoTierLookup
 from tallyloom.llm.vocabularies import vocabulary_path
 from tallyloom.llm.workers import Memo
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, table
@@ -124,17 +126,41 @@ def test_frequent_pre_tokens_never_reach_the_second_tier(lookup):
     assert set(lookup._cache) == {b"unheard"}
 
 
-@pytest.mark.parametrize("slots, probe_rows", [(1, 1), (1 << 16, 1000)])
-def test_the_table_changes_no_count_and_nothing_is_shuffled(spark, processor, slots, probe_rows):
+@pytest.mark.parametrize("slots", [1, 1 << 16])
+def test_the_table_changes_no_count_and_nothing_is_shuffled(spark, processor, slots):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed, 200) for seed in range(30))]
     docs = frame(spark, texts)
-    counter = TokenCounter(docs, vocabulary_path(PIECE_MODEL_FILE), "text", slots, probe_rows)
+    counter = TokenCounter(docs, vocabulary_path(PIECE_MODEL_FILE), "text", slots)
     counted = docs.withColumn("n", counter.count("text"))
     for key, row in by_id(counted).items():
         assert row["n"] == len(processor.encode(texts[key] or ""))
     assert "Exchange" not in plan_of(counted)
 
 
+def test_every_text_reaches_the_table_through_a_tree_of_merges(spark, processor, monkeypatch):
+    monkeypatch.setattr(token_counts, "_SUMMARIES_PER_MERGE", 2)
+    text = "if(id % 5000 = 4999, repeat(concat('w', id, ' '), 3), 'filler') AS text"
+    docs = spark.range(0, 100_000, numPartitions=20).selectExpr(text)
+    counter = TokenCounter(docs, vocabulary_path(PIECE_MODEL_FILE))
+    lookup = TwoTierLookup(counter.table, processor.serialized_model_proto())
+    lookup.count(pa.array([f"w{number}" for number in range(4999, 100_000, 5000)]))
+    assert not lookup._cache
+
+
+def test_a_counter_made_of_no_rows_counts_other_texts(spark, processor):
+    docs = frame(spark, [prose(1, 50)])
+    counter = TokenCounter(docs.limit(0), vocabulary_path(PIECE_MODEL_FILE))
+    assert docs.select(counter.count("text")).first()[0] == len(processor.encode(prose(1, 50)))
+
+
+def test_a_key_with_most_of_the_uses_takes_its_slot_from_an_earlier_one():
+    votes = SlotVotes(slots=1)
+    for lot in [[5] * 10, *([100 + number, 7, 7, 7][:: (-1) ** number] for number in range(20))]:
+        votes.add(np.array(lot, np.uint64), np.ones(len(lot), np.uint64))
+    low, _, _ = SlotVotes.unpacked(votes.summary()["summary"][0])
+    assert low.tolist() == [7]
+
+
 def test_a_cache_stays_within_its_bound():
     lengths = Memo(len, entries=10)
     assert [lengths["x" * n] for n in range(100)] == list(range(100))
