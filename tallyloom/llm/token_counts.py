@@ -29,7 +29,8 @@ from tallyloom.session import task_count
 
 TABLE_SLOTS = 1 << 19
 
-_SUMMARIES_PER_MERGE = 64
+# A summary has up to 24 bytes per slot, so with the default table a merge reads about 100 MB.
+_SUMMARIES_PER_MERGE = 8
 _SPACE_MARK = "▁"
 # A key holds up to 15 bytes and their number in two 64-bit words, so a hit is never a collision.
 _KEY_BYTES = 15
