@@ -145,8 +145,21 @@ def test_redaction_of_odd_and_repeated_rows_with_clashing_columns(spark, model):
 def test_the_report_lists_spans_by_start_and_kind(spark, tmp_path):
     folder = store(tmp_path, documents=frame(spark, [f"😀 ghp_{NOISE} secret={HEX}", None]))
     found = by_id(secret_findings(spark, folder))
-    base = "assign:50:66,hex:50:66"
+    base = "assign:43:66,hex:50:66"
     assert [tuple(found[key].values()) for key in (0, 1)] == [
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"model:2:42,{base}"),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_the_report_spans_whole_matches(spark, tmp_path):
+    expected = {
+        "é PassWord' : 'twelve_chars'": (1, 0, 0, "assign:2:27"),
+        "api_key=AKIA" + "Z" * 14: (1, 1, 0, "assign:0:26,access:8:26"),
+        f"{HEX}apikey=twelve_chars": (1, 0, 1, "hex:0:17,assign:16:35"),
+        "password = eleven_char": (0, 0, 0, ""),
+    }
+    found = by_id(secret_findings(spark, store(tmp_path, documents=frame(spark, list(expected)))))
+    for key, (*counts, base) in enumerate(expected.values()):
+        digest = hashlib.sha256(base.encode()).hexdigest()
+        assert tuple(found[key].values())[1:5] == (*counts, digest)
