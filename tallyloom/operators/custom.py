@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, compress, groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -148,7 +149,9 @@ def combine_by_key(
     """One row per key, with what ``aggregator`` makes of the key's values, nulls included.
 
     Each task folds its rows into one state per key before the shuffle, so a hot key moves a few
-    states and none of its rows. A task hands on its states whenever it holds ``max_open_states``.
+    states and none of its rows. Spark first sorts the task's rows by the hash of their key, on disk
+    if need be, so a state is handed on as soon as its key ends and Python's memory does not grow
+    with the keys. Only keys of one hash are open together, ``max_open_states`` of them at most.
     Keys may be nested, and are equal as in a ``groupBy``: null equals null and NaN equals NaN.
     """
     pairs = df.select(*keys, F.col(value).alias("_value"))
@@ -167,7 +170,9 @@ def combine_by_key(
         return to_batches(_merged_rows(_to_rows(batches), aggregator, comparable), result_arrow)
 
     return (
-        pairs.mapInArrow(update, partial)
+        pairs.select(F.xxhash64(*keys).alias("_key_hash"), "*")
+        .sortWithinPartitions("_key_hash")
+        .mapInArrow(update, partial)
         .repartition(*keys)
         .sortWithinPartitions(*keys)
         .mapInArrow(merge, result)
@@ -220,11 +225,14 @@ def _to_rows(batches: Batches) -> Iterator[tuple]:
 
 
 def _to_values(column: pa.Array) -> list:
-    """Python values with None for null. Text and integers take a way that is ten times faster."""
+    """Python values with None for null. Text, integers and structs take a much faster way."""
     if pa.types.is_string(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
     if pa.types.is_integer(column.type):
         return column.to_pandas(integer_object_nulls=True).tolist()
+    if pa.types.is_struct(column.type) and column.type.num_fields and not column.null_count:
+        names = [field.name for field in column.type]
+        return [dict(zip(names, row)) for row in zip(*map(_to_values, column.flatten()))]
     return column.to_pylist()
 
 
@@ -240,16 +248,16 @@ def _comparable(value: Any) -> Any:
 def _partial_states(
     rows: Iterator[tuple], aggregator: Aggregator, comparable: Callable, max_open_states: int
 ) -> Iterator[list]:
-    """Yield [key, state] pairs that together cover all rows."""
-    start, entries = pickle.dumps(aggregator.start), {}
-    for row in rows:
-        key = comparable(row[:-1])
+    """Yield [key, state] pairs that together cover all rows (hash, *key, value), sorted by hash."""
+    start, entries, open_hash = pickle.dumps(aggregator.start), {}, None
+    for (key_hash, *fields), run in groupby(rows, key=itemgetter(slice(-1))):
+        key = comparable(fields)
         if (entry := entries.get(key)) is None:
-            if len(entries) >= max_open_states:
+            if key_hash != open_hash or len(entries) >= max_open_states:
                 yield from entries.values()
-                entries.clear()
-            entry = entries[key] = [row[:-1], pickle.loads(start)]
-        entry[1] = aggregator.update(entry[1], row[-1])
+                entries, open_hash = {}, key_hash
+            entry = entries[key] = [fields, pickle.loads(start)]
+        entry[1] = reduce(aggregator.update, map(itemgetter(-1), run), entry[1])
     yield from entries.values()
 
 

@@ -117,6 +117,49 @@ def test_nan_and_nested_keys_group_as_in_spark(spark, key):
     assert counted.exceptAll(rows.groupBy("key").count()).isEmpty()
 
 
+def most_states_in_memory(spark, key: str) -> int:
+    """Count 3,000 interleaved keys in one task, with states that note how many exist at once."""
+
+    class Marker:
+        alive = 0
+
+        def __init__(self):
+            type(self).alive += 1
+
+        def __del__(self):
+            type(self).alive -= 1
+
+        def __reduce__(self):
+            return bool, ()
+
+    def update(state, _):
+        marker, n, most = state
+        return marker or Marker(), n + 1, max(most, Marker.alive)
+
+    def merge(one, other):
+        return None, one[1] + other[1], max(one[2], other[2])
+
+    watched = custom.Aggregator((None, 0, 0), update, merge, lambda s: s[1:], "n int, most int")
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("id", "id % 3000 AS k")
+    keyed = rows.selectExpr("id", f"{key} AS key")
+    result = custom.combine_by_key(keyed, ["key"], "id", watched).collect()
+    assert [row.n for row in result] == [4] * 3000
+    return max(row.most for row in result)
+
+
+def test_the_states_of_nested_keys_do_not_pile_up(spark):
+    assert most_states_in_memory(spark, "struct(string(k % 7) AS a, string(k) AS b)") <= 3
+
+
+def test_keys_with_one_hash_stay_apart(spark):
+    keys = [("a", None), (None, "a"), (None, None), None]
+    schema = "key struct<x: string, y: string>, v int"
+    rows = from_rows(spark, [(key, 1) for key in keys] * 5, schema)
+    with settings(spark, SMALL_BATCHES):
+        counted = custom.combine_by_key(rows.coalesce(1), ["key"], "v", COUNTING).collect()
+    assert Counter(counted) == Counter((key, 5) for key in keys)
+
+
 @pytest.mark.parametrize("rows", [0, 1, 1000])
 def test_a_whole_list_is_combined_into_exactly_one_row(spark, rows):
     assert custom.combine_all(spark.range(0, rows, 1, 7), "id", COUNTING).collect() == [(rows,)]
