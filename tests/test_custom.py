@@ -151,6 +151,10 @@ def test_the_states_of_nested_keys_do_not_pile_up(spark):
     assert most_states_in_memory(spark, "struct(string(k % 7) AS a, string(k) AS b)") <= 3
 
 
+def test_the_states_of_text_keys_do_not_pile_up(spark):
+    assert most_states_in_memory(spark, "nullif(string(k), '0')") <= 3
+
+
 def test_keys_with_one_hash_stay_apart(spark):
     keys = [("a", None), (None, "a"), (None, None), None]
     schema = "key struct<x: string, y: string>, v int"
