@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -31,6 +32,17 @@ class Snippet(NamedTuple):
     value: str
     after: str
 
+    def windows(self) -> list[bytes]:
+        """The rows of symbols in which the network reads this. They cover the value whole."""
+        before, value, after = (part.encode("ascii", "replace") for part in self)
+        before = before[-CHARACTERS_BEFORE:].rjust(CHARACTERS_BEFORE, b"\0")
+        value, after = value.translate(_INSIDE), after[:CHARACTERS_AFTER]
+        last = max(len(value) - _VALUE_CHARACTERS, 0)
+        return [
+            (before + value[start : start + _VALUE_CHARACTERS] + after).ljust(_WINDOW, b"\0")
+            for start in (*range(0, last, _VALUE_CHARACTERS), last)
+        ]
+
 
 @dataclass(frozen=True)
 class CharCnn:
@@ -85,15 +97,51 @@ class CharCnn:
             "output_bias": at_logits.sum(keepdims=True),
         }
 
+    def trained(
+        self,
+        windows: np.ndarray,
+        labels: np.ndarray,
+        steps: int,
+        random: np.random.Generator,
+        pace: float = 1.0,
+    ) -> CharCnn:
+        """A copy after ``steps`` steps of Adam, on batches with as many secrets as other values.
+
+        Each class is gone through in a random order before any of it comes again. The learning
+        rate falls from ``pace`` times the full one to nothing.
+        """
+        layers = {name: layer.copy() for name, layer in self.layers.items()}
+        network, wanted = CharCnn(layers), labels.astype(np.float32)
+        classes = [random.permutation(np.flatnonzero(labels == one)) for one in np.unique(labels)]
+        means, squares = dict.fromkeys(layers, 0.0), dict.fromkeys(layers, 0.0)
+        for step in range(1, steps + 1):
+            places = np.arange((step - 1) * _BATCH // 2, step * _BATCH // 2)
+            batch = np.concatenate([members[places % len(members)] for members in classes])
+            unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            rate = pace * _LEARNING_RATE * (1 - step / (steps + 1)) * unbiased
+            for name, slope in network.gradients(windows[batch], wanted[batch]).items():
+                means[name] = 0.9 * means[name] + 0.1 * slope
+                squares[name] = 0.99 * squares[name] + 0.01 * slope**2
+                layers[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
+        return network
+
+    def weights(self) -> np.ndarray:
+        """All layers as one vector."""
+        return np.concatenate([layer.ravel() for layer in self.layers.values()])
+
+    def with_weights(self, weights: np.ndarray) -> CharCnn:
+        """A network of the same shape whose ``weights()`` are the given ones."""
+        ends = np.cumsum([layer.size for layer in self.layers.values()])
+        parts = zip(self.layers, np.split(weights.astype(np.float32), ends[:-1]))
+        return CharCnn({name: part.reshape(self.layers[name].shape) for name, part in parts})
+
 
 def train_cnn(
     snippets: Sequence[Snippet], labels: np.ndarray, steps: int, seed: int = 0
 ) -> CharCnn:
-    """Fit a network by ``steps`` steps of Adam, on batches with as many secrets as other values."""
+    """Draw a network at random and train it for ``steps`` steps, if there are snippets."""
     random = np.random.default_rng(seed)
     windows, owners = _windows(snippets)
-    wanted = labels[owners].astype(np.float32)
-    classes = [np.flatnonzero(wanted == label) for label in (0, 1)]
 
     def drawn(*shape: int, inputs: int) -> np.ndarray:
         return random.normal(0, inputs**-0.5, shape).astype(np.float32)
@@ -107,27 +155,24 @@ def train_cnn(
         "output": drawn(_HIDDEN, inputs=_HIDDEN),
         "output_bias": np.zeros(1, np.float32),
     }
-    network = CharCnn(layers)
-    means, squares = dict.fromkeys(layers, 0.0), dict.fromkeys(layers, 0.0)
-    for step in range(1, steps + 1):
-        batch = np.concatenate([random.choice(members, _BATCH // 2) for members in classes])
-        rate = _LEARNING_RATE * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, slope in network.gradients(windows[batch], wanted[batch]).items():
-            means[name] = 0.9 * means[name] + 0.1 * slope
-            squares[name] = 0.99 * squares[name] + 0.01 * slope**2
-            layers[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
-    return network
+    return CharCnn(layers).trained(windows, labels[owners], steps if snippets else 0, random)
+
+
+def steps_to_cover(labels: np.ndarray) -> int:
+    """After how many steps of training each window has been in a batch."""
+    return math.ceil(np.bincount(labels).max() / (_BATCH // 2))
+
+
+def stacked(windows: Sequence[bytes]) -> np.ndarray:
+    """Windows as the rows of one array."""
+    return np.frombuffer(b"".join(windows), np.uint8).reshape(-1, _WINDOW)
 
 
 def _windows(snippets: Sequence[Snippet]) -> tuple[np.ndarray, np.ndarray]:
     """Rows of symbols that cover each value whole, and the snippet of each row."""
     rows, owners = [], []
     for owner, snippet in enumerate(snippets):
-        before, value, after = (part.encode("ascii", "replace") for part in snippet)
-        before = before[-CHARACTERS_BEFORE:].rjust(CHARACTERS_BEFORE, b"\0")
-        last = max(len(value) - _VALUE_CHARACTERS, 0)
-        for start in (*range(0, last, _VALUE_CHARACTERS), last):
-            inside = value[start : start + _VALUE_CHARACTERS].translate(_INSIDE)
-            rows.append((before + inside + after[:CHARACTERS_AFTER]).ljust(_WINDOW, b"\0"))
-            owners.append(owner)
-    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, _WINDOW), np.array(owners, int)
+        windows = snippet.windows()
+        rows += windows
+        owners += [owner] * len(windows)
+    return stacked(rows), np.array(owners, int)

@@ -20,24 +20,30 @@ def probabilities(features: np.ndarray, weights: Sequence[float]) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, prior: Sequence[float], pull: float
+    features: np.ndarray,
+    labels: np.ndarray,
+    prior: Sequence[float],
+    pull: float,
+    counts: np.ndarray | int = 1,
 ) -> tuple[float, ...]:
     """The likeliest weights under a penalty of ``pull`` times their squared way from ``prior``.
 
     Without rows that is ``prior``. Newton's steps are halved until they lower the loss.
+    ``counts`` says how often each row occurs.
     """
     design = np.column_stack([np.ones(len(labels)), features])
 
     def loss(weights: np.ndarray) -> float:
         logits = design @ weights
         penalty = pull * np.sum((weights - prior) ** 2)
-        return np.sum(np.logaddexp(0, logits) - labels * logits) + penalty
+        return np.sum(counts * (np.logaddexp(0, logits) - labels * logits)) + penalty
 
     weights = np.array(prior, float)
     while True:
         chances = sigmoid(design @ weights)
-        slope = design.T @ (chances - labels) + 2 * pull * (weights - prior)
-        curvature = (design.T * chances * (1 - chances)) @ design + 2 * pull * np.eye(len(prior))
+        slope = design.T @ (counts * (chances - labels)) + 2 * pull * (weights - prior)
+        weighted = design.T * chances * (counts * (1 - chances))
+        curvature = weighted @ design + 2 * pull * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         while np.abs(step).max() > _TOLERANCE and loss(weights - step) >= loss(weights):
             step /= 2
