Convert repeated keys and dates to Python only once

Symptom: custom_aggregate_composite_key took 1125 CPU seconds per input GB, 795 of them in Python workers.
Evidence: The folding stage ran 36 task seconds, only 10 of them JVM CPU. A profile put about half of the fold in making a key dict and a date object for every row, though 4,000,000 rows gave only 592,225 states.
Fix: combine_by_key finds the runs of equal keys in Arrow and converts one key per run. Each distinct date of a batch is converted once, and bytes in bulk. The caller's update still sees every value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 452 s, shuffle 0.38 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3625 -> 1868 s, shuffle 2.70 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 679 -> 415 s, shuffle 0.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,11 +12,12 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, compress, groupby, islice
-from operator import itemgetter
+from itertools import chain, compress, groupby, islice, pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,15 +160,14 @@ def combine_by_key(
     partial = StructType([*key_fields, StructField("_state", BinaryType())])
     result = StructType([*key_fields, *StructType.fromDDL(aggregator.schema)])
     partial_arrow, result_arrow = to_arrow_schema(partial), to_arrow_schema(result)
-    is_plain = all(isinstance(field.dataType, (StringType, IntegralType)) for field in key_fields)
-    comparable = tuple if is_plain else _comparable
+    comparable = tuple if all(map(_is_plain, key_fields)) else _comparable
 
     def update(batches: Batches) -> Batches:
-        states = _partial_states(_to_rows(batches), aggregator, comparable, max_open_states)
+        states = _partial_states(_to_runs(batches), aggregator, comparable, max_open_states)
         return to_batches(((*key, pickle.dumps(state)) for key, state in states), partial_arrow)
 
     def merge(batches: Batches) -> Batches:
-        return to_batches(_merged_rows(_to_rows(batches), aggregator, comparable), result_arrow)
+        return to_batches(_merged_rows(_to_runs(batches), aggregator, comparable), result_arrow)
 
     return (
         pairs.select(F.xxhash64(*keys).alias("_key_hash"), "*")
@@ -224,18 +224,62 @@ def _to_rows(batches: Batches) -> Iterator[tuple]:
     return chain.from_iterable(zip(*map(_to_values, batch.columns)) for batch in batches)
 
 
+def _to_runs(batches: Batches) -> Iterator[tuple[tuple, list]]:
+    """Yield (key, values) for each run of rows (*key, value) that share a key and a batch.
+
+    The runs are found in Arrow, so only the first key of each becomes a Python object.
+    """
+    for batch in filter(len, batches):
+        *key_columns, value_column = batch.columns
+        changes = reduce(np.logical_or, map(_changes, key_columns))
+        starts = np.flatnonzero(np.append(True, changes))
+        keys = zip(*(_to_keys(column.take(starts)) for column in key_columns))
+        values = _to_values(value_column)
+        borders = pairwise([*starts.tolist(), len(values)])
+        yield from zip(keys, (values[start:end] for start, end in borders))
+
+
+def _changes(column: pa.Array) -> np.ndarray:
+    """Whether each value after the first differs from the one before. Null equals null."""
+    before, after = column[:-1], column[1:]
+    one_is_null = pc.xor(before.is_null(), after.is_null())
+    if pa.types.is_string(column.type) or pa.types.is_primitive(column.type):
+        return np.asarray(pc.coalesce(pc.not_equal(before, after), one_is_null))
+    if pa.types.is_struct(column.type):
+        return reduce(np.logical_or, map(_changes, column.flatten()), np.asarray(one_is_null))
+    return np.array([one != other for one, other in pairwise(column.to_pylist())], bool)
+
+
+def _to_keys(column: pa.Array) -> list:
+    """Python values as from :func:`_to_values`, but with structs as tuples, which are hashable."""
+    if not (pa.types.is_struct(column.type) and column.type.num_fields):
+        return _to_values(column)
+    keys = zip(*map(_to_keys, column.flatten()))
+    return [None if is_null else key for key, is_null in zip(keys, np.asarray(column.is_null()))]
+
+
 def _to_values(column: pa.Array) -> list:
-    """Python values with None for null. Text, integers and structs take a much faster way."""
-    if pa.types.is_string(column.type):
+    """Python values with None for null. The common types take a much faster way."""
+    if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
     if pa.types.is_integer(column.type):
         return column.to_pandas(integer_object_nulls=True).tolist()
+    if pa.types.is_date(column.type):
+        days = column.dictionary_encode(null_encoding="encode")
+        return np.array(days.dictionary.to_pylist(), object)[days.indices.to_numpy()].tolist()
     if pa.types.is_struct(column.type) and column.type.num_fields and not column.null_count:
         names = [field.name for field in column.type]
         return [dict(zip(names, row)) for row in zip(*map(_to_values, column.flatten()))]
     return column.to_pylist()
 
 
+def _is_plain(field: StructField) -> bool:
+    """Whether Python can hash the keys of this field, and compares them as Spark does."""
+    if isinstance(field.dataType, StructType):
+        return len(field.dataType) > 0 and all(map(_is_plain, field.dataType))
+    return isinstance(field.dataType, (StringType, IntegralType))
+
+
 def _comparable(value: Any) -> Any:
     """A hashable stand-in for a key, equal for exactly the keys that Spark groups together."""
     if isinstance(value, dict):
@@ -246,26 +290,26 @@ def _comparable(value: Any) -> Any:
 
 
 def _partial_states(
-    rows: Iterator[tuple], aggregator: Aggregator, comparable: Callable, max_open_states: int
+    runs: Iterator[tuple], aggregator: Aggregator, comparable: Callable, max_open_states: int
 ) -> Iterator[list]:
-    """Yield [key, state] pairs that together cover all rows (hash, *key, value), sorted by hash."""
+    """Yield [key, state] pairs that cover all runs ((hash, *key), values), sorted by hash."""
     start, entries, open_hash = pickle.dumps(aggregator.start), {}, None
-    for (key_hash, *fields), run in groupby(rows, key=itemgetter(slice(-1))):
+    for (key_hash, *fields), values in runs:
         key = comparable(fields)
         if (entry := entries.get(key)) is None:
             if key_hash != open_hash or len(entries) >= max_open_states:
                 yield from entries.values()
                 entries, open_hash = {}, key_hash
             entry = entries[key] = [fields, pickle.loads(start)]
-        entry[1] = reduce(aggregator.update, map(itemgetter(-1), run), entry[1])
+        entry[1] = reduce(aggregator.update, values, entry[1])
     yield from entries.values()
 
 
 def _merged_rows(
-    sorted_states: Iterator[tuple], aggregator: Aggregator, comparable: Callable
+    sorted_runs: Iterator[tuple], aggregator: Aggregator, comparable: Callable
 ) -> Iterator[tuple]:
-    for _, rows in groupby(sorted_states, key=lambda row: comparable(row[:-1])):
-        *key, first = next(rows)
-        others = (pickle.loads(row[-1]) for row in rows)
-        state = reduce(aggregator.merge, others, pickle.loads(first))
+    for _, runs in groupby(sorted_runs, key=lambda run: comparable(run[0])):
+        key, first = next(runs)
+        others = chain.from_iterable(states for _, states in runs)
+        state = reduce(aggregator.merge, map(pickle.loads, chain(first, others)))
         yield (*key, *aggregator.finish(state))

@@ -164,6 +164,59 @@ def test_keys_with_one_hash_stay_apart(spark):
     assert Counter(counted) == Counter((key, 5) for key in keys)
 
 
+def test_a_key_is_not_converted_again_for_each_of_its_rows(spark, monkeypatch):
+    texts, to_values = spark.sparkContext.accumulator(0), custom._to_values
+
+    def counting_texts(column):
+        texts.add(len(column) if column.type == "string" else 0)
+        return to_values(column)
+
+    monkeypatch.setattr(custom, "_to_values", counting_texts)
+    rows = spark.range(0, 6000, 1, 1).selectExpr("id", "struct(string(id % 3) AS a, 'b') AS key")
+    counted = custom.combine_by_key(rows, ["key"], "id", COUNTING)
+    assert rows_of(counted) == Counter(((a, "b"), 2000) for a in "012")
+    assert 0 < texts.value < 100
+
+
+def test_equal_dates_of_a_batch_are_converted_once(spark):
+    def objects(rows):
+        days = [row.day for row in rows]
+        yield len(days), len(set(map(id, days)))
+
+    days = spark.range(0, 600, 1, 1).selectExpr("date_from_unix_date(int(id % 3)) AS day")
+    assert custom.map_partitions(days, objects, "rows int, objects int").collect() == [(600, 3)]
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "if(id % 7 = 0, NULL, struct(text, number))",
+        "struct(text, if(id % 7 = 0, NULL, struct(number)) AS inner)",
+        "struct(array(text) AS texts, binary(text) AS bytes, decimal(number) AS exact)",
+        "struct(day, timestamp_seconds(number) AS moment, number > 0 AS flag)",
+    ],
+)
+@pytest.mark.parametrize("size", [0, 300])
+def test_null_keys_null_dates_and_repeated_rows_combine_as_in_spark(spark, key, size):
+    listing = custom.Aggregator(
+        start=[],
+        update=lambda days, day: [*days, day],
+        merge=operator.add,
+        finish=lambda days: (len(days), days.count(None), min(filter(None, days), default=None)),
+        schema="n bigint, undated bigint, first_day date",
+    )
+    fields = spark.range(0, size, 1, 3).selectExpr(
+        "id",
+        "array('a', 'A', '', NULL)[id % 4] AS text",
+        "array(0, 1, NULL)[id % 3] AS number",
+        "array(date'0001-01-01', date'1969-12-31', date'9999-12-31', NULL, NULL)[id % 5] AS day",
+    )
+    rows = fields.selectExpr(f"{key} AS key", "day")
+    expected = rows.groupBy("key").agg(F.count("*"), F.count_if(F.isnull("day")), F.min("day"))
+    with settings(spark, SMALL_BATCHES):
+        assert rows_of(custom.combine_by_key(rows, ["key"], "day", listing)) == rows_of(expected)
+
+
 @pytest.mark.parametrize("rows", [0, 1, 1000])
 def test_a_whole_list_is_combined_into_exactly_one_row(spark, rows):
     assert custom.combine_all(spark.range(0, rows, 1, 7), "id", COUNTING).collect() == [(rows,)]
