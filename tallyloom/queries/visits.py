Tally visits by day number so that states pickle cheaply

Symptom: custom_aggregate_composite_key still took 241 Python CPU seconds per input GB.
Evidence: pickle.dumps was the largest entry in a profile of the fold. Each of the 592,225 states held a date object per day, pickled before the shuffle and rebuilt after it.
Fix: The tally is keyed by the day's ordinal number, and only the peak day is turned back into a date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 452 s, shuffle 0.38 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3625 -> 1868 s, shuffle 2.70 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 679 -> 415 s, shuffle 0.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -82,18 +82,20 @@ TEACHER_VISITS_SQL = f"WITH {VISITS_CTE} SELECT * FROM counts"
 def custom_aggregate_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visits and the busiest day under a nested key of course and teacher, by Python code."""
 
-    def update(tally: dict, day: date, visits: int = 1) -> dict:
-        tally[day] = tally.get(day, 0) + visits
+    # Tallies are pickled for the shuffle, which is far cheaper with day numbers than with dates.
+    def update(tally: dict, day: date | None) -> dict:
+        day_no = day and day.toordinal()
+        tally[day_no] = tally.get(day_no, 0) + 1
         return tally
 
     def merge(tally: dict, other: dict) -> dict:
-        for entry in other.items():
-            update(tally, *entry)
+        for day_no, n in other.items():
+            tally[day_no] = tally.get(day_no, 0) + n
         return tally
 
     def finish(tally: dict) -> tuple:
-        peak_day = max(sorted(tally), key=tally.get)
-        return sum(tally.values()), len(tally), peak_day, tally[peak_day]
+        peak = max(sorted(tally), key=tally.get)
+        return sum(tally.values()), len(tally), peak and date.fromordinal(peak), tally[peak]
 
     schema = "visits bigint, n_days int, peak_day date, peak_visits bigint"
     dated = visits.parse_visits(read_table(spark, tables_dir, "visit_lines")).select(

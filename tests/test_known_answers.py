@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import pickle
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -187,3 +189,27 @@ def test_a_hot_course_runs_over_several_files_and_an_icon_ties_no_courses(spark,
     assert [line for file in files for line in file] == expected
     assert max(map(len, files)) < 500
     assert visits.cleaned_course_overlaps(spark, folder).collect() == [("hot", "z", 1, 1 / 2000)]
+
+
+def test_busiest_days_with_ties_repeats_extreme_dates_and_no_date(spark, tmp_path):
+    # The URLs are made up.
+    rows = [
+        *log_rows(["art.x/al", "art.x/bo", "art.x/bo"], "last", datetime(9999, 12, 31)),
+        *log_rows(["art.x/al", "art.x/bo", "", None], "first", datetime(1, 1, 1)),
+        *log_rows(["art.x/cy"], "undated", None) * 2,
+    ]
+    folder = write_tables(tmp_path, visit_lines=rows)
+    assert sorted(visits.custom_aggregate_composite_key(spark, folder).collect()) == [
+        ("art", "al", 2, 2, date.min, 1),
+        ("art", "bo", 3, 2, date.max, 2),
+        ("art", "cy", 2, 1, None, 2),
+    ]
+
+
+def test_tallies_of_days_are_pickled_without_date_objects(spark, empty_tables):
+    with patch.object(visits, "combine_by_key", wraps=visits.combine_by_key) as combine:
+        visits.custom_aggregate_composite_key(spark, empty_tables)
+    tallying = combine.call_args.args[-1]
+    tally = tallying.update({}, JANUARY)
+    assert b"datetime" not in pickle.dumps(tally)
+    assert tallying.finish(tally) == (1, 1, JANUARY, 1)
