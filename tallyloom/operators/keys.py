@@ -39,13 +39,20 @@ def with_key_aggregate(
     aggregates: Mapping[str, Column],
     spread_by: str,
     hot_rows: int = HOT_KEY_ROWS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the ``aggregates`` of its key, like a window over the whole key.
 
     A window would bring a hot key's rows to one task. Here the aggregates of hot keys come from a
     map-side combined ``groupBy`` and are broadcast, while their rows scatter by ``spread_by``, a
     column that differs within a key. ``df`` is read twice, so it should be saved or aggregated.
+
+    A caller with a cheaper way to the hot keys gives them as ``known``: a saved frame of at most
+    ``MAX_HOT_KEYS`` distinct keys with their aggregates. No others are then looked for, and the
+    rows of those keys stay where they are instead of scattering.
     """
+    if known is not None:
+        return _with_known_aggregate(df, keys, aggregates, known)
     hot_keys = (
         df.groupBy(*keys)
         .agg(
@@ -65,3 +72,19 @@ def with_key_aggregate(
             for name, value in aggregates.items()
         ),
     )
+
+
+def _with_known_aggregate(
+    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], known: DataFrame
+) -> DataFrame:
+    """Look up the ``aggregates`` of the ``known`` keys, and shuffle only the rows of the others."""
+    # Spark moves semi and anti joins below a groupBy of ``df``, so each group is shuffled once.
+    hot_keys = F.broadcast(known.select(*keys))
+    hot, others = (null_safe_join(df, hot_keys, keys, how) for how in ("semi", "anti"))
+    whole_key = Window.partitionBy(*keys)
+    windowed = {name: value.over(whole_key) for name, value in aggregates.items()}
+    return (
+        null_safe_join(hot, F.broadcast(known), keys, "inner")
+        .unionByName(others.withColumns(windowed))
+        .select(*df.columns, *aggregates)
+    )

@@ -15,9 +15,10 @@ from tallyloom.functions.arrays import neighbours
 from tallyloom.functions.text import tokens, words
 from tallyloom.operators.graphs import page_rank
 from tallyloom.operators.joins import side_by_side
-from tallyloom.operators.keys import with_key_aggregate
+from tallyloom.operators.keys import MAX_HOT_KEYS, with_key_aggregate
 from tallyloom.operators.ordering import first_rows_per_key, with_running_totals
 from tallyloom.operators.reuse import checkpoint
+from tallyloom.session import task_count
 from tallyloom.sources.local_lists import from_rows
 
 # The usual constants of BM25: how soon repeats stop counting, and how much file length matters.
@@ -117,9 +118,17 @@ def best_files(lines: DataFrame, searches: Sequence[str], n: int) -> DataFrame:
 
 
 def next_words(lines: DataFrame) -> DataFrame:
-    """Count each ``word`` and ``next_word`` of a line, with its ``share`` of the word's pairs."""
+    """Count each ``word`` and ``next_word`` of a line, with its ``share`` of the word's pairs.
+
+    Most pairs begin with a common word. The totals of those words are broadcast, so their pairs
+    are shuffled once and stay scattered. Only the other pairs are shuffled again, to meet by word.
+    ``lines`` is scanned three times: for the totals and for each kind of pair.
+    """
     pairs = _word_pairs(lines).where(F.col("next_word").isNotNull())
-    totalled = with_key_aggregate(pairs, ["word"], {"total": F.sum("n")}, spread_by="next_word")
+    common = checkpoint(_common_word_totals(lines))
+    totalled = with_key_aggregate(
+        pairs, ["word"], {"total": F.sum("n")}, spread_by="next_word", known=common
+    )
     return totalled.select("word", "next_word", "n", (F.col("n") / F.col("total")).alias("share"))
 
 
@@ -152,3 +161,21 @@ def _word_pairs(lines: DataFrame) -> DataFrame:
         .groupBy("word", "next_word")
         .agg(F.count("*").alias("n"))
     )
+
+
+def _common_word_totals(lines: DataFrame) -> DataFrame:
+    """The words that begin the most pairs, each with the ``total`` of those pairs.
+
+    Only words with more pairs than there are tasks are ranked, so the one task that ranks them
+    gets no more than a task's share of the text, however large the vocabulary is.
+    """
+    all_but_last = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
+    return (
+        lines.select(words("line").alias("words"))
+        .select(F.explode(all_but_last).alias("word"))
+        .transform(count_words)
+        .where(F.col("n") > task_count(lines.sparkSession))
+        .orderBy(F.desc("n"), "word")
+        .limit(MAX_HOT_KEYS)
+        .toDF("word", "total")
+    )

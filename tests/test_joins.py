@@ -131,3 +131,12 @@ def test_key_aggregates_scatter_a_hot_key(spark):
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")))
     result = with_key_aggregate(rows, ["key"], {"rows": F.count("*")}, "id", hot_rows=1000)
     assert largest_partition_share(result) < 0.2
+
+
+@pytest.mark.parametrize("hot_keys", [[], [None], ["a", "absent"], [None, "a", ""]])
+def test_key_aggregates_are_the_same_for_known_and_other_keys(spark, hot_keys):
+    sizes = Counter({None: 9, "a": 4, "": 1})
+    df = from_rows(spark, [(1, key) for key in sizes.elements()], "n int, key string")
+    known = from_rows(spark, [(key, sizes[key]) for key in hot_keys], "key string, rows bigint")
+    result = with_key_aggregate(df, ["key"], {"rows": F.count("*")}, "n", known=known)
+    assert rows_of(result) == Counter((1, key, sizes[key]) for key in sizes.elements())
