@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.folders import require_new
+from tallyloom import folders
+from tallyloom.operators.keys import HOT_KEY_ROWS
+from tallyloom.operators.layout import partition_count
 from tallyloom.plans.words import best_files, postings
+from tallyloom.session import task_count
 from tallyloom.sources.tables import read_as
 
 _POSTINGS = "word string, file_name string, n bigint, first_line bigint"
+_BUCKET_COUNT_FILE = "_buckets"
 
 
-def build_index(spark: SparkSession, source: str, index: str) -> DataFrame:
+def build_index(spark: SparkSession, source: str, index: str, bucketed: bool = False) -> DataFrame:
     """Index Parquet ``word_lines`` in a new table with one row per word and file, and return it.
 
     The table is sorted by word and file. A word that is in every file therefore spreads over many
     parts, and a lookup skips all parts but those of its word.
+
+    A ``bucketed`` table has the same rows, but keeps each word in one sorted part, chosen by hash.
+    That suits readers who gather each word's files anyway: grouping by word needs no shuffle, and
+    a lookup reads one part. The session must be allowed to create tables in its catalog. If there
+    are so many files that one word could overload its part, the table is sorted as above instead.
     """
-    require_new(spark, index)
-    postings(read_as(spark, source, "word_lines")).orderBy("word", "file_name").write.parquet(index)
+    folders.require_new(spark, index)
+    lines = read_as(spark, source, "word_lines")
+    if bucketed and (buckets := _bucket_count(lines)):
+        _write_buckets(postings(lines), index, buckets)
+    else:
+        postings(lines).orderBy("word", "file_name").write.parquet(index)
     return _read_index(spark, index)
 
 
@@ -33,5 +50,46 @@ def search_files(spark: SparkSession, source: str, search: str, results: int = 1
     return best_files(read_as(spark, source, "word_lines"), [search], results)
 
 
+def _bucket_count(lines: DataFrame) -> int | None:
+    """How many buckets ``lines`` need; None if a word in every file would exceed a task's share."""
+    buckets = max(task_count(lines.sparkSession), partition_count(lines))
+    rows, files = lines.agg(F.count("*"), F.approx_count_distinct("file_name")).first()
+    return buckets if files <= max(HOT_KEY_ROWS, rows / buckets) else None
+
+
+def _write_buckets(rows: DataFrame, index: str, buckets: int) -> None:
+    spark = rows.sparkSession
+    with _bucketed_table(spark, index, buckets) as table:
+        # Partitions and buckets use the same hash, so each task writes exactly one part.
+        rows.repartition(buckets, "word").write.insertInto(table)
+    if folders.list_names(spark, index):
+        folders.publish_small_file(spark, f"{index}/{_BUCKET_COUNT_FILE}", str(buckets))
+    else:
+        # Empty buckets leave no parts, but other readers need one to learn the columns.
+        rows.limit(0).write.mode("append").parquet(index)
+
+
 def _read_index(spark: SparkSession, index: str) -> DataFrame:
-    return spark.read.schema(_POSTINGS).parquet(index)
+    count_file = f"{index}/{_BUCKET_COUNT_FILE}"
+    if not folders.exists(spark, count_file):
+        return spark.read.schema(_POSTINGS).parquet(index)
+    with _bucketed_table(spark, index, int(folders.read_small_file(spark, count_file))) as table:
+        return spark.table(table)
+
+
+@contextmanager
+def _bucketed_table(spark: SparkSession, index: str, buckets: int) -> Iterator[str]:
+    """Name the index in the catalog inside the block, since Spark learns of buckets only there.
+
+    The table is external, so its files and the frames that read them outlast the name.
+    """
+    table = f"word_index_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {table} ({_POSTINGS}) USING parquet LOCATION :index "
+        f"CLUSTERED BY (word) SORTED BY (word, file_name) INTO {buckets} BUCKETS",
+        args={"index": folders.qualified(spark, index)},
+    )
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")

@@ -154,7 +154,8 @@ FROM scored QUALIFY place <= 5
 def inverted_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store an index of all files, and return each word from it with the files that hold it."""
     source = table_path(tables_dir, "word_lines")
-    return words.posting_lists(build_index(spark, source, work_folder(spark, "word-index")))
+    index = build_index(spark, source, work_folder(spark, "word-index"), bucketed=True)
+    return words.posting_lists(index)
 
 
 INVERTED_WORD_INDEX_SQL = f"""
